@@ -58,8 +58,11 @@ def revenue_first_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.first_price_revenue(orders.order_items(weblog(spark, data_dir)))
 
 
-def product_quantity_total(spark: SparkSession, data_dir: str, pid: str, unit_price: int) -> DataFrame:
-    """Units sold of one product and their value at ``unit_price``; zeros if never sold."""
+def product_quantity_total(spark: SparkSession, data_dir: str, pid: str = "5374056931", unit_price: int = 100) -> DataFrame:
+    """Units sold of one product and their value at ``unit_price``; zeros if never sold.
+
+    The default product is the log's most viewed one.
+    """
     return orders.product_quantity_total(orders.order_items(weblog(spark, data_dir)), pid, unit_price)
 
 

@@ -69,10 +69,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def cut_lineage(df):
+    """Reliable checkpoint of a DataFrame into the shared folder (survives lost executors)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def ensure_absent(spark: SparkSession, path: str) -> None:
     """Refuse to write into an existing destination."""
     if path_exists(spark, path):
         raise FileExistsError(f"destination already exists: {path}")
 
 
-__all__ = ["build_session", "shared_dir", "fresh_dir", "path_exists", "ensure_absent", "local_path"]
+__all__ = ["build_session", "shared_dir", "fresh_dir", "path_exists", "ensure_absent", "local_path", "cut_lineage"]
