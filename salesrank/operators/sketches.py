@@ -10,12 +10,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run in Python workers; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def distinct_estimate(rows: DataFrame, group: str, value: str, out: str, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
     """Estimated distinct ``value`` per ``group``; exact for groups estimated below ``exact_below``.

@@ -10,6 +10,7 @@ memory. Lines split at LF, CR or CRLF; a last line without an end still counts.
 
 from __future__ import annotations
 
+import sys
 import codecs
 import io
 import re
@@ -18,9 +19,14 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run in Python workers; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_SCHEMA = "archive_id bigint, archive_name string, member string, line_no bigint, value string"
 SUMMARY_SCHEMA = "archive_id bigint, archive_name string, readable boolean, members bigint, lines bigint"
 
