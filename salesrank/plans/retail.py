@@ -208,3 +208,47 @@ def item_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("price").alias("sales"),
         F.count_distinct("id").alias("customers"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+_TRIM_CHARS = "".join(chr(i) for i in range(1, 33)).replace("'", "''")
+
+COUNT_BY_ITEM_SQL = """
+SELECT NULLIF(string_split(value, ',')[6], '') AS item, count(*) AS count FROM retail_lines GROUP BY 1
+"""
+
+TOP_ITEMS_BY_COUNT_SQL = f"""
+SELECT count, item FROM ({COUNT_BY_ITEM_SQL}) ORDER BY count DESC, item ASC NULLS LAST LIMIT 20
+"""
+
+TOP_ITEMS_ROW_NUMBER_SQL = f"""
+SELECT rank, item FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, item ASC NULLS LAST) AS BIGINT) AS rank, item
+  FROM ({COUNT_BY_ITEM_SQL})
+) WHERE rank <= 20
+"""
+
+QUANTITY_BY_ITEM_SQL = f"""
+WITH f AS (SELECT string_split(value, ',') AS p FROM retail_lines),
+t AS (SELECT trim(p[6], '{_TRIM_CHARS}') AS item, trim(p[7], '{_TRIM_CHARS}') AS num FROM f WHERE len(p) >= 7)
+SELECT item, CAST(SUM(TRY_CAST(num AS INTEGER)) AS BIGINT) AS quantity FROM t
+WHERE regexp_full_match(item, '[+-]?[0-9]+') AND TRY_CAST(item AS INTEGER) IS NOT NULL
+  AND regexp_full_match(num, '[+-]?[0-9]+') AND TRY_CAST(num AS INTEGER) IS NOT NULL
+GROUP BY item
+"""
+
+AUDIT_RETAIL_ROWS_SQL = f"""
+WITH f AS (SELECT src_file, line_no, string_split(value, ',') AS p FROM retail_lines),
+c AS (SELECT src_file, line_no, len(p) AS n, trim(p[1], '{_TRIM_CHARS}') AS d, trim(p[6], '{_TRIM_CHARS}') AS item,
+             trim(p[7], '{_TRIM_CHARS}') AS num, trim(p[8], '{_TRIM_CHARS}') AS cost, trim(p[9], '{_TRIM_CHARS}') AS price FROM f),
+r AS (SELECT src_file, line_no, CASE
+  WHEN n <> 9 THEN 'field_count'
+  WHEN NOT (regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            AND try_strptime(d, '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'bad_date'
+  WHEN NOT regexp_full_match(item, '[0-9]+') THEN 'bad_item'
+  WHEN NOT (regexp_full_match(num, '[+-]?[0-9]+') AND TRY_CAST(num AS INTEGER) IS NOT NULL) THEN 'bad_num'
+  WHEN NOT (regexp_full_match(cost, '[+-]?[0-9]+') AND TRY_CAST(cost AS BIGINT) IS NOT NULL
+            AND regexp_full_match(price, '[+-]?[0-9]+') AND TRY_CAST(price AS BIGINT) IS NOT NULL) THEN 'bad_amount'
+  END AS reason FROM c)
+SELECT src_file, line_no, reason FROM r WHERE reason IS NOT NULL
+"""

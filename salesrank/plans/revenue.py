@@ -199,3 +199,38 @@ def rank_with_extractor(spark: SparkSession, data_dir: str, extractor: Callable[
     """Top ``k`` keys by the summed amounts a caller's extractor finds in the log."""
     return rank_lines_with(weblog(spark, data_dir), extractor, k)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) computing the same
+# results from the raw lines by a different route: regex extraction and list indexing.
+ORDER_ITEMS_SQL = r"""
+WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
+o AS (SELECT log_file, byte_offset, regexp_extract(value, ';plist=([^;]*);', 1) AS plist FROM lines
+      WHERE contains(value, ';act=order;') AND regexp_matches(value, ';plist=[^;]*;')),
+toks AS (SELECT log_file, byte_offset, string_split(rtrim(plist, ','), ',') AS t FROM o WHERE rtrim(plist, ',') <> ''),
+idx AS (SELECT log_file, byte_offset, t, unnest(range(0, (len(t) + 1) // 3)) AS i FROM toks),
+items AS (SELECT log_file, byte_offset, i + 1 AS item_pos, t[3 * i + 1] AS pid, t[3 * i + 2] AS q, t[3 * i + 3] AS p FROM idx),
+valid AS (SELECT log_file, byte_offset, item_pos, pid, TRY_CAST(q AS INTEGER) AS qty, TRY_CAST(p AS INTEGER) AS price
+          FROM items WHERE regexp_full_match(q, '[+-]?[0-9]+') AND regexp_full_match(p, '[+-]?[0-9]+')
+            AND TRY_CAST(q AS INTEGER) IS NOT NULL AND TRY_CAST(p AS INTEGER) IS NOT NULL)
+"""
+
+PRODUCT_REVENUE_SQL = ORDER_ITEMS_SQL + """
+SELECT pid, CAST(SUM(CAST(qty AS BIGINT) * price) AS BIGINT) AS revenue FROM valid GROUP BY pid
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT printf('%02d', rn) AS rank, pid, revenue FROM (
+  SELECT pid, revenue, row_number() OVER (ORDER BY revenue DESC, pid) AS rn FROM ({PRODUCT_REVENUE_SQL})
+) WHERE rn <= 20
+"""
+
+UNITS_BY_PRODUCT_SQL = ORDER_ITEMS_SQL + """
+SELECT pid, CAST(SUM(qty) AS BIGINT) AS units, count(DISTINCT (log_file, byte_offset)) AS order_lines FROM valid GROUP BY pid
+"""
+
+COUNT_ORDER_EVENTS_SQL = """
+SELECT count(*) AS orders FROM (
+  SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset
+) WHERE contains(value, ';act=order;') AND NOT contains(value, ';plist=;')
+"""

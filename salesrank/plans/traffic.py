@@ -312,3 +312,40 @@ def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     views = _views(weblog(spark, data_dir), W.param("value", "pid").alias("pid")).where(F.col("pid") != "")
     return sketches.heavy_hitters(views.select("pid"), "pid", "views_estimate")
 
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+DAILY_ACTIVE_VISITORS_SQL = r"""
+WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
+p AS (SELECT regexp_extract(value, ';erUid=([^;]*);', 1) AS visitor,
+             regexp_extract(value, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]', 1) AS t
+      FROM lines)
+SELECT CAST(strptime(substr(t, 1, 20), '%d/%b/%Y:%H:%M:%S') AS DATE) AS day,
+       count(DISTINCT visitor) AS visitors, count(*) AS lines
+FROM p WHERE visitor <> '' AND try_strptime(t, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+GROUP BY 1
+"""
+
+RECOMMENDED_VIEW_SHARE_SQL = """
+WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
+v AS (SELECT regexp_extract(value, ';pid=([^;]*);', 1) AS pid, contains(value, ';eturec=1;') AS rec
+      FROM lines WHERE contains(value, ';act=view;'))
+SELECT pid, count(*) AS views, CAST(sum(CAST(rec AS INTEGER)) AS BIGINT) AS recommended,
+       sum(CAST(rec AS INTEGER)) / count(*) AS share
+FROM v WHERE pid <> '' GROUP BY pid
+"""
+
+TOP_VISITORS_BY_LINES_SQL = """
+WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
+v AS (SELECT regexp_extract(value, ';erUid=([^;]*);', 1) AS visitor FROM lines),
+c AS (SELECT visitor, count(*) AS lines FROM v WHERE visitor <> '' GROUP BY visitor)
+SELECT CAST(rn AS INTEGER) AS rank, visitor, lines, share FROM (
+  SELECT visitor, lines, lines / sum(lines) OVER () AS share,
+         row_number() OVER (ORDER BY lines DESC, visitor) AS rn FROM c
+) WHERE rn <= 20
+"""
+
+FILTER_MAX_LINE_LENGTH_SQL = """
+SELECT log_file, byte_offset, any_value(value) AS value FROM weblog
+WHERE octet_length(encode(value)) + 1 < 1024 GROUP BY log_file, byte_offset
+"""
