@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesrank.functions.text import split_lines, split_words
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize, write_key_totals
-from salesrank.sources.tables import documents
+from salesrank.sources.tables import documents, spread
 
 
 def count_words(text: DataFrame, column: str = "text") -> DataFrame:
@@ -25,6 +25,6 @@ def count_words(text: DataFrame, column: str = "text") -> DataFrame:
 def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count words of every document and save ``word<TAB>count`` files, keys ascending per file."""
     out = out or fresh_dir(spark, "word_count")
-    counts = materialize(count_words(documents(spark, data_dir).select("text")), f"{out}/result")
+    counts = materialize(count_words(spread(documents(spark, data_dir).select("text"))), f"{out}/result")
     write_key_totals(counts, "word", "count", f"{out}/totals")
     return counts
