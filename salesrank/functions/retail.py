@@ -18,9 +18,9 @@ from salesrank.functions.text import empty_as_null, java_trim, strict_int, stric
 
 FIELDS = ["date_time", "id", "age", "area", "item_class", "item", "num", "cost", "price"]
 
-DATE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-DIGITS_REGEX = r"^[0-9]+$"
+DIGITS_REGEX = r"^[0-9]+\z"
 
 
 def fields(value: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: optional sign then ASCII digits, nothing else (no spaces, no dot).
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # Characters removed by a Java-style trim: every code point up to U+0020.
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
@@ -73,7 +73,7 @@ def split_lines(c: Column | str) -> Column:
     """Split text into lines at LF, CR or CRLF; a final line end adds no empty line."""
     c = _col(c)
     parts = F.split(c, "\r\n|\r|\n")
-    ends_with_break = c.rlike("[\r\n]$")
+    ends_with_break = c.rlike("[\r\n]\\z")
     return F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 

@@ -77,3 +77,17 @@ def query_retail_catalog(spark: SparkSession, data_dir: str, database: str = "re
     load_retail_table(spark, data_dir, database, name, location)
     return query_catalog(spark, database, name)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+LOAD_RETAIL_TABLE_SQL = "SELECT " + ", ".join(
+    f"NULLIF(string_split(value, ',')[{i + 1}], '') AS {name}" for i, name in enumerate(R.FIELDS)
+) + " FROM retail_lines"
+
+PARQUET_ITEM_COPY_SQL = """
+SELECT NULLIF(string_split(value, ',')[2], '') AS id, NULLIF(string_split(value, ',')[6], '') AS item FROM retail_lines
+"""
+
+QUERY_RETAIL_CATALOG_SQL = """
+SELECT NULLIF(string_split(value, ',')[6], '') AS item, count(*) AS count FROM retail_lines GROUP BY 1
+"""

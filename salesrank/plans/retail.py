@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesrank.functions import retail as R
 from salesrank.functions.text import java_trim, strict_int
 from salesrank.operators import ranking
+from salesrank.plans.sql_fragments import RETAIL_CHECKED, trimmed, whole_int
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import export_single_tsv, materialize, write_key_totals, write_tsv_with_schema
 from salesrank.sources.tables import FILE_LINE_KEY, retail_lines
@@ -210,9 +211,8 @@ def item_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them).
-_TRIM_CHARS = "".join(chr(i) for i in range(1, 33)).replace("'", "''")
 
+# Reference SQL (DuckDB dialect, tables as views named after them).
 COUNT_BY_ITEM_SQL = """
 SELECT NULLIF(string_split(value, ',')[6], '') AS item, count(*) AS count FROM retail_lines GROUP BY 1
 """
@@ -221,6 +221,8 @@ TOP_ITEMS_BY_COUNT_SQL = f"""
 SELECT count, item FROM ({COUNT_BY_ITEM_SQL}) ORDER BY count DESC, item ASC NULLS LAST LIMIT 20
 """
 
+EXPORT_TOP_ITEMS_TSV_SQL = TOP_ITEMS_BY_COUNT_SQL
+
 TOP_ITEMS_ROW_NUMBER_SQL = f"""
 SELECT rank, item FROM (
   SELECT CAST(row_number() OVER (ORDER BY count DESC, item ASC NULLS LAST) AS BIGINT) AS rank, item
@@ -228,27 +230,77 @@ SELECT rank, item FROM (
 ) WHERE rank <= 20
 """
 
+TOP_ITEMS_RANKED_SQL = """
+WITH f AS (SELECT NULLIF(string_split(value, ',')[6], '') AS item, NULLIF(string_split(value, ',')[1], '') AS d FROM retail_lines),
+c AS (SELECT item, count(d) AS n FROM f GROUP BY item),
+top AS (SELECT item, n FROM c ORDER BY n DESC, item ASC NULLS LAST LIMIT 20)
+SELECT CAST(rank() OVER (ORDER BY n DESC) AS BIGINT) AS rank, item FROM top
+"""
+
+PROJECT_ITEM_FIELD_SQL = "SELECT src_file, line_no, string_split(value, ',')[6] AS item FROM retail_lines"
+
 QUANTITY_BY_ITEM_SQL = f"""
 WITH f AS (SELECT string_split(value, ',') AS p FROM retail_lines),
-t AS (SELECT trim(p[6], '{_TRIM_CHARS}') AS item, trim(p[7], '{_TRIM_CHARS}') AS num FROM f WHERE len(p) >= 7)
-SELECT item, CAST(SUM(TRY_CAST(num AS INTEGER)) AS BIGINT) AS quantity FROM t
-WHERE regexp_full_match(item, '[+-]?[0-9]+') AND TRY_CAST(item AS INTEGER) IS NOT NULL
-  AND regexp_full_match(num, '[+-]?[0-9]+') AND TRY_CAST(num AS INTEGER) IS NOT NULL
-GROUP BY item
+t AS (SELECT {trimmed('p[6]')} AS item, {trimmed('p[7]')} AS num FROM f WHERE len(p) >= 7)
+SELECT item, CAST(SUM({whole_int('num')}) AS BIGINT) AS quantity FROM t
+WHERE {whole_int('item')} IS NOT NULL AND {whole_int('num')} IS NOT NULL GROUP BY item
 """
 
 AUDIT_RETAIL_ROWS_SQL = f"""
-WITH f AS (SELECT src_file, line_no, string_split(value, ',') AS p FROM retail_lines),
-c AS (SELECT src_file, line_no, len(p) AS n, trim(p[1], '{_TRIM_CHARS}') AS d, trim(p[6], '{_TRIM_CHARS}') AS item,
-             trim(p[7], '{_TRIM_CHARS}') AS num, trim(p[8], '{_TRIM_CHARS}') AS cost, trim(p[9], '{_TRIM_CHARS}') AS price FROM f),
-r AS (SELECT src_file, line_no, CASE
-  WHEN n <> 9 THEN 'field_count'
-  WHEN NOT (regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-            AND try_strptime(d, '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'bad_date'
-  WHEN NOT regexp_full_match(item, '[0-9]+') THEN 'bad_item'
-  WHEN NOT (regexp_full_match(num, '[+-]?[0-9]+') AND TRY_CAST(num AS INTEGER) IS NOT NULL) THEN 'bad_num'
-  WHEN NOT (regexp_full_match(cost, '[+-]?[0-9]+') AND TRY_CAST(cost AS BIGINT) IS NOT NULL
-            AND regexp_full_match(price, '[+-]?[0-9]+') AND TRY_CAST(price AS BIGINT) IS NOT NULL) THEN 'bad_amount'
-  END AS reason FROM c)
-SELECT src_file, line_no, reason FROM r WHERE reason IS NOT NULL
+WITH {RETAIL_CHECKED}
+SELECT src_file, line_no, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+RETAIL_TO_TYPED_TABLE_SQL = f"WITH {RETAIL_CHECKED} SELECT * FROM rows"
+
+DAILY_UNITS_BY_ITEM_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT day, item, CAST(SUM(num) AS BIGINT) AS units, count(*) AS lines FROM rows GROUP BY day, item
+"""
+
+ITEM_MARGIN_SQL = f"""
+WITH {RETAIL_CHECKED},
+a AS (SELECT item, CAST(SUM(price) AS BIGINT) AS sales, CAST(SUM(cost) AS BIGINT) AS cost FROM rows GROUP BY item)
+SELECT item, sales, cost, sales - cost AS margin, CASE WHEN sales <> 0 THEN (sales - cost) / sales END AS margin_rate FROM a
+"""
+
+TOP_ITEMS_BY_AREA_SQL = f"""
+WITH {RETAIL_CHECKED},
+u AS (SELECT area, item, CAST(SUM(num) AS BIGINT) AS units FROM rows GROUP BY area, item),
+r AS (SELECT area, CAST(row_number() OVER (PARTITION BY area ORDER BY units DESC, item) AS INTEGER) AS rank, item, units FROM u)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+AGE_AREA_CUBE_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT grouping(age) = 0 AS by_age, grouping(area) = 0 AS by_area, age, area, count(*) AS lines,
+       CAST(SUM(num) AS BIGINT) AS units, CAST(SUM(price) AS BIGINT) AS sales
+FROM rows GROUP BY CUBE (age, area)
+"""
+
+BASKET_SUMMARY_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT id, day, count(DISTINCT item) AS items, count(*) AS lines, CAST(SUM(num) AS BIGINT) AS units,
+       CAST(SUM(price) AS BIGINT) AS spend
+FROM rows WHERE id IS NOT NULL GROUP BY id, day
+"""
+
+CUSTOMER_RFM_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT id, CAST((SELECT max(day) FROM rows) - max(day) AS INTEGER) AS recency_days, count(DISTINCT day) AS frequency,
+       CAST(SUM(price) AS BIGINT) AS monetary
+FROM rows WHERE id IS NOT NULL GROUP BY id
+"""
+
+RETURNS_BY_ITEM_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT item, count(*) AS return_lines, CAST(-SUM(num) AS BIGINT) AS returned_units, CAST(-SUM(price) AS BIGINT) AS returned_value
+FROM rows WHERE num < 0 GROUP BY item
+"""
+
+ITEM_CLASS_SALES_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT item_class, count(*) AS lines, CAST(SUM(num) AS BIGINT) AS units, CAST(SUM(price) AS BIGINT) AS sales,
+       count(DISTINCT id) AS customers
+FROM rows GROUP BY item_class
 """

@@ -17,6 +17,7 @@ from salesrank.functions import weblog as W
 from salesrank.operators import orders, ranking
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize, write_key_totals, write_ranked_report
+from salesrank.plans.sql_fragments import ORDER_ITEMS, instant, local_time, param
 from salesrank.sources.tables import LINE_KEY, weblog
 
 
@@ -201,22 +202,12 @@ def rank_with_extractor(spark: SparkSession, data_dir: str, extractor: Callable[
 
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them) computing the same
-# results from the raw lines by a different route: regex extraction and list indexing.
-ORDER_ITEMS_SQL = r"""
-WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
-o AS (SELECT log_file, byte_offset, regexp_extract(value, ';plist=([^;]*);', 1) AS plist FROM lines
-      WHERE contains(value, ';act=order;') AND regexp_matches(value, ';plist=[^;]*;')),
-toks AS (SELECT log_file, byte_offset, string_split(rtrim(plist, ','), ',') AS t FROM o WHERE rtrim(plist, ',') <> ''),
-idx AS (SELECT log_file, byte_offset, t, unnest(range(0, (len(t) + 1) // 3)) AS i FROM toks),
-items AS (SELECT log_file, byte_offset, i + 1 AS item_pos, t[3 * i + 1] AS pid, t[3 * i + 2] AS q, t[3 * i + 3] AS p FROM idx),
-valid AS (SELECT log_file, byte_offset, item_pos, pid, TRY_CAST(q AS INTEGER) AS qty, TRY_CAST(p AS INTEGER) AS price
-          FROM items WHERE regexp_full_match(q, '[+-]?[0-9]+') AND regexp_full_match(p, '[+-]?[0-9]+')
-            AND TRY_CAST(q AS INTEGER) IS NOT NULL AND TRY_CAST(p AS INTEGER) IS NOT NULL)
-"""
 
-PRODUCT_REVENUE_SQL = ORDER_ITEMS_SQL + """
-SELECT pid, CAST(SUM(CAST(qty AS BIGINT) * price) AS BIGINT) AS revenue FROM valid GROUP BY pid
+# Reference SQL (DuckDB dialect, tables as views named after them) restating each job
+# from the raw lines with regular expressions, list indexing and window functions.
+PRODUCT_REVENUE_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT pid, CAST(SUM(revenue) AS BIGINT) AS revenue FROM valid GROUP BY pid
 """
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
@@ -225,8 +216,31 @@ SELECT printf('%02d', rn) AS rank, pid, revenue FROM (
 ) WHERE rn <= 20
 """
 
-UNITS_BY_PRODUCT_SQL = ORDER_ITEMS_SQL + """
-SELECT pid, CAST(SUM(qty) AS BIGINT) AS units, count(DISTINCT (log_file, byte_offset)) AS order_lines FROM valid GROUP BY pid
+SORT_TOTALS_DESC_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, pid) AS BIGINT) AS position, pid, revenue
+FROM ({PRODUCT_REVENUE_SQL})
+"""
+
+REVENUE_KEEP_ZERO_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT pid, CAST(COALESCE(SUM(CASE WHEN qty IS NOT NULL AND price IS NOT NULL THEN CAST(qty AS BIGINT) * price END), 0) AS BIGINT)
+       AS revenue
+FROM items GROUP BY pid
+"""
+
+REVENUE_FIRST_PRICE_SQL = f"""
+WITH {ORDER_ITEMS},
+priced AS (SELECT pid, qty, first_value(price IGNORE NULLS) OVER (
+             PARTITION BY pid ORDER BY log_file, byte_offset, item_pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+           ) AS fp FROM items)
+SELECT pid, CAST(SUM(CAST(qty AS BIGINT) * fp) AS BIGINT) AS revenue FROM priced
+WHERE qty IS NOT NULL AND fp IS NOT NULL GROUP BY pid
+"""
+
+PRODUCT_QUANTITY_TOTAL_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT CAST(COALESCE(SUM(qty), 0) AS BIGINT) AS quantity, CAST(COALESCE(SUM(qty), 0) * 100 AS BIGINT) AS amount
+FROM valid WHERE pid = '5374056931'
 """
 
 COUNT_ORDER_EVENTS_SQL = """
@@ -234,3 +248,87 @@ SELECT count(*) AS orders FROM (
   SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset
 ) WHERE contains(value, ';act=order;') AND NOT contains(value, ';plist=;')
 """
+
+AUDIT_MALFORMED_ORDERS_SQL = f"""
+WITH {ORDER_ITEMS},
+all_toks AS (SELECT log_file, byte_offset,
+                    CASE WHEN rtrim(plist, ',') = '' THEN 0 ELSE len(string_split(rtrim(plist, ','), ',')) END AS n
+             FROM o WHERE plist IS NOT NULL)
+SELECT log_file, byte_offset, 'missing_plist' AS reason, CAST(NULL AS INTEGER) AS item_pos FROM o WHERE plist IS NULL
+UNION ALL
+SELECT log_file, byte_offset, 'ragged_list', CAST(NULL AS INTEGER) FROM all_toks WHERE n % 3 <> 0
+UNION ALL
+SELECT log_file, byte_offset, 'bad_item', item_pos FROM items WHERE qty IS NULL OR price IS NULL
+"""
+
+EXTRACT_ORDERS_DATASET_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT log_file, byte_offset, plist FROM o WHERE plist <> ''
+"""
+
+UNITS_BY_PRODUCT_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT pid, CAST(SUM(qty) AS BIGINT) AS units, count(DISTINCT (log_file, byte_offset)) AS order_lines FROM valid GROUP BY pid
+"""
+
+HOURLY_REVENUE_SQL = f"""
+WITH {ORDER_ITEMS},
+per_line AS (SELECT log_file, byte_offset, any_value(value) AS value, SUM(revenue) AS revenue FROM valid GROUP BY log_file, byte_offset)
+SELECT date_trunc('hour', {local_time()}) AS hour, count(*) AS orders, CAST(SUM(revenue) AS BIGINT) AS revenue
+FROM per_line WHERE {local_time()} IS NOT NULL GROUP BY 1
+"""
+
+DAILY_TOP_PRODUCTS_SQL = f"""
+WITH {ORDER_ITEMS},
+per_day AS (SELECT CAST({local_time()} AS DATE) AS day, pid, SUM(revenue) AS revenue FROM valid
+            WHERE {local_time()} IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY revenue DESC, pid) AS INTEGER) AS rank, pid,
+                  CAST(revenue AS BIGINT) AS revenue FROM per_day)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = f"""
+WITH {ORDER_ITEMS},
+counts AS (SELECT log_file, byte_offset, count(*) AS n FROM valid GROUP BY log_file, byte_offset)
+SELECT CAST(COALESCE(n, 0) AS BIGINT) AS items, count(*) AS orders
+FROM o LEFT JOIN counts USING (log_file, byte_offset) GROUP BY 1
+"""
+
+_PER_LINE = f"""
+WITH {ORDER_ITEMS},
+line_rev AS (SELECT log_file, byte_offset, SUM(revenue) AS revenue FROM valid GROUP BY log_file, byte_offset),
+per_line AS (SELECT o.log_file, o.byte_offset, {param('uid', 'o.value')} AS uid, COALESCE(line_rev.revenue, 0) AS revenue
+             FROM o LEFT JOIN line_rev USING (log_file, byte_offset))
+"""
+
+TOP_BUYERS_SQL = f"""
+{_PER_LINE},
+per_uid AS (SELECT uid, count(*) AS orders, SUM(revenue) AS revenue FROM per_line WHERE uid <> '' GROUP BY uid)
+SELECT CAST(rn AS INTEGER) AS rank, uid, orders, CAST(revenue AS BIGINT) AS revenue FROM (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, uid) AS rn FROM per_uid
+) WHERE rn <= 20
+"""
+
+REVENUE_BY_LOGIN_STATE_SQL = f"""
+{_PER_LINE}
+SELECT COALESCE(uid <> '', false) AS logged_in, count(*) AS orders, CAST(SUM(revenue) AS BIGINT) AS revenue
+FROM per_line GROUP BY 1
+"""
+
+PRICE_HISTORY_BY_PRODUCT_SQL = f"""
+WITH {ORDER_ITEMS},
+timed AS (SELECT *, {instant()} AS ts FROM valid)
+SELECT pid, CAST(min(price) AS BIGINT) AS min_price, CAST(max(price) AS BIGINT) AS max_price,
+       count(DISTINCT price) AS prices,
+       CAST(first(price ORDER BY ts, log_file, byte_offset, item_pos) AS BIGINT) AS first_price,
+       CAST(first(price ORDER BY ts DESC, log_file DESC, byte_offset DESC, item_pos DESC) AS BIGINT) AS last_price
+FROM timed WHERE ts IS NOT NULL GROUP BY pid
+"""
+
+CO_PURCHASED_PAIRS_SQL = f"""
+WITH {ORDER_ITEMS},
+basket AS (SELECT DISTINCT log_file, byte_offset, pid FROM valid)
+SELECT a.pid AS pid_a, b.pid AS pid_b, count(*) AS orders
+FROM basket a JOIN basket b ON a.log_file = b.log_file AND a.byte_offset = b.byte_offset AND a.pid < b.pid
+GROUP BY 1, 2
+"""

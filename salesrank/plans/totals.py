@@ -16,7 +16,7 @@ from salesrank.session import fresh_dir, path_exists
 from salesrank.sinks.files import materialize, write_ranked_report
 from salesrank.sources.tables import FILE_LINE_KEY, saved_totals
 
-_KEY_TOTAL = r"^([^\t]*)\t([^\t]*)$"
+_KEY_TOTAL = r"^([^\t]*)\t([^\t]*)\z"
 
 
 def parse_key_totals(lines: DataFrame) -> DataFrame:
@@ -101,3 +101,27 @@ def cumulative_totals(spark: SparkSession, path: str) -> DataFrame:
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("days"), F.max("day").alias("last_day")
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+_WELL_FORMED = r"""
+parsed AS (SELECT src_file, line_no, value,
+                  regexp_full_match(value, '[^\t]*\t[+-]?[0-9]+') AND TRY_CAST(regexp_extract(value, '\t(.*)$', 1) AS BIGINT) IS NOT NULL AS ok,
+                  regexp_extract(value, '^([^\t]*)\t', 1) AS key, TRY_CAST(regexp_extract(value, '\t(.*)$', 1) AS BIGINT) AS total
+           FROM saved_totals)
+"""
+
+RANK_SAVED_TOTALS_SQL = f"""
+WITH {_WELL_FORMED},
+sums AS (SELECT key, CAST(SUM(total) AS BIGINT) AS total FROM parsed WHERE ok GROUP BY key)
+SELECT printf('%02d', rn) AS rank, key, total FROM (
+  SELECT key, total, row_number() OVER (ORDER BY total DESC, key) AS rn FROM sums
+) WHERE rn <= 20
+"""
+
+MERGE_DAILY_TOTALS_SQL = f"""
+WITH {_WELL_FORMED},
+dated AS (SELECT *, TRY_CAST(regexp_extract(src_file, 'day=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS day FROM parsed)
+SELECT key, CAST(SUM(total) AS BIGINT) AS total, count(DISTINCT day) AS days, max(day) AS last_day
+FROM dated WHERE ok AND day IS NOT NULL GROUP BY key
+"""

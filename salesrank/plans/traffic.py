@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesrank.functions import weblog as W
 from salesrank.functions.text import percent_decode
 from salesrank.operators import orders, ordered, ranking, sessions, sketches
+from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, instant, local_time, param
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize, write_compressed_text
 from salesrank.sources.tables import LINE_KEY, unique_lines, weblog
@@ -22,7 +23,7 @@ from salesrank.sources.tables import LINE_KEY, unique_lines, weblog
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 LOG_LINE_REGEX = (
     rf"^({_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}) - - \[([^\]]*)\] "
-    r'"([A-Z]+) (/[^ "]*) HTTP/([^" ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "(.*)"$'
+    r'"([A-Z]+) (/[^ "]*) HTTP/([^" ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "(.*)"\z'
 )
 
 
@@ -31,7 +32,7 @@ def well_shaped(value: str = "value"):
     v = F.col(value)
     time_text = F.regexp_extract(v, LOG_LINE_REGEX, 2)
     real_time = F.try_to_timestamp(time_text, F.lit(W.LOG_TIME_FORMAT)).isNotNull()
-    time_shape = time_text.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$")
+    time_shape = time_text.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
     return F.coalesce(v.rlike(LOG_LINE_REGEX) & time_shape & real_time, F.lit(False))
 
 
@@ -314,34 +315,29 @@ def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
 # Reference SQL (DuckDB dialect, tables as views named after them).
-DAILY_ACTIVE_VISITORS_SQL = r"""
-WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
-p AS (SELECT regexp_extract(value, ';erUid=([^;]*);', 1) AS visitor,
-             regexp_extract(value, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]', 1) AS t
-      FROM lines)
-SELECT CAST(strptime(substr(t, 1, 20), '%d/%b/%Y:%H:%M:%S') AS DATE) AS day,
-       count(DISTINCT visitor) AS visitors, count(*) AS lines
-FROM p WHERE visitor <> '' AND try_strptime(t, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
-GROUP BY 1
+DAILY_ACTIVE_VISITORS_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+p AS (SELECT {param('erUid')} AS visitor, CAST({local_time()} AS DATE) AS day FROM lines)
+SELECT day, count(DISTINCT visitor) AS visitors, count(*) AS lines FROM p
+WHERE visitor <> '' AND day IS NOT NULL GROUP BY day
 """
 
-RECOMMENDED_VIEW_SHARE_SQL = """
-WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
-v AS (SELECT regexp_extract(value, ';pid=([^;]*);', 1) AS pid, contains(value, ';eturec=1;') AS rec
-      FROM lines WHERE contains(value, ';act=view;'))
+RECOMMENDED_VIEW_SHARE_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+v AS (SELECT {param('pid')} AS pid, contains(value, ';eturec=1;') AS rec FROM lines WHERE contains(value, ';act=view;'))
 SELECT pid, count(*) AS views, CAST(sum(CAST(rec AS INTEGER)) AS BIGINT) AS recommended,
        sum(CAST(rec AS INTEGER)) / count(*) AS share
 FROM v WHERE pid <> '' GROUP BY pid
 """
 
-TOP_VISITORS_BY_LINES_SQL = """
-WITH lines AS (SELECT log_file, byte_offset, any_value(value) AS value FROM weblog GROUP BY log_file, byte_offset),
-v AS (SELECT regexp_extract(value, ';erUid=([^;]*);', 1) AS visitor FROM lines),
+TOP_VISITORS_BY_LINES_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+v AS (SELECT {param('erUid')} AS visitor FROM lines),
 c AS (SELECT visitor, count(*) AS lines FROM v WHERE visitor <> '' GROUP BY visitor)
 SELECT CAST(rn AS INTEGER) AS rank, visitor, lines, share FROM (
-  SELECT visitor, lines, lines / sum(lines) OVER () AS share,
-         row_number() OVER (ORDER BY lines DESC, visitor) AS rn FROM c
+  SELECT visitor, lines, lines / sum(lines) OVER () AS share, row_number() OVER (ORDER BY lines DESC, visitor) AS rn FROM c
 ) WHERE rn <= 20
 """
 
@@ -349,3 +345,109 @@ FILTER_MAX_LINE_LENGTH_SQL = """
 SELECT log_file, byte_offset, any_value(value) AS value FROM weblog
 WHERE octet_length(encode(value)) + 1 < 1024 GROUP BY log_file, byte_offset
 """
+
+FILTER_ACTION_PREFIX_SQL = f"""
+WITH lines AS ({DISTINCT_LINES})
+SELECT log_file, byte_offset, value FROM lines WHERE starts_with({param('act')}, 'o')
+"""
+
+WRITE_COMPRESSED_LOG_SQL = f"SELECT value FROM ({DISTINCT_LINES})"
+
+VIEW_TO_ORDER_CONVERSION_SQL = f"""
+WITH {ORDER_ITEMS},
+views AS (SELECT {param('pid')} AS pid, count(*) AS views FROM lines WHERE contains(value, ';act=view;')
+          AND {param('pid')} IS NOT NULL GROUP BY 1),
+ords AS (SELECT pid, count(DISTINCT (log_file, byte_offset)) AS order_lines FROM valid GROUP BY pid)
+SELECT COALESCE(views.pid, ords.pid) AS pid, COALESCE(views, 0) AS views, COALESCE(order_lines, 0) AS order_lines,
+       CASE WHEN COALESCE(views, 0) > 0 THEN COALESCE(order_lines, 0) / views END AS conversion
+FROM views FULL OUTER JOIN ords ON views.pid = ords.pid
+"""
+
+CART_ABANDONMENT_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+l AS (SELECT value, {param('erUid')} AS visitor, {param('plist')} AS plist,
+             contains(value, ';act=cart;') AS is_cart, contains(value, ';act=order;') AS is_order FROM lines),
+toks AS (SELECT visitor, is_cart, is_order, string_split(rtrim(plist, ','), ',') AS t FROM l
+         WHERE visitor <> '' AND (is_cart OR is_order) AND rtrim(plist, ',') <> ''),
+idx AS (SELECT *, unnest(range(0, (len(t) + 1) // 3)) AS i FROM toks),
+good AS (SELECT visitor, is_cart, is_order, t[3 * i + 1] AS pid FROM idx
+         WHERE regexp_full_match(t[3 * i + 2], '[+-]?[0-9]+') AND TRY_CAST(t[3 * i + 2] AS INTEGER) IS NOT NULL
+           AND regexp_full_match(t[3 * i + 3], '[+-]?[0-9]+') AND TRY_CAST(t[3 * i + 3] AS INTEGER) IS NOT NULL),
+carted AS (SELECT DISTINCT pid, visitor FROM good WHERE is_cart),
+ordered AS (SELECT DISTINCT pid, visitor FROM good WHERE is_order)
+SELECT c.pid, count(*) AS carting_visitors, count(*) FILTER (WHERE o.pid IS NULL) AS abandoning_visitors
+FROM carted c LEFT JOIN ordered o ON c.pid = o.pid AND c.visitor = o.visitor GROUP BY c.pid
+"""
+
+REVENUE_BY_CATEGORY_SQL = f"""
+WITH {ORDER_ITEMS},
+v AS (SELECT {param('pid')} AS pid, regexp_extract({param('cat')}, '^([^,_]*)', 1) AS top FROM lines
+      WHERE contains(value, ';act=view;')),
+counts AS (SELECT pid, top, count(*) AS n FROM v WHERE pid IS NOT NULL AND top <> '' GROUP BY pid, top),
+best AS (SELECT pid, top FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY n DESC, top) AS rn FROM counts) WHERE rn = 1),
+totals AS (SELECT pid, SUM(revenue) AS revenue FROM valid GROUP BY pid)
+SELECT best.top AS category, CAST(SUM(totals.revenue) AS BIGINT) AS revenue
+FROM totals LEFT JOIN best USING (pid) GROUP BY 1
+"""
+
+CATEGORY_VIEW_ROLLUP_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+v AS (SELECT string_split(string_split({param('cat')}, ',')[-1], '_') AS parts FROM lines
+      WHERE contains(value, ';act=view;') AND {param('cat')} <> ''),
+levels AS (SELECT unnest(range(1, 5)) AS level, parts FROM v)
+SELECT CAST(level AS INTEGER) AS level, array_to_string(parts[1:level], '_') AS category, count(*) AS views
+FROM levels WHERE len(parts) >= level GROUP BY 1, 2
+"""
+
+_SESSION_EVENTS = f"""
+lines AS ({DISTINCT_LINES}),
+ev AS (SELECT {param('erUid')} AS visitor, {instant()} AS ts,
+              CAST(contains(value, ';act=view;') AS INTEGER) AS is_view,
+              CAST(contains(value, ';act=order;') AS INTEGER) AS is_order FROM lines),
+marked AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new
+           FROM ev WHERE visitor IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY ts)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY visitor ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS sid FROM marked),
+sessions AS (SELECT visitor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines,
+                    CAST(sum(is_view) AS BIGINT) AS views, CAST(sum(is_order) AS BIGINT) AS orders
+             FROM numbered GROUP BY visitor, sid)
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH {_SESSION_EVENTS}
+SELECT visitor, session_start, session_end, lines, views, orders FROM sessions
+"""
+
+SESSION_CONVERSION_SQL = f"""
+WITH {_SESSION_EVENTS}
+SELECT CAST(DATE '1970-01-01' + CAST(floor((epoch(session_start) + 28800) / 86400) AS INTEGER) AS DATE) AS day,
+       count(*) AS sessions, count(*) FILTER (WHERE orders > 0) AS converted,
+       count(*) FILTER (WHERE orders > 0) / count(*) AS rate
+FROM sessions GROUP BY 1
+"""
+
+QUARANTINE_BAD_LOG_LINES_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+shaped AS (SELECT log_file, byte_offset, value,
+  regexp_full_match(value, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])[.]){{3}}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]) - - '
+    || '\\[[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\\] "[A-Z]+ /[^ "]* HTTP/[^" ]+" '
+    || '[0-9]{{3}} ([0-9]+|-) "[^"]*" ".*"')
+  AND {instant()} IS NOT NULL AS ok FROM lines)
+SELECT log_file, byte_offset, CASE WHEN value = '' THEN 'empty' ELSE 'bad_shape' END AS reason
+FROM shaped WHERE NOT COALESCE(ok, false)
+"""
+
+LATE_LOG_LINES_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+t AS (SELECT log_file, byte_offset, {instant()} AS ts FROM lines),
+m AS (SELECT *, max(ts) OVER (PARTITION BY log_file ORDER BY byte_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+      FROM t WHERE ts IS NOT NULL)
+SELECT log_file, byte_offset, CAST(epoch(mx) - epoch(ts) AS BIGINT) AS lateness_seconds FROM m WHERE ts < mx
+"""
+
+DEDUPE_LOG_LINES_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+r AS (SELECT *, COALESCE(value = lag(value) OVER (PARTITION BY log_file ORDER BY byte_offset), false) AS retry FROM lines),
+runs AS (SELECT *, sum(CASE WHEN retry THEN 0 ELSE 1 END) OVER (PARTITION BY log_file ORDER BY byte_offset ROWS UNBOUNDED PRECEDING) AS run FROM r),
+sized AS (SELECT *, count(*) OVER (PARTITION BY log_file, run) - 1 AS dropped FROM runs)
+SELECT log_file, byte_offset, value, dropped FROM sized WHERE NOT retry
+"""

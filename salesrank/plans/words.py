@@ -28,3 +28,15 @@ def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     counts = materialize(count_words(spread(documents(spark, data_dir).select("text"))), f"{out}/result")
     write_key_totals(counts, "word", "count", f"{out}/totals")
     return counts
+
+
+# Reference SQL (DuckDB dialect): lines by a regular-expression split, tokens by the
+# rules of Java's String.split(" ").
+WORD_COUNT_SQL = r"""
+WITH docs AS (SELECT text, regexp_split_to_array(text, '\r\n|\r|\n') AS parts FROM documents),
+l AS (SELECT unnest(CASE WHEN regexp_matches(text, '[\r\n]$') THEN list_slice(parts, 1, len(parts) - 1) ELSE parts END) AS line
+      FROM docs),
+w AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, count(*) AS count FROM w GROUP BY word
+"""

@@ -27,6 +27,7 @@ from salesrank.functions import retail as R
 from salesrank.functions import weblog as W
 from salesrank.functions.text import strict_int
 from salesrank.operators import orders
+from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, RETAIL_CHECKED, instant, local_time
 from salesrank.session import fresh_dir
 from salesrank.sources import archives
 from salesrank.sources.tables import (
@@ -178,3 +179,37 @@ def incremental_retail_load(spark: SparkSession, data_dir: str, work: str | None
     _run(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/typed").select(*FILE_LINE_KEY, "day", "item", "num", "cost", "price")
 
+
+
+# Reference SQL (DuckDB dialect): the final state each stream must reach, computed in
+# one batch query over the whole table.
+STREAMING_TOP_PRODUCTS_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT pid, CAST(SUM(revenue) AS BIGINT) AS revenue FROM valid GROUP BY pid
+"""
+
+UPSERT_DAILY_PRODUCT_REVENUE_SQL = f"""
+WITH {ORDER_ITEMS}
+SELECT CAST({local_time()} AS DATE) AS day, pid, CAST(SUM(revenue) AS BIGINT) AS revenue, CAST(SUM(qty) AS BIGINT) AS units
+FROM valid WHERE {local_time()} IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAMING_ORDER_WINDOWS_SQL = f"""
+WITH {ORDER_ITEMS},
+line_rev AS (SELECT log_file, byte_offset, SUM(revenue) AS revenue FROM valid GROUP BY log_file, byte_offset),
+timed AS (SELECT {instant('o.value')} AS ts, COALESCE(line_rev.revenue, 0) AS revenue
+          FROM o LEFT JOIN line_rev USING (log_file, byte_offset))
+SELECT to_timestamp(floor(epoch(ts) / 600) * 600) AS window_start, to_timestamp(floor(epoch(ts) / 600) * 600 + 600) AS window_end,
+       count(*) AS orders, CAST(SUM(revenue) AS BIGINT) AS revenue
+FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+INCREMENTAL_LOG_INGEST_SQL = f"""
+WITH lines AS ({DISTINCT_LINES})
+SELECT log_file, byte_offset, value, CAST({local_time()} AS DATE) AS event_date FROM lines
+"""
+
+INCREMENTAL_RETAIL_LOAD_SQL = f"""
+WITH {RETAIL_CHECKED}
+SELECT src_file, line_no, day, item, num, cost, price FROM rows
+"""

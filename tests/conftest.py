@@ -58,6 +58,7 @@ def duck(data_dir: str, sql: str):
     import duckdb
 
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for table in Path(data_dir).glob("*.parquet"):
         con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return con.execute(sql).fetchall()
