@@ -451,3 +451,20 @@ runs AS (SELECT *, sum(CASE WHEN retry THEN 0 ELSE 1 END) OVER (PARTITION BY log
 sized AS (SELECT *, count(*) OVER (PARTITION BY log_file, run) - 1 AS dropped FROM runs)
 SELECT log_file, byte_offset, value, dropped FROM sized WHERE NOT retry
 """
+
+_SHAPE_SQL_RE = (
+    r"((?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:[.](?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}) - - "
+    r'\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "[A-Z]+ (/[^ "]*) HTTP/[^" ]+" '
+    r'([0-9]{3}) ([0-9]+|-) "[^"]*" "(.*)"'
+)
+
+PARSE_LOG_EVENTS_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+m AS (SELECT log_file, byte_offset, value, regexp_extract(value, '{_SHAPE_SQL_RE}', ['ip', 't', 'path', 'status', 'size', 'agent']) AS g
+      FROM lines WHERE regexp_full_match(value, '{_SHAPE_SQL_RE}') AND {instant()} IS NOT NULL)
+SELECT log_file, byte_offset, g.ip AS ip, {instant()} AS event_time,
+       {param('act', 'g.path')} AS act, {param('uid', 'g.path')} AS uid, {param('pid', 'g.path')} AS pid,
+       {param('cat', 'g.path')} AS cat, {param('plist', 'g.path')} AS plist, {param('erUid', 'g.path')} AS eruid,
+       CAST(g.status AS INTEGER) AS status, TRY_CAST(g.size AS BIGINT) AS bytes, g.agent AS agent
+FROM m
+"""
