@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 DEFAULT_GAP_SECONDS = 30 * 60
 
 
-def sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAULT_GAP_SECONDS, sums: tuple[str, ...] = ()) -> DataFrame:
-    """One row per session: visitor, session_start, session_end, lines, and each sum column.
+def bucket_of(ts: str, gap_seconds: int):
+    """Time bucket no longer than the gap: lines in one bucket never split a session."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(gap_seconds * 1_000_000)).cast("bigint")
 
-    ``events`` holds one row per line with the visitor, an event time and 0/1 columns
-    named in ``sums`` (for example views or orders).
-    """
-    seconds = F.unix_micros(F.col(ts))
-    bucket = F.floor(seconds / F.lit(gap_seconds * 1_000_000)).cast("bigint")
-    per_bucket = events.groupBy(visitor, bucket.alias("_bucket")).agg(
+
+def _bucket_summaries(events: DataFrame, visitor: str, ts: str, gap_seconds: int, sums: tuple[str, ...]) -> DataFrame:
+    per_bucket = events.groupBy(visitor, bucket_of(ts, gap_seconds).alias("_bucket")).agg(
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("lines"),
@@ -33,10 +31,30 @@ def sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAUL
     w = Window.partitionBy(visitor).orderBy("_first")
     gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(w))
     starts = per_bucket.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAULT_GAP_SECONDS, sums: tuple[str, ...] = ()) -> DataFrame:
+    """One row per session: visitor, session_start, session_end, lines, and each sum column.
+
+    ``events`` holds one row per line with the visitor, an event time and 0/1 columns
+    named in ``sums`` (for example views or orders).
+    """
+    numbered = _bucket_summaries(events, visitor, ts, gap_seconds, sums)
     return numbered.groupBy(visitor, "_session").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
         F.sum("lines").cast("bigint").alias("lines"),
         *[F.sum(c).cast("bigint").alias(c) for c in sums],
     ).drop("_session")
+
+
+def bucket_sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """``(visitor, _bucket, session_start)``: the session each active bucket belongs to.
+
+    Joining lines on ``(visitor, _bucket)`` ties every line to its session with an
+    equi-join that spreads a busy visitor over its buckets.
+    """
+    numbered = _bucket_summaries(events, visitor, ts, gap_seconds, ())
+    w = Window.partitionBy(visitor, "_session")
+    return numbered.select(visitor, "_bucket", F.min("_first").over(w).alias("session_start"))
