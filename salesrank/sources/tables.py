@@ -53,11 +53,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_lines(df: DataFrame, *cols: Column | str, key: list[str] = LINE_KEY) -> DataFrame:
     """Project the wanted columns, then keep one row per line key.
 
-    Callers filter before calling so the de-duplicating shuffle only moves the rows and
-    columns the job needs; copies are identical rows, so which copy survives is moot.
+    Copies of a line are identical rows, so dropping rows equal in every projected
+    column keeps exactly one row per key. That is a hash aggregate on the row (no
+    sort, unlike keeping the first row per key), after one shuffle by the key, which
+    also leaves the rows partitioned for later per-line aggregations. Callers filter
+    before calling so the shuffle only moves the rows and columns the job needs.
     """
     projected = df.select(*key, *cols) if cols else df
-    return projected.dropDuplicates(key)
+    return projected.repartition(*key).dropDuplicates()
 
 
 def spread(df: DataFrame) -> DataFrame:
