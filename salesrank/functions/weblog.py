@@ -11,7 +11,7 @@ or no ``;`` follows it, the parameter is absent (null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesrank.functions.text import split_dropping_trailing
@@ -26,44 +26,89 @@ RECOMMENDED_TOKEN = ";eturec=1;"
 # The bracketed request time, e.g. [03/Mar/2031:00:02:07 +0800].
 LOG_TIME_REGEX = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-LOG_LOCAL_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
-
-_BIG = 1 << 30
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def param(value: Column | str, name: str) -> Column:
-    """Value of the first ``;name=`` parameter up to the next ``;``, or null."""
+    """Value of the first ``;name=`` parameter up to the next ``;``, or null.
+
+    One regular-expression pass finds ``;name=...;``; the prefix and the closing
+    ``;`` are then cut from that short match.
+    """
     value = _col(value)
     key = f";{name}="
-    pos = F.locate(key, value)
-    rest = value.substr(pos + F.lit(len(key)), F.lit(_BIG))
-    end = F.locate(";", rest)
-    return F.when((pos > 0) & (end > 0), rest.substr(F.lit(1), end - 1))
+    found = F.regexp_substr(value, F.lit(f"{key}[^;]*;"))
+    return found.substr(F.lit(len(key) + 1), F.length(found) - F.lit(len(key) + 1))
 
 
 def is_order(value: Column | str) -> Column:
     return _col(value).contains(ORDER_TOKEN)
 
 
+MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
+TIME_TEXT = "_t"
+
+
 def log_time_text(value: Column | str) -> Column:
     """Text of the first bracketed ``dd/Mon/yyyy:HH:MM:SS +hhmm``, or null."""
     t = F.regexp_extract(_col(value), LOG_TIME_REGEX, 1)
     return F.when(t != "", t)
 
 
-def event_time(value: Column | str) -> Column:
-    """The bracketed time with its offset, as an instant (TIMESTAMP); null if none or invalid."""
-    return F.try_to_timestamp(log_time_text(value), F.lit(LOG_TIME_FORMAT))
+def with_time_text(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_t``, the bracketed time text, computed once per line.
+
+    Times, days and hours are then derived from ``_t``; a separate projection keeps
+    Spark from re-running the search for each derived column.
+    """
+    return df.withColumn(TIME_TEXT, log_time_text(value))
+
+
+def _time_fields(text: Column) -> list[Column]:
+    month = F.position(F.lower(text.substr(4, 3)), F.lit(MONTHS))
+    month_no = F.when((month > 0) & (month % 3 == 1), ((month + 2) / 3).cast("int"))
+    return [
+        text.substr(8, 4).try_cast("int"),
+        month_no,
+        text.substr(1, 2).try_cast("int"),
+        text.substr(13, 2).try_cast("int"),
+        text.substr(16, 2).try_cast("int"),
+        text.substr(19, 2).try_cast("int"),
+    ]
+
+
+def _offset_seconds(text: Column) -> Column:
+    hours = text.substr(23, 2).try_cast("int")
+    minutes = text.substr(25, 2).try_cast("int")
+    sign = F.when(text.substr(22, 1) == "-", -1).otherwise(1)
+    return F.when((hours <= 18) & (minutes <= 59), sign * (hours * 3600 + minutes * 60))
+
+
+def instant_from_text(text: Column) -> Column:
+    """The written time minus its offset, as an instant (TIMESTAMP); null if not a real time.
+
+    Built from the digits with ``try_make_timestamp`` rather than a date-format parse
+    per row.
+    """
+    wall = F.try_make_timestamp(*_time_fields(text), timezone=F.lit("UTC"))
+    return F.timestamp_seconds(F.unix_seconds(wall) - _offset_seconds(text))
 
 
 def local_time_from_text(text: Column) -> Column:
     """Wall-clock time written in a bracketed log time (offset ignored) as TIMESTAMP_NTZ."""
-    valid = F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(text.substr(1, 20), F.lit(LOG_LOCAL_FORMAT)))
+    valid = _offset_seconds(text).isNotNull()
+    return F.when(valid, F.try_make_timestamp_ntz(*_time_fields(text)))
+
+
+def local_day_from_text(text: Column) -> Column:
+    return F.to_date(local_time_from_text(text))
+
+
+def event_time(value: Column | str) -> Column:
+    """The bracketed time with its offset, as an instant (TIMESTAMP); null if none or invalid."""
+    return instant_from_text(log_time_text(value))
 
 
 def local_time(value: Column | str) -> Column:

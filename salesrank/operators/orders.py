@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesrank.functions import weblog as W
 from salesrank.functions.text import strict_int
-from salesrank.sources.tables import LINE_KEY, unique_lines
+from salesrank.sources.tables import LINE_KEY, keep, unique_lines
 
 
 def order_lines(log: DataFrame) -> DataFrame:
@@ -71,12 +71,12 @@ def order_items(log: DataFrame, *extra: Column | str) -> DataFrame:
 
 def valid_order_items(log: DataFrame, *extra: Column | str) -> DataFrame:
     """Valid triples of distinct order lines."""
-    return order_items(log, *extra).where("valid")
+    return order_items(log, *extra).transform(keep("valid"))
 
 
 def revenue_by_product(items: DataFrame) -> DataFrame:
     """64-bit revenue per product over valid items; partial sums before the shuffle."""
-    return items.where("valid").groupBy("pid").agg(F.sum("revenue").alias("revenue"))
+    return items.transform(keep("valid")).groupBy("pid").agg(F.sum("revenue").alias("revenue"))
 
 
 def revenue_keep_zero(items: DataFrame) -> DataFrame:
@@ -125,9 +125,9 @@ def audit_malformed_orders(log: DataFrame) -> DataFrame:
         .when(F.size(tokens) % 3 != 0, F.lit("ragged_list"))
         .alias("reason"),
         F.lit(None).cast("int").alias("item_pos"),
-    ).where(F.col("reason").isNotNull())
+    ).transform(keep(F.col("reason").isNotNull()))
     bad_items = (
-        explode_items(lists.where(F.col("plist").isNotNull()))
+        explode_items(lists.transform(keep(F.col("plist").isNotNull())))
         .where(~F.col("valid"))
         .select(*LINE_KEY, F.lit("bad_item").alias("reason"), F.col("item_pos").cast("int"))
     )
@@ -147,12 +147,12 @@ def first_price_revenue(items: DataFrame) -> DataFrame:
     """
     position = F.struct("log_file", "byte_offset", "item_pos")
     first = (
-        items.where(F.col("price").isNotNull())
+        items.transform(keep(F.col("price").isNotNull()))
         .groupBy("pid")
         .agg(F.min(F.struct(position.alias("pos"), F.col("price"))).alias("_first"))
         .select("pid", F.col("_first.pos").alias("first_pos"), F.col("_first.price").alias("first_price"))
     )
-    sales = items.where(F.col("qty").isNotNull()).select("pid", position.alias("pos"), "qty")
+    sales = items.transform(keep(F.col("qty").isNotNull())).select("pid", position.alias("pos"), "qty")
     return (
         sales.join(first, "pid")
         .where(F.col("pos") >= F.col("first_pos"))

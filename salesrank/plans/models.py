@@ -26,7 +26,7 @@ from salesrank.functions import weblog as W
 from salesrank.operators import orders, ranking, sessions
 from salesrank.plans.retail import valid_rows
 from salesrank.session import cut_lineage
-from salesrank.sources.tables import unique_lines, weblog
+from salesrank.sources.tables import keep, unique_lines, weblog
 
 # Interaction weights: an order says more than a cart, a cart more than a view.
 VIEW_WEIGHT, CART_WEIGHT, ORDER_WEIGHT = 1.0, 3.0, 5.0
@@ -43,12 +43,12 @@ def interactions(log: DataFrame) -> DataFrame:
     visitor = W.param("value", "erUid").alias("visitor")
     views = unique_lines(log.where(F.col("value").contains(W.VIEW_TOKEN)), visitor, W.param("value", "pid").alias("pid"))
     views = views.select("visitor", "pid", F.lit(VIEW_WEIGHT).alias("weight"))
-    carts = orders.explode_items(orders.item_lists(log, W.CART_TOKEN, visitor)).where("valid")
-    bought = orders.explode_items(orders.item_lists(log, W.ORDER_TOKEN, visitor)).where("valid")
+    carts = orders.explode_items(orders.item_lists(log, W.CART_TOKEN, visitor)).transform(keep("valid"))
+    bought = orders.explode_items(orders.item_lists(log, W.ORDER_TOKEN, visitor)).transform(keep("valid"))
     events = views.unionByName(carts.select("visitor", "pid", F.lit(CART_WEIGHT).alias("weight"))).unionByName(
         bought.select("visitor", "pid", F.lit(ORDER_WEIGHT).alias("weight"))
     )
-    events = events.where((F.col("visitor") != "") & (F.col("pid") != ""))
+    events = events.transform(keep((F.col("visitor") != "") & (F.col("pid") != "")))
     return events.groupBy("visitor", "pid").agg(F.sum("weight").alias("weight"))
 
 
@@ -94,16 +94,16 @@ def session_features(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = gap_minutes * 60
     lines = unique_lines(
-        log,
+        W.with_time_text(log),
         W.param("value", "erUid").alias("visitor"),
-        W.event_time("value").alias("ts"),
+        W.instant_from_text(F.col(W.TIME_TEXT)).alias("ts"),
         F.col("value").contains(W.VIEW_TOKEN).alias("is_view"),
         F.col("value").contains(W.SEARCH_TOKEN).alias("is_search"),
         F.col("value").contains(W.CART_TOKEN).alias("is_cart"),
         F.col("value").contains(W.ORDER_TOKEN).alias("is_order"),
         F.col("value").contains(W.RECOMMENDED_TOKEN).alias("is_rec"),
         (F.coalesce(W.param("value", "uid"), F.lit("")) != "").alias("logged_in"),
-    ).where(F.col("visitor").isNotNull() & F.col("ts").isNotNull())
+    ).transform(keep(F.col("visitor").isNotNull() & F.col("ts").isNotNull()))
     lines = lines.withColumn("_bucket", sessions.bucket_of("ts", gap))
     buckets = sessions.bucket_sessions(lines, "visitor", "ts", gap)
     tied = lines.join(buckets, ["visitor", "_bucket"])
@@ -211,7 +211,7 @@ def similar_products(
         weblog(spark, data_dir).where(F.col("value").contains(W.VIEW_TOKEN)),
         W.param("value", "pid").alias("pid"),
         W.param("value", "erUid").alias("visitor"),
-    ).where((F.col("pid") != "") & (F.col("visitor") != ""))
+    ).transform(keep((F.col("pid") != "") & (F.col("visitor") != "")))
     pairs = views.select("pid", "visitor").distinct()
     sig = cut_lineage(minhash_signatures(pairs, "pid", "visitor", hashes).where(F.col("members") >= min_visitors))
     banded = sig.select(

@@ -22,7 +22,7 @@ from salesrank.operators import ranking
 from salesrank.plans.sql_fragments import RETAIL_CHECKED, trimmed, whole_int
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import export_single_tsv, materialize, write_key_totals, write_tsv_with_schema
-from salesrank.sources.tables import FILE_LINE_KEY, retail_lines
+from salesrank.sources.tables import FILE_LINE_KEY, keep, retail_lines
 
 # ---------------------------------------------------------------- parsing
 
@@ -44,7 +44,7 @@ def with_check(lines: DataFrame) -> DataFrame:
 
 def typed(lines: DataFrame) -> DataFrame:
     """Typed columns of valid lines, keyed by ``(src_file, line_no)``."""
-    checked = with_check(lines).where(F.col("reason").isNull())
+    checked = with_check(lines).transform(keep(F.col("reason").isNull()))
     return checked.select(*FILE_LINE_KEY, *R.typed_columns(F.col("_f")))
 
 
@@ -110,7 +110,7 @@ def quantity_by_item(spark: SparkSession, data_dir: str, out: str | None = None)
     lines = retail_lines(spark, data_dir).select(
         java_trim(R.field(parts, 5)).alias("item"), strict_int(java_trim(R.field(parts, 6))).alias("num")
     )
-    valid = lines.where(strict_int("item").isNotNull() & F.col("num").isNotNull())
+    valid = lines.transform(keep(strict_int("item").isNotNull() & F.col("num").isNotNull()))
     totals = materialize(valid.groupBy("item").agg(F.sum(F.col("num").cast("bigint")).alias("quantity")), f"{out}/result")
     write_key_totals(totals, "item", "quantity", f"{out}/totals")
     return totals
@@ -121,15 +121,15 @@ def quantity_by_item(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def audit_retail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines failing validation with the first check they fail."""
-    return with_check(retail_lines(spark, data_dir)).where(F.col("reason").isNotNull()).select(*FILE_LINE_KEY, "reason")
+    return with_check(retail_lines(spark, data_dir)).transform(keep(F.col("reason").isNotNull())).select(*FILE_LINE_KEY, "reason")
 
 
 def retail_to_typed_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write valid lines as a typed Parquet table and invalid ones to a quarantine table."""
     out = out or fresh_dir(spark, "retail_typed")
     checked = materialize(with_check(retail_lines(spark, data_dir)), f"{out}/_checked")
-    checked.where(F.col("reason").isNotNull()).select(*FILE_LINE_KEY, "value", "reason").write.parquet(f"{out}/quarantine")
-    good = checked.where(F.col("reason").isNull()).select(*FILE_LINE_KEY, *R.typed_columns(F.col("_f")))
+    checked.transform(keep(F.col("reason").isNotNull())).select(*FILE_LINE_KEY, "value", "reason").write.parquet(f"{out}/quarantine")
+    good = checked.transform(keep(F.col("reason").isNull())).select(*FILE_LINE_KEY, *R.typed_columns(F.col("_f")))
     return materialize(good, f"{out}/typed")
 
 
@@ -193,7 +193,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned lines, units and value per item (lines with negative units)."""
-    rows = valid_rows(spark, data_dir).where(F.col("num") < 0)
+    rows = valid_rows(spark, data_dir).transform(keep(F.col("num") < 0))
     return rows.groupBy("item").agg(
         F.count(F.lit(1)).alias("return_lines"),
         (-F.sum(F.col("num").cast("bigint"))).alias("returned_units"),

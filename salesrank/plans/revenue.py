@@ -18,7 +18,7 @@ from salesrank.operators import orders, ranking
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize, write_key_totals, write_ranked_report
 from salesrank.plans.sql_fragments import ORDER_ITEMS, instant, local_time, param
-from salesrank.sources.tables import LINE_KEY, weblog
+from salesrank.sources.tables import LINE_KEY, keep, weblog
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 20, out: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def extract_orders_dataset(spark: SparkSession, data_dir: str, out: str | None =
     The Parquet dataset is written once and serves repeated revenue queries.
     """
     out = out or fresh_dir(spark, "orders_dataset")
-    lists = orders.order_lists(weblog(spark, data_dir)).where(F.col("plist") != "")
+    lists = orders.order_lists(weblog(spark, data_dir)).transform(keep(F.col("plist") != ""))
     return materialize(lists.select(*LINE_KEY, "plist"), out)
 
 
@@ -99,7 +99,7 @@ def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with a valid item and their revenue per local clock hour."""
     log = weblog(spark, data_dir)
-    lists = orders.order_lists(log, W.local_time("value").alias("local_time")).where(F.col("local_time").isNotNull())
+    lists = orders.order_lists(W.with_time_text(log), W.local_time_from_text(F.col(W.TIME_TEXT)).alias("local_time")).transform(keep(F.col("local_time").isNotNull()))
     lines = orders.line_revenue(lists).where(F.col("items") > 0)
     hour = F.date_trunc("hour", F.col("local_time")).cast("timestamp_ntz")
     return lines.groupBy(hour.alias("hour")).agg(
@@ -110,7 +110,7 @@ def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products with most revenue on each local day of the log."""
     log = weblog(spark, data_dir)
-    items = orders.valid_order_items(log, W.local_day("value").alias("day")).where(F.col("day").isNotNull())
+    items = orders.valid_order_items(W.with_time_text(log), W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day")).transform(keep(F.col("day").isNotNull()))
     per_day = items.groupBy("day", "pid").agg(F.sum("revenue").alias("revenue"))
     return ranking.top_k_per_group(per_day, ["day"], "revenue", ["pid"], k).select(
         "day", F.col("rank").cast("int"), "pid", "revenue"
@@ -125,7 +125,7 @@ def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_buyers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` logged-in customers with most order revenue, with their order lines."""
-    lists = orders.order_lists(weblog(spark, data_dir), W.param("value", "uid").alias("uid")).where(F.col("uid") != "")
+    lists = orders.order_lists(weblog(spark, data_dir), W.param("value", "uid").alias("uid")).transform(keep(F.col("uid") != ""))
     per_uid = orders.line_revenue(lists).groupBy("uid").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
     )
@@ -144,8 +144,8 @@ def revenue_by_login_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: price range, distinct prices, first and last price by event time."""
-    items = orders.valid_order_items(weblog(spark, data_dir), W.event_time("value").alias("event_time"))
-    items = items.where(F.col("event_time").isNotNull())
+    items = orders.valid_order_items(W.with_time_text(weblog(spark, data_dir)), W.instant_from_text(F.col(W.TIME_TEXT)).alias("event_time"))
+    items = items.transform(keep(F.col("event_time").isNotNull()))
     order_key = F.struct("event_time", "log_file", "byte_offset", "item_pos")
     return items.groupBy("pid").agg(
         F.min("price").cast("bigint").alias("min_price"),

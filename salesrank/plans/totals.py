@@ -14,7 +14,7 @@ from salesrank.functions.text import strict_long
 from salesrank.operators import ranking
 from salesrank.session import fresh_dir, path_exists
 from salesrank.sinks.files import materialize, write_ranked_report
-from salesrank.sources.tables import FILE_LINE_KEY, saved_totals
+from salesrank.sources.tables import FILE_LINE_KEY, keep, saved_totals
 
 _KEY_TOTAL = r"^([^\t]*)\t([^\t]*)\z"
 
@@ -50,8 +50,8 @@ def rank_saved_totals(spark: SparkSession, data_dir: str, k: int = 20, out: str
     """
     out = out or fresh_dir(spark, "rank_saved_totals")
     parsed = parse_key_totals(saved_totals(spark, data_dir))
-    parsed.where(~F.col("well_formed")).select(*FILE_LINE_KEY, "value").write.parquet(f"{out}/malformed")
-    sums = parsed.where("well_formed").groupBy("key").agg(F.sum("total").alias("total"))
+    parsed.transform(keep(~F.col("well_formed"))).select(*FILE_LINE_KEY, "value").write.parquet(f"{out}/malformed")
+    sums = parsed.transform(keep("well_formed")).groupBy("key").agg(F.sum("total").alias("total"))
     ranked = materialize(ranking.top_k_labelled(sums, "total", "key", k), f"{out}/result")
     write_ranked_report(ranked, f"{out}/report", "rank", ["rank", "key"])
     return ranked
@@ -73,9 +73,9 @@ def merge_daily_totals(spark: SparkSession, data_dir: str, table: str | None = N
     """
     table = table or fresh_dir(spark, "merged_totals")
     parsed = _with_day(parse_key_totals(saved_totals(spark, data_dir)))
-    malformed = parsed.where(~F.col("well_formed") | F.col("day").isNull()).select(*FILE_LINE_KEY, "value")
+    malformed = parsed.transform(keep(~F.col("well_formed") | F.col("day").isNull())).select(*FILE_LINE_KEY, "value")
     malformed.write.mode("overwrite").parquet(f"{table}/_malformed")
-    daily = parsed.where(F.col("well_formed") & F.col("day").isNotNull()).groupBy("day", "key").agg(
+    daily = parsed.transform(keep(F.col("well_formed") & F.col("day").isNotNull())).groupBy("day", "key").agg(
         F.sum("total").alias("total")
     )
     merge_days(daily, f"{table}/days")

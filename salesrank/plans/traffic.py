@@ -16,7 +16,7 @@ from salesrank.operators import orders, ordered, ranking, sessions, sketches
 from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, instant, local_time, param
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize, write_compressed_text
-from salesrank.sources.tables import LINE_KEY, unique_lines, weblog
+from salesrank.sources.tables import LINE_KEY, keep, unique_lines, weblog, where_computed
 
 # The expected access-log shape: IPv4, ident and user dashes, bracketed time, quoted
 # request line (method, path, protocol), status, size, quoted referrer, quoted agent.
@@ -68,7 +68,7 @@ def recommended_view_share(spark: SparkSession, data_dir: str) -> DataFrame:
         weblog(spark, data_dir),
         W.param("value", "pid").alias("pid"),
         F.col("value").contains(W.RECOMMENDED_TOKEN).cast("int").alias("rec"),
-    ).where(F.col("pid") != "")
+    ).transform(keep(F.col("pid") != ""))
     agg = views.groupBy("pid").agg(F.count(F.lit(1)).alias("views"), F.sum("rec").cast("bigint").alias("recommended"))
     return agg.withColumn("share", F.col("recommended") / F.col("views"))
 
@@ -76,7 +76,7 @@ def recommended_view_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_to_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: view lines, order lines with a valid triple of it, and their ratio."""
     log = weblog(spark, data_dir)
-    views = _views(log, W.param("value", "pid").alias("pid")).where(F.col("pid").isNotNull())
+    views = _views(log, W.param("value", "pid").alias("pid")).transform(keep(F.col("pid").isNotNull()))
     view_counts = views.groupBy("pid").agg(F.count(F.lit(1)).alias("views"))
     items = orders.valid_order_items(log).select("pid", *LINE_KEY).distinct()
     order_counts = items.groupBy("pid").agg(F.count(F.lit(1)).alias("order_lines"))
@@ -94,8 +94,8 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     visitor = W.param("value", "erUid").alias("visitor")
 
     def products(token: str) -> DataFrame:
-        lists = orders.item_lists(log, token, visitor).where(F.col("visitor") != "")
-        return orders.explode_items(lists).where("valid").select("pid", "visitor").distinct()
+        lists = orders.item_lists(log, token, visitor).transform(keep(F.col("visitor") != ""))
+        return orders.explode_items(lists).transform(keep("valid")).select("pid", "visitor").distinct()
 
     carted = products(W.CART_TOKEN)
     ordered_pairs = products(W.ORDER_TOKEN)
@@ -121,7 +121,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = weblog(spark, data_dir)
     views = _views(log, W.param("value", "pid").alias("pid"), _top_level(W.param("value", "cat")).alias("category"))
-    per_cat = views.where(F.col("pid").isNotNull() & F.col("category").isNotNull()).groupBy("pid", "category").count()
+    per_cat = views.transform(keep(F.col("pid").isNotNull() & F.col("category").isNotNull())).groupBy("pid", "category").count()
     best = per_cat.groupBy("pid").agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("category"))).alias("b"))
     category = best.select("pid", F.col("b.category").alias("category"))
     totals = orders.revenue_by_product(orders.order_items(log))
@@ -130,7 +130,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """View lines at each of the four category levels, as a rollup of the leaf's parts."""
-    views = _views(weblog(spark, data_dir), W.param("value", "cat").alias("cat")).where(F.col("cat") != "")
+    views = _views(weblog(spark, data_dir), W.param("value", "cat").alias("cat")).transform(keep(F.col("cat") != ""))
     parts = F.split(F.substring_index("cat", ",", -1), "_")
     levels = [F.array_join(F.slice(parts, 1, n), "_") for n in range(1, 5)]
     leveled = views.select(
@@ -151,8 +151,9 @@ def category_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors and distinct lines per local day."""
     lines = unique_lines(
-        weblog(spark, data_dir), W.param("value", "erUid").alias("visitor"), W.local_day("value").alias("day")
-    ).where((F.col("visitor") != "") & F.col("day").isNotNull())
+        W.with_time_text(weblog(spark, data_dir)), W.param("value", "erUid").alias("visitor"),
+        W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day"),
+    ).transform(keep((F.col("visitor") != "") & F.col("day").isNotNull()))
     return lines.groupBy("day").agg(
         F.count_distinct("visitor").alias("visitors"), F.count(F.lit(1)).alias("lines")
     )
@@ -163,10 +164,10 @@ def _search_terms(log: DataFrame) -> DataFrame:
         log.where(F.col("value").contains(W.SEARCH_TOKEN)),
         W.param("value", "keywords").alias("keywords"),
         W.param("value", "erUid").alias("visitor"),
-    ).where(F.col("keywords").isNotNull())
+    ).transform(keep(F.col("keywords").isNotNull()))
     decoded = percent_decode(percent_decode(F.col("keywords")))
     terms = searches.select("visitor", F.explode(F.split(decoded, ",")).alias("term"))
-    return terms.where(F.col("term") != "").select(F.lower("term").alias("term"), "visitor")
+    return terms.transform(keep(F.col("term") != "")).select(F.lower("term").alias("term"), "visitor")
 
 
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def top_search_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def top_visitors_by_lines(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` visitors with most lines and their share of all lines with a visitor."""
-    lines = unique_lines(weblog(spark, data_dir), W.param("value", "erUid").alias("visitor")).where(F.col("visitor") != "")
+    lines = unique_lines(weblog(spark, data_dir), W.param("value", "erUid").alias("visitor")).transform(keep(F.col("visitor") != ""))
     per_visitor = lines.groupBy("visitor").agg(F.count(F.lit(1)).alias("lines"))
     total = per_visitor.agg(F.sum("lines")).scalar()
     top = ranking.number_rows(ranking.top_k(per_visitor, "lines", ["visitor"], k), "lines", ["visitor"])
@@ -193,13 +194,14 @@ def top_visitors_by_lines(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 
 def _session_events(log: DataFrame) -> DataFrame:
-    return unique_lines(
-        log,
+    events = unique_lines(
+        W.with_time_text(log),
         W.param("value", "erUid").alias("visitor"),
-        W.event_time("value").alias("ts"),
+        W.instant_from_text(F.col(W.TIME_TEXT)).alias("ts"),
         F.col("value").contains(W.VIEW_TOKEN).cast("int").alias("views"),
         F.col("value").contains(W.ORDER_TOKEN).cast("int").alias("orders"),
-    ).where(F.col("visitor").isNotNull() & F.col("ts").isNotNull())
+    )
+    return where_computed(events, F.col("visitor").isNotNull() & F.col("ts").isNotNull())
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -233,25 +235,25 @@ def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, out: str | None
     """
     out = out or fresh_dir(spark, "quarantine")
     lines = unique_lines(weblog(spark, data_dir), "value").withColumn("_ok", well_shaped())
-    bad = lines.where(~F.col("_ok")).select(
+    bad = lines.transform(keep(~F.col("_ok"))).select(
         *LINE_KEY, F.when(F.col("value") == "", "empty").otherwise("bad_shape").alias("reason"), "value"
     )
     result = materialize(bad, f"{out}/quarantined")
-    lines.where("_ok").select(*LINE_KEY, "value").write.parquet(f"{out}/good")
+    lines.transform(keep("_ok")).select(*LINE_KEY, "value").write.parquet(f"{out}/good")
     return result.select(*LINE_KEY, "reason")
 
 
 def parse_log_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed event table of well-shaped lines, written as Parquet."""
     out = out or fresh_dir(spark, "log_events")
-    lines = unique_lines(weblog(spark, data_dir), "value").where(well_shaped())
+    lines = W.with_time_text(unique_lines(weblog(spark, data_dir), "value").transform(keep(well_shaped())))
     v = F.col("value")
     path = F.regexp_extract(v, LOG_LINE_REGEX, 4)
     size = F.regexp_extract(v, LOG_LINE_REGEX, 7)
     events = lines.select(
         *LINE_KEY,
         F.regexp_extract(v, LOG_LINE_REGEX, 1).alias("ip"),
-        W.event_time(v).alias("event_time"),
+        W.instant_from_text(F.col(W.TIME_TEXT)).alias("event_time"),
         *[W.param(path, name).alias(alias) for name, alias in
           [("act", "act"), ("uid", "uid"), ("pid", "pid"), ("cat", "cat"), ("plist", "plist"), ("erUid", "eruid")]],
         F.regexp_extract(v, LOG_LINE_REGEX, 6).cast("int").alias("status"),
@@ -263,7 +265,8 @@ def parse_log_events(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose event time is earlier than the latest time of earlier lines in the file."""
-    log = weblog(spark, data_dir).select(*LINE_KEY, W.event_time("value").alias("ts")).where(F.col("ts").isNotNull())
+    log = W.with_time_text(weblog(spark, data_dir)).select(*LINE_KEY, W.instant_from_text(F.col(W.TIME_TEXT)).alias("ts"))
+    log = log.transform(keep(F.col("ts").isNotNull()))
     chunked = ordered.drop_copies_in_order(ordered.with_chunk(log))
     with_max = ordered.max_before(chunked, "ts", "latest_before")
     lag = F.unix_seconds("latest_before") - F.unix_seconds("ts")
@@ -294,9 +297,9 @@ def dedupe_log_lines(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per local day (HyperLogLog++, exact below 100)."""
-    rows = weblog(spark, data_dir).select(
-        W.param("value", "erUid").alias("visitor"), W.local_day("value").alias("day")
-    ).where((F.col("visitor") != "") & F.col("day").isNotNull())
+    rows = W.with_time_text(weblog(spark, data_dir)).select(
+        W.param("value", "erUid").alias("visitor"), W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day")
+    ).transform(keep((F.col("visitor") != "") & F.col("day").isNotNull()))
     return sketches.distinct_estimate(rows, "day", "visitor", "visitors_estimate")
 
 
@@ -304,13 +307,13 @@ def approx_distinct_products_per_category(spark: SparkSession, data_dir: str) ->
     """Estimated distinct viewed products per top-level category (exact below 100)."""
     views = weblog(spark, data_dir).where(F.col("value").contains(W.VIEW_TOKEN)).select(
         W.param("value", "pid").alias("pid"), _top_level(W.param("value", "cat")).alias("category")
-    ).where((F.col("pid") != "") & F.col("category").isNotNull())
+    ).transform(keep((F.col("pid") != "") & F.col("category").isNotNull()))
     return sketches.distinct_estimate(views, "category", "pid", "products_estimate")
 
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with at least 1% of all views, found with bounded per-task summaries."""
-    views = _views(weblog(spark, data_dir), W.param("value", "pid").alias("pid")).where(F.col("pid") != "")
+    views = _views(weblog(spark, data_dir), W.param("value", "pid").alias("pid")).transform(keep(F.col("pid") != ""))
     return sketches.heavy_hitters(views.select("pid"), "pid", "views_estimate")
 
 

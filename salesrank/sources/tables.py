@@ -74,3 +74,25 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def keep(condition: Column | str):
+    """``df.transform(keep(cond))``: :func:`where_computed` for use in method chains."""
+    from pyspark.sql import functions as F
+
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    return lambda df: where_computed(df, cond)
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns the previous projection computed by parsing the line.
+
+    Catalyst moves a filter below the projection that computes its columns and
+    substitutes their expressions, so each reference to a parsed column would parse
+    the line again inside the filter. Guarding the whole condition with an always-true
+    test on the partition id, which the optimizer may neither move nor split, keeps
+    the filter above the projection, where the parsed values already exist.
+    """
+    from pyspark.sql import functions as F
+
+    return df.where(F.when(F.spark_partition_id() >= 0, condition).otherwise(F.lit(False)))

@@ -33,6 +33,7 @@ from salesrank.sources import archives
 from salesrank.sources.tables import (
     ARCHIVE_SCHEMA,
     FILE_LINE_KEY,
+    keep,
     LINE_KEY,
     RETAIL_SCHEMA,
     WEBLOG_SCHEMA,
@@ -91,7 +92,7 @@ def streaming_top_products(spark: SparkSession, data_dir: str, work: str | None
     """Running revenue per product as log files arrive; final state equals the batch totals."""
     work = work or fresh_dir(spark, "stream_top_products")
     stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    items = orders.explode_items(_order_lines(stream)).where("valid")
+    items = orders.explode_items(_order_lines(stream)).transform(keep("valid"))
     totals = items.groupBy("pid").agg(F.sum("revenue").alias("revenue"))
     _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_batches(f"{work}/table")), f"{work}/checkpoint")
     return current_state(spark, f"{work}/table", ["pid"], ["revenue"])
@@ -101,8 +102,8 @@ def upsert_daily_product_revenue(spark: SparkSession, data_dir: str, work: str |
     """Revenue and units per (local day, product), late lines updating their own day."""
     work = work or fresh_dir(spark, "stream_daily_revenue")
     stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    lines = _order_lines(stream, W.local_day("value").alias("day")).where(F.col("day").isNotNull())
-    items = orders.explode_items(lines).where("valid")
+    lines = _order_lines(W.with_time_text(stream), W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day")).transform(keep(F.col("day").isNotNull()))
+    items = orders.explode_items(lines).transform(keep("valid"))
     daily = items.groupBy("day", "pid").agg(
         F.sum("revenue").alias("revenue"), F.sum(F.col("qty").cast("bigint")).alias("units")
     )
@@ -118,7 +119,7 @@ def streaming_order_windows(spark: SparkSession, data_dir: str, work: str | None
     """
     work = work or fresh_dir(spark, "stream_order_windows")
     stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    lines = _order_lines(stream, W.event_time("value").alias("event_time")).where(F.col("event_time").isNotNull())
+    lines = _order_lines(W.with_time_text(stream), W.instant_from_text(F.col(W.TIME_TEXT)).alias("event_time")).transform(keep(F.col("event_time").isNotNull()))
     valued = lines.select("event_time", line_revenue_expr("plist").alias("revenue"))
     per_window = valued.groupBy(F.window("event_time", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
@@ -134,7 +135,8 @@ def incremental_log_ingest(spark: SparkSession, data_dir: str, work: str | None
     """Land log lines into a table partitioned by event date, once per line across restarts."""
     work = work or fresh_dir(spark, "stream_log_ingest")
     stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    lines = stream.dropDuplicates(LINE_KEY).withColumn("event_date", W.local_day("value"))
+    lines = W.with_time_text(stream.dropDuplicates(LINE_KEY)).withColumn("event_date", W.local_day_from_text(F.col(W.TIME_TEXT)))
+    lines = lines.drop(W.TIME_TEXT)
     writer = lines.writeStream.format("parquet").option("path", f"{work}/table").partitionBy("event_date")
     _run(writer, f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table").select(*LINE_KEY, "value", "event_date")
@@ -168,11 +170,11 @@ def incremental_retail_load(spark: SparkSession, data_dir: str, work: str | None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("_f", R.fields("value")).withColumn("reason", R.first_failed_check(F.col("_f")))
-        typed = checked.where(F.col("reason").isNull()).select(*FILE_LINE_KEY, *R.typed_columns(F.col("_f")))
+        typed = checked.transform(keep(F.col("reason").isNull())).select(*FILE_LINE_KEY, *R.typed_columns(F.col("_f")))
         typed.select(*FILE_LINE_KEY, "day", "item", "num", "cost", "price").write.mode("overwrite").parquet(
             f"{work}/typed/batch_id={batch_id}"
         )
-        checked.where(F.col("reason").isNotNull()).select(*FILE_LINE_KEY, "value", "reason").write.mode(
+        checked.transform(keep(F.col("reason").isNotNull())).select(*FILE_LINE_KEY, "value", "reason").write.mode(
             "overwrite"
         ).parquet(f"{work}/quarantine/batch_id={batch_id}")
 
