@@ -87,12 +87,13 @@ def keep(condition: Column | str):
 def where_computed(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns the previous projection computed by parsing the line.
 
-    Catalyst moves a filter below the projection that computes its columns and
-    substitutes their expressions, so each reference to a parsed column would parse
-    the line again inside the filter. Guarding the whole condition with an always-true
-    test on the partition id, which the optimizer may neither move nor split, keeps
-    the filter above the projection, where the parsed values already exist.
+    Catalyst moves a filter below a deterministic projection and substitutes the
+    projected expressions into it, so each reference to a parsed column would parse
+    the line again inside the filter. Carrying the partition id (not deterministic)
+    through the projection and into the condition keeps the filter above it, where the
+    parsed values already exist.
     """
     from pyspark.sql import functions as F
 
-    return df.where(F.when(F.spark_partition_id() >= 0, condition).otherwise(F.lit(False)))
+    guarded = df.withColumn("_partition", F.spark_partition_id())
+    return guarded.where((F.col("_partition") >= 0) & condition).drop("_partition")
