@@ -31,7 +31,7 @@ def well_shaped(value: str = "value"):
     """Whether a line has the access-log shape with a real bracketed time."""
     v = F.col(value)
     time_text = F.regexp_extract(v, LOG_LINE_REGEX, 2)
-    real_time = F.try_to_timestamp(time_text, F.lit(W.LOG_TIME_FORMAT)).isNotNull()
+    real_time = W.instant_from_text(time_text).isNotNull()
     time_shape = time_text.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
     return F.coalesce(v.rlike(LOG_LINE_REGEX) & time_shape & real_time, F.lit(False))
 
@@ -246,7 +246,8 @@ def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, out: str | None
 def parse_log_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed event table of well-shaped lines, written as Parquet."""
     out = out or fresh_dir(spark, "log_events")
-    lines = W.with_time_text(unique_lines(weblog(spark, data_dir), "value").transform(keep(well_shaped())))
+    shaped = unique_lines(weblog(spark, data_dir), "value").withColumn("_ok", well_shaped())
+    lines = W.with_time_text(shaped.transform(keep(F.col("_ok"))).drop("_ok"))
     v = F.col("value")
     path = F.regexp_extract(v, LOG_LINE_REGEX, 4)
     size = F.regexp_extract(v, LOG_LINE_REGEX, 7)
