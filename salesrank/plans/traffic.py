@@ -38,8 +38,8 @@ def well_shaped(value: str = "value"):
 
 def filter_action_prefix(spark: SparkSession, data_dir: str, prefix: str = "o") -> DataFrame:
     """Lines whose first ``act`` value starts with ``prefix`` (looser than the order test)."""
-    log = weblog(spark, data_dir)
-    kept = log.where(F.coalesce(W.param("value", "act").startswith(prefix), F.lit(False)))
+    log = weblog(spark, data_dir).withColumn("_act", W.param("value", "act"))
+    kept = log.transform(keep(F.coalesce(F.col("_act").startswith(prefix), F.lit(False))))
     return unique_lines(kept, "value")
 
 
