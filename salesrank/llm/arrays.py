@@ -12,13 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 # Functions of this module run in Python workers; ship them by value so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 1024
 
 # Lower-cases A-Z; every ASCII character other than a digit or letter becomes a zero
 # byte, which separates words. Bytes of non-ASCII characters are part of words.
@@ -27,8 +31,14 @@ WORD_BYTES = bytes(
 )
 
 
+def shared(spark: SparkSession, value):
+    """Broadcast ``value`` with its code; in a task, call the result to get it."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(sent.value)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES):
-    """Cut batches into row slices of at most ``limit`` text bytes (one row at least).
+    """Cut batches into slices of at most ``limit`` text bytes and ``BLOCK_ROWS`` rows, but one row at least.
 
     Yields ``(slice, texts)`` with the texts as a list of bytes.
     """
@@ -37,12 +47,11 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = B
         if not pa.types.is_binary(column.type) and not pa.types.is_large_binary(column.type):
             large = pa.types.is_large_string(column.type)
             column = column.cast(pa.large_binary() if large else pa.binary())
-        sizes = np.asarray(column.fill_null(b"").value_lengths() if hasattr(column, "value_lengths") else
-                           pa.compute.binary_length(column.fill_null(b"")), dtype=np.int64)
+        sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64)
         start, ends = 0, np.cumsum(sizes)
         while start < batch.num_rows:
             base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
+            stop = max(start + 1, min(start + BLOCK_ROWS, int(np.searchsorted(ends, base + limit, side="right"))))
             part = column.slice(start, stop - start)
             yield batch.slice(start, stop - start), [t or b"" for t in part.to_pylist()]
             start = stop
@@ -125,16 +134,24 @@ def hash_words(data: bytes, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def words_by_text(texts: list[bytes], hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts in order, and where each text's words begin.
+class Words:
+    """The words of a list of texts: lower-cased runs of letters, digits and non-ASCII characters.
 
-    The second array is one longer than the texts: text ``i`` has the words
-    ``hashes[bounds[i]:bounds[i + 1]]``.
+    ``data`` holds the texts with words parted by zero bytes; ``starts`` and ``hashes``
+    have an entry per word; text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
     """
-    starts, hashes = hash_words(b"\0".join(texts).translate(WORD_BYTES), hasher)
-    offsets = np.zeros(len(texts) + 1, dtype=np.int64)
-    np.cumsum([len(t) + 1 for t in texts], out=offsets[1:])
-    return hashes, np.searchsorted(starts, offsets)
+
+    def __init__(self, texts: list[bytes], hasher: SpanHasher):
+        self.data = b"\0".join(texts).translate(WORD_BYTES)
+        self.starts, self.hashes = hash_words(self.data, hasher)
+        offsets = np.zeros(len(texts) + 1, dtype=np.int64)
+        np.cumsum([len(t) + 1 for t in texts], out=offsets[1:])
+        self.bounds = np.searchsorted(self.starts, offsets)
+
+    def text(self, first: int, count: int) -> bytes:
+        """``count`` words from word ``first`` on, joined by spaces."""
+        end = self.starts[first + count] if first + count < len(self.starts) else len(self.data)
+        return b" ".join(w for w in self.data[self.starts[first] : end].split(b"\0") if w)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -144,7 +161,3 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     for i, factor in enumerate(numbers(13, width) | np.uint64(1)):
         out += hashes[i : i + count] * factor
     return _mix(out)
-
-
-def fixed_binary(rows: list[bytes]) -> pa.Array:
-    return pa.array(rows, type=pa.binary())
