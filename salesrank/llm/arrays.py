@@ -57,7 +57,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = B
             start = stop
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def scramble(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers (the finaliser of splitmix64)."""
     x = x ^ (x >> np.uint64(30))
     x = x * np.uint64(0xBF58476D1CE4E5B9)
@@ -69,7 +69,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def numbers(seed: int, count: int) -> np.ndarray:
     """``count`` fixed pseudo-random 64-bit numbers."""
     step = np.uint64(0x9E3779B97F4A7C15)
-    return _mix((np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed) * np.uint64(1 << 32)) * step)
+    return scramble((np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed) * np.uint64(1 << 32)) * step)
 
 
 class SpanHasher:
@@ -99,7 +99,7 @@ class SpanHasher:
         return out
 
     def spans(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mix((sums[ends] - sums[starts]) * self.inverses[starts])
+        return scramble((sums[ends] - sums[starts]) * self.inverses[starts])
 
 
 def hash_words(data: bytes, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -160,4 +160,4 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     out = np.zeros(count, dtype=np.uint64)
     for i, factor in enumerate(numbers(13, width) | np.uint64(1)):
         out += hashes[i : i + count] * factor
-    return _mix(out)
+    return scramble(out)
