@@ -43,7 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session: the checkpoint directory.
 
     Read from the running context first, then from ``spark.checkpoint.dir``; when
-    neither is set, a private folder is made and registered as the checkpoint folder.
+    neither is set, a local session gets a private folder, registered as its checkpoint
+    folder. On a cluster the setting is required: other machines can't read such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="salesrank-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -80,10 +83,17 @@ def cut_lineage(df):
     return df.checkpoint()
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str):
+    """A Parquet table written earlier, or no rows if nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def ensure_absent(spark: SparkSession, path: str) -> None:
     """Refuse to write into an existing destination."""
     if path_exists(spark, path):
         raise FileExistsError(f"destination already exists: {path}")
 
 
-__all__ = ["build_session", "shared_dir", "fresh_dir", "path_exists", "ensure_absent", "local_path", "cut_lineage"]
+__all__ = ["build_session", "shared_dir", "fresh_dir", "path_exists", "ensure_absent", "local_path", "cut_lineage", "read_or_empty"]

@@ -1,24 +1,23 @@
 """Structured Streaming versions of the ingest and revenue jobs.
 
-Sources are folders of Parquet files (the landed tables) read with
+Sources are landed Parquet tables, one file or a folder of files, read with
 ``readStream``; a file is picked up once, and progress lives in a checkpoint folder
 under the session's shared folder, so a stopped job resumes where it left off.
 
-Sinks are made idempotent per micro-batch:
+Streams keep no state of their own. Each micro-batch is written by ``foreachBatch`` to
+partitions named after its batch id, so a batch replayed after a restart overwrites its
+own output instead of adding to it. Two tables take the place of state:
 
-* append jobs use the Parquet file sink, which commits each batch once;
-* upserting jobs write each batch's updated rows to ``<table>/batch_id=N`` with
-  overwrite from ``foreachBatch``. A batch replayed after a restart overwrites its
-  own folder instead of adding rows again; the table's current state is, per key, the
-  row of the highest batch id (:func:`current_state`).
-
-Rows repeated in the input (the same ``(log_file, byte_offset)`` landed twice) are
-dropped by streaming de-duplication, whose state lives in the checkpoint.
+* ``keys`` records which lines have been taken in. A batch drops lines that earlier
+  batches hold, looking only at the keys of the files that occur in it (:func:`fresh_rows`).
+* Running totals are sums, so a batch adds its own partial sums. Every
+  ``FOLD_BATCHES`` batches the sums so far are folded into one snapshot
+  (:func:`add_sums`, :func:`current_sums`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from salesrank.functions import weblog as W
 from salesrank.functions.text import strict_int
 from salesrank.operators import orders
 from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, RETAIL_CHECKED, instant, local_time
-from salesrank.session import fresh_dir
+from salesrank.session import cut_lineage, fresh_dir, read_or_empty
 from salesrank.sources import archives
 from salesrank.sources.tables import (
     ARCHIVE_SCHEMA,
@@ -37,41 +36,78 @@ from salesrank.sources.tables import (
     LINE_KEY,
     RETAIL_SCHEMA,
     WEBLOG_SCHEMA,
+    table_path,
 )
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table (``<table>.parquet`` or files under ``<table>/``)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if folder.rstrip("/").endswith(table):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+FOLD_BATCHES = 20
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def table_stream(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
+    """Stream the Parquet files of one table: ``<table>.parquet`` in ``folder``, a file or a folder of files."""
+    # As a pattern the name may stand for either; a plain path would have to be a folder.
+    return spark.readStream.schema(schema).parquet(table_path(folder, f"{{{table}}}"))
 
 
-def _upsert_batches(table: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def _run(stream: DataFrame, work: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Process what has arrived since the last run, then stop."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write a batch's rows, replacing those of an earlier attempt at the same batch."""
+    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partitions).parquet(path)
+
+
+def fresh_rows(batch: DataFrame, batch_id: int, keys: list[str], work: str) -> DataFrame:
+    """Rows of a batch whose keys occur in no earlier batch, each once; records their keys.
+
+    The first key column names the file or object a row came from. Only earlier keys of
+    the batch's own files are compared.
+    """
+    spark = batch.sparkSession
+    schema = ", ".join(f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys)
+    earlier = read_or_empty(spark, f"{work}/keys", f"{schema}, batch_id bigint").where(F.col("batch_id") < batch_id)
+    rows = batch.dropDuplicates(keys)
+    if len(keys) > 1:
+        earlier = earlier.join(rows.select(keys[0]).distinct(), keys[0], "left_semi")
+    fresh = cut_lineage(rows.join(earlier, keys, "left_anti"))
+    _write_batch(fresh.select(*keys), f"{work}/keys", batch_id)
+    return fresh
+
 
-    return write
+def current_sums(spark: SparkSession, work: str, keys: dict[str, str], values: dict[str, str], below: int | None = None) -> DataFrame:
+    """Sums per key over all batches, or those below a batch id: the last snapshot plus later batches.
+
+    ``keys`` and ``values`` give each column's type.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**keys, **values}.items())
+    before = F.lit(True) if below is None else F.col("batch_id") < below
+    snapshots = read_or_empty(spark, f"{work}/snapshots", f"{schema}, batch_id bigint").where(before)
+    last = snapshots.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    sums = read_or_empty(spark, f"{work}/sums", f"{schema}, batch_id bigint").where(before & (F.col("batch_id") > last))
+    parts = snapshots.where(F.col("batch_id") == last).unionByName(sums)
+    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def current_state(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Latest row per key over all upsert batches of ``table``."""
-    updates = spark.read.parquet(table)
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def add_sums(sums: DataFrame, batch_id: int, work: str, keys: dict[str, str], values: dict[str, str]) -> None:
+    """Add a batch's sums; now and then fold all of them into a snapshot."""
+    _write_batch(sums, f"{work}/sums", batch_id)
+    if batch_id % FOLD_BATCHES == FOLD_BATCHES - 1:
+        _write_batch(current_sums(sums.sparkSession, work, keys, values, batch_id + 1), f"{work}/snapshots", batch_id)
 
 
-def _order_lines(stream: DataFrame, *extra) -> DataFrame:
-    lines = stream.where(W.is_order("value")).select(*LINE_KEY, W.param("value", "plist").alias("plist"), *extra)
-    return lines.dropDuplicates(LINE_KEY)
+def _sum_order_lines(spark: SparkSession, data_dir: str, work: str, sums: Callable[[DataFrame], DataFrame], keys: dict, values: dict) -> DataFrame:
+    """Keep ``sums`` of all order lines up to date as log files arrive; returns the current ones."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = fresh_rows(batch.where(W.is_order("value")), batch_id, LINE_KEY, work)
+        add_sums(sums(lines), batch_id, work, keys, values)
+
+    _run(table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA), work, write)
+    return current_sums(spark, work, keys, values)
 
 
 def line_revenue_expr(plist: str = "plist"):
@@ -90,97 +126,99 @@ def line_revenue_expr(plist: str = "plist"):
 
 def streaming_top_products(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running revenue per product as log files arrive; final state equals the batch totals."""
+
+    def sums(lines: DataFrame) -> DataFrame:
+        items = orders.explode_items(lines.select(W.param("value", "plist").alias("plist")))
+        return items.transform(keep("valid")).groupBy("pid").agg(F.sum("revenue").alias("revenue"))
+
     work = work or fresh_dir(spark, "stream_top_products")
-    stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    items = orders.explode_items(_order_lines(stream)).transform(keep("valid"))
-    totals = items.groupBy("pid").agg(F.sum("revenue").alias("revenue"))
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_batches(f"{work}/table")), f"{work}/checkpoint")
-    return current_state(spark, f"{work}/table", ["pid"], ["revenue"])
+    return _sum_order_lines(spark, data_dir, work, sums, {"pid": "string"}, {"revenue": "bigint"})
 
 
 def upsert_daily_product_revenue(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Revenue and units per (local day, product), late lines updating their own day."""
+
+    def sums(lines: DataFrame) -> DataFrame:
+        day = W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day")
+        dated = W.with_time_text(lines).select(W.param("value", "plist").alias("plist"), day)
+        items = orders.explode_items(dated.transform(keep(F.col("day").isNotNull()))).transform(keep("valid"))
+        units = F.sum(F.col("qty").cast("bigint")).alias("units")
+        return items.groupBy("day", "pid").agg(F.sum("revenue").alias("revenue"), units)
+
     work = work or fresh_dir(spark, "stream_daily_revenue")
-    stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    lines = _order_lines(W.with_time_text(stream), W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day")).transform(keep(F.col("day").isNotNull()))
-    items = orders.explode_items(lines).transform(keep("valid"))
-    daily = items.groupBy("day", "pid").agg(
-        F.sum("revenue").alias("revenue"), F.sum(F.col("qty").cast("bigint")).alias("units")
-    )
-    _run(daily.writeStream.outputMode("update").foreachBatch(_upsert_batches(f"{work}/table")), f"{work}/checkpoint")
-    return current_state(spark, f"{work}/table", ["day", "pid"], ["revenue", "units"])
+    keys, values = {"day": "date", "pid": "string"}, {"revenue": "bigint", "units": "bigint"}
+    return _sum_order_lines(spark, data_dir, work, sums, keys, values)
 
 
 def streaming_order_windows(spark: SparkSession, data_dir: str, work: str | None = None, minutes: int = 10) -> DataFrame:
     """Order lines and revenue per ten-minute event-time window, updated as lines arrive.
 
-    No watermark: a late line still updates its own window, however late. The state
-    holds one row per window (about a thousand a week).
+    A late line still updates its own window, however late.
     """
+
+    def sums(lines: DataFrame) -> DataFrame:
+        time = W.instant_from_text(F.col(W.TIME_TEXT)).alias("event_time")
+        timed = W.with_time_text(lines).select(time, line_revenue_expr(W.param("value", "plist")).alias("revenue"))
+        window = F.window("event_time", f"{minutes} minutes")
+        per_window = timed.transform(keep(F.col("event_time").isNotNull())).groupBy(window.alias("w")).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
+        )
+        return per_window.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "revenue")
+
     work = work or fresh_dir(spark, "stream_order_windows")
-    stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    lines = _order_lines(W.with_time_text(stream), W.instant_from_text(F.col(W.TIME_TEXT)).alias("event_time")).transform(keep(F.col("event_time").isNotNull()))
-    valued = lines.select("event_time", line_revenue_expr("plist").alias("revenue"))
-    per_window = valued.groupBy(F.window("event_time", f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
-    )
-    flat = per_window.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "revenue"
-    )
-    _run(flat.writeStream.outputMode("update").foreachBatch(_upsert_batches(f"{work}/table")), f"{work}/checkpoint")
-    return current_state(spark, f"{work}/table", ["window_start"], ["window_end", "orders", "revenue"])
+    keys, values = {"window_start": "timestamp", "window_end": "timestamp"}, {"orders": "bigint", "revenue": "bigint"}
+    return _sum_order_lines(spark, data_dir, work, sums, keys, values)
 
 
 def incremental_log_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Land log lines into a table partitioned by event date, once per line across restarts."""
     work = work or fresh_dir(spark, "stream_log_ingest")
-    stream = table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA)
-    lines = W.with_time_text(stream.dropDuplicates(LINE_KEY)).withColumn("event_date", W.local_day_from_text(F.col(W.TIME_TEXT)))
-    lines = lines.drop(W.TIME_TEXT)
-    writer = lines.writeStream.format("parquet").option("path", f"{work}/table").partitionBy("event_date")
-    _run(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table").select(*LINE_KEY, "value", "event_date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = W.with_time_text(fresh_rows(batch, batch_id, LINE_KEY, work))
+        dated = lines.withColumn("event_date", W.local_day_from_text(F.col(W.TIME_TEXT))).drop(W.TIME_TEXT)
+        _write_batch(dated, f"{work}/table", batch_id, "event_date")
+
+    _run(table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA), work, write)
+    table = read_or_empty(spark, f"{work}/table", f"{WEBLOG_SCHEMA}, batch_id bigint, event_date date")
+    return table.select(*LINE_KEY, "value", "event_date")
 
 
 def streaming_archive_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Append the lines of newly landed archives, each archive once across restarts.
 
     Each micro-batch writes the lines of its readable archives and the list of its
-    unreadable ones under its batch id; a replayed batch overwrites its own output.
+    unreadable ones under its batch id.
     """
     work = work or fresh_dir(spark, "stream_archive_ingest")
-    stream = table_stream(spark, data_dir, "log_archives", ARCHIVE_SCHEMA).dropDuplicates(["archive_id"])
+    columns = ["archive_id", "member", "line_no", "value"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        archives.tar_lines(batch).select("archive_id", "member", "line_no", "value").write.mode("overwrite").parquet(
-            f"{work}/lines/batch_id={batch_id}"
-        )
-        archives.tar_summaries(batch).where(~F.col("readable")).select("archive_id", "archive_name").write.mode(
-            "overwrite"
-        ).parquet(f"{work}/unreadable/batch_id={batch_id}")
+        lines, states = archives.read_archives(fresh_rows(batch, batch_id, ["archive_id"], work))
+        _write_batch(lines.select(*columns), f"{work}/lines", batch_id)
+        _write_batch(states.where(~F.col("readable")).select("archive_id", "archive_name"), f"{work}/unreadable", batch_id)
 
-    _run(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/lines").select("archive_id", "member", "line_no", "value")
+    _run(table_stream(spark, data_dir, "log_archives", ARCHIVE_SCHEMA), work, write)
+    schema = "archive_id bigint, member string, line_no bigint, value string, batch_id bigint"
+    return read_or_empty(spark, f"{work}/lines", schema).select(*columns)
 
 
 def incremental_retail_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Validate newly arrived retail lines, append good ones typed, quarantine the rest."""
     work = work or fresh_dir(spark, "stream_retail_load")
-    stream = table_stream(spark, data_dir, "retail_lines", RETAIL_SCHEMA).dropDuplicates(FILE_LINE_KEY)
+    typed_schema = "src_file string, line_no bigint, day date, item string, num int, cost bigint, price bigint, batch_id bigint"
+    columns = [*FILE_LINE_KEY, "day", "item", "num", "cost", "price"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("_f", R.fields("value")).withColumn("reason", R.first_failed_check(F.col("_f")))
+        rows = fresh_rows(batch, batch_id, FILE_LINE_KEY, work).withColumn("_f", R.fields("value"))
+        checked = rows.withColumn("reason", R.first_failed_check(F.col("_f")))
         typed = checked.transform(keep(F.col("reason").isNull())).select(*FILE_LINE_KEY, *R.typed_columns(F.col("_f")))
-        typed.select(*FILE_LINE_KEY, "day", "item", "num", "cost", "price").write.mode("overwrite").parquet(
-            f"{work}/typed/batch_id={batch_id}"
-        )
-        checked.transform(keep(F.col("reason").isNotNull())).select(*FILE_LINE_KEY, "value", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{work}/quarantine/batch_id={batch_id}")
-
-    _run(stream.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/typed").select(*FILE_LINE_KEY, "day", "item", "num", "cost", "price")
+        _write_batch(typed.select(*columns), f"{work}/typed", batch_id)
+        bad = checked.transform(keep(F.col("reason").isNotNull())).select(*FILE_LINE_KEY, "value", "reason")
+        _write_batch(bad, f"{work}/quarantine", batch_id)
 
+    _run(table_stream(spark, data_dir, "retail_lines", RETAIL_SCHEMA), work, write)
+    return read_or_empty(spark, f"{work}/typed", typed_schema).select(*columns)
 
 
 # Reference SQL (DuckDB dialect): the final state each stream must reach, computed in

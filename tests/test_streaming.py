@@ -1,43 +1,83 @@
-"""Streams survive restarts and replays: results equal the batch jobs."""
+"""Streams survive restarts and replays: results equal the batch jobs. All log lines are made up."""
 
-from pathlib import Path
+from datetime import datetime
 
+import pytest
 from conftest import log_line
 
-from salesrank.plans import revenue
+from salesrank.plans import archives, revenue
 from salesrank.streaming import jobs
 
+SCHEMA = "log_file string, byte_offset bigint, value string"
 
-def _land(spark, folder, rows, name):
-    spark.createDataFrame(rows, "log_file string, byte_offset bigint, value string").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{folder}/weblog")
 
+def _land(spark, folder, rows, table="weblog", schema=SCHEMA):
+    """Add a part file to a table that is a folder of files."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
 
-def test_stream_restart_and_replay(spark, scratch):
-    # made-up order lines arriving in two files, the second repeating a row of the first
-    first = [("f", i, log_line(f";act=order;plist=P{i % 3},1,{10 + i};", f"03/Mar/2031:00:{i:02d}:00 +0800")) for i in range(10)]
-    second = [first[0]] + [("f", 100 + i, log_line(f";act=order;plist=P{i},2,5;", "03/Mar/2031:01:00:00 +0800")) for i in range(3)]
+
+def _orders(first, count, hour="00"):
+    return [
+        ("f", i, log_line(f";act=order;plist=P{i % 3},1,{10 + i};", f"03/Mar/2031:{hour}:{i % 60:02d}:00 +0800"))
+        for i in range(first, first + count)
+    ]
+
+
+@pytest.mark.parametrize("fold", [1, 20])
+def test_totals_equal_the_batch_job_after_restarts(spark, scratch, monkeypatch, fold):
+    monkeypatch.setattr(jobs, "FOLD_BATCHES", fold)
     src, work = f"{scratch}/src", f"{scratch}/work"
-    _land(spark, src, first, "a")
-    jobs.streaming_top_products(spark, f"{src}/weblog", work)
-    _land(spark, src, second, "b")
-    streamed = {r.pid: r.revenue for r in jobs.streaming_top_products(spark, f"{src}/weblog", work).collect()}
-    again = {r.pid: r.revenue for r in jobs.streaming_top_products(spark, f"{src}/weblog", work).collect()}
+    for rows in (_orders(0, 10), _orders(5, 10), _orders(0, 3) + _orders(40, 2, "01")):
+        _land(spark, src, rows)
+        streamed = {r.pid: r.revenue for r in jobs.streaming_top_products(spark, src, work).collect()}
+        assert streamed == {r.pid: r.revenue for r in revenue.product_revenue_totals(spark, src).collect()}
+    assert streamed == {r.pid: r.revenue for r in jobs.streaming_top_products(spark, src, work).collect()}
+    windows = jobs.streaming_order_windows(spark, src, f"{scratch}/windows").collect()
+    assert sum(r.orders for r in windows) == 17
+    daily = jobs.upsert_daily_product_revenue(spark, src, f"{scratch}/daily").collect()
+    assert {(str(r.day), r.pid): r.revenue for r in daily} == {("2031-03-03", p): v for p, v in streamed.items()}
+
 
-    folder = f"{scratch}/batch"
-    Path(folder).mkdir()
-    spark.read.parquet(f"{src}/weblog").toPandas().to_parquet(f"{folder}/weblog.parquet", index=False)
-    batch = {r.pid: r.revenue for r in revenue.product_revenue_totals(spark, folder).collect()}
-    assert streamed == batch == again
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    keys, values = {"pid": "string"}, {"n": "bigint"}
+    batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1)], "pid string, n bigint")
+    for batch_id in (0, 1, 1, 0):
+        fresh = jobs.fresh_rows(batch, batch_id, ["pid"], scratch)
+        jobs.add_sums(fresh, batch_id, scratch, keys, values)
+    assert {tuple(r) for r in jobs.current_sums(spark, scratch, keys, values).collect()} == {("a", 1), ("b", 2)}
 
 
-def test_incremental_ingest_is_exactly_once(spark, scratch):
+def test_log_lines_land_once(spark, scratch):
     rows = [("f", i, log_line(";act=view;pid=1;", f"0{3 + i % 2}/Mar/2031:00:00:00 +0800")) for i in range(6)]
     src, work = f"{scratch}/src", f"{scratch}/work"
-    _land(spark, src, rows[:4], "a")
-    jobs.incremental_log_ingest(spark, f"{src}/weblog", work)
-    _land(spark, src, rows[2:], "b")
-    out = jobs.incremental_log_ingest(spark, f"{src}/weblog", work)
-    got = sorted((r.byte_offset, str(r.event_date)) for r in out.collect())
+    _land(spark, src, [], "weblog")
+    assert jobs.incremental_log_ingest(spark, src, work).count() == 0
+    _land(spark, src, rows[:4])
+    jobs.incremental_log_ingest(spark, src, work)
+    _land(spark, src, rows[2:])
+    got = sorted((r.byte_offset, str(r.event_date)) for r in jobs.incremental_log_ingest(spark, src, work).collect())
     assert got == [(i, f"2031-03-0{3 + i % 2}") for i in range(6)]
+
+
+def test_archives_and_retail_lines_arrive_in_parts(spark, scratch):
+    from test_operators import tar_gz
+
+    schema = "archive_id bigint, archive_name string, landed_at timestamp, content binary"
+    landed = [(i, f"{i}.tar.gz", datetime(2031, 3, 3), tar_gz([("log", f"line {i}\nend")])) for i in range(3)]
+    landed[1] = (*landed[1][:3], landed[1][3][:-8])
+    for part in (landed[:2], landed[1:]):
+        _land(spark, scratch, part, "log_archives", schema)
+        lines = jobs.streaming_archive_ingest(spark, scratch, f"{scratch}/archives").collect()
+    assert sorted((r.archive_id, r.line_no, r.value) for r in lines) == [
+        (i, n, v) for i in (0, 2) for n, v in [(1, f"line {i}"), (2, "end")]
+    ]
+    scanned = archives.scan_tar_archive(spark, scratch).distinct().collect()
+    assert {(r.archive_name, r.value) for r in scanned} == {(f"{r.archive_id}.tar.gz", r.value) for r in lines}
+
+    good = "2031-03-03 00:00:00,00000001,A,B,100001,20000001,2,10,14"
+    for part in ([("a.csv", 1, good), ("a.csv", 2, "short,row")], [("a.csv", 1, good), ("b.csv", 1, good)]):
+        _land(spark, scratch, part, "retail_lines", "src_file string, line_no bigint, value string")
+        loaded = jobs.incremental_retail_load(spark, scratch, f"{scratch}/retail").collect()
+    assert sorted((r.src_file, r.line_no, r.item, r.num, r.price) for r in loaded) == [
+        ("a.csv", 1, "20000001", 2, 14), ("b.csv", 1, "20000001", 2, 14)
+    ]
