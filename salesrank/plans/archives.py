@@ -13,13 +13,14 @@ from salesrank.functions import weblog as W
 from salesrank.operators import orders, ranking
 from salesrank.session import ensure_absent, fresh_dir
 from salesrank.sinks.files import materialize, write_ranked_report
-from salesrank.sources.archives import content_digest, tar_lines, tar_summaries
+from salesrank.sources.archives import content_digest, read_archives
 from salesrank.sources.tables import log_archives
 
 
 def scan_tar_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every regular member of each archive readable to its end."""
-    return tar_lines(log_archives(spark, data_dir)).select("archive_name", "member", "line_no", "value")
+    lines, _ = read_archives(log_archives(spark, data_dir))
+    return lines.select("archive_name", "member", "line_no", "value")
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_first.archive_name"),
         ).alias("same_as"),
     )
-    summary = tar_summaries(archives)
-    return summary.join(same, "archive_id").select("archive_id", "archive_name", "readable", "members", "lines", "same_as")
+    _, states = read_archives(archives)
+    return states.join(same, "archive_id").select("archive_id", "archive_name", "readable", "members", "lines", "same_as")
 
 
 def land_archives(archives: DataFrame, dest: str) -> DataFrame:
@@ -53,8 +54,9 @@ def land_archives(archives: DataFrame, dest: str) -> DataFrame:
     """
     spark = archives.sparkSession
     ensure_absent(spark, dest)
-    tar_lines(archives).select("value").write.mode("errorifexists").text(dest)
-    summary = tar_summaries(archives).select(
+    lines, states = read_archives(archives)
+    lines.select("value").write.mode("errorifexists").text(dest)
+    summary = states.select(
         "archive_name",
         F.when(F.col("readable"), "landed").otherwise("unreadable").alias("status"),
         F.col("lines").cast("bigint").alias("lines"),
@@ -81,8 +83,8 @@ def ingest_and_rank(spark: SparkSession, data_dir: str, k: int = 20, dest: str |
         status = land_archives(archives, dest)
         lines = spark.read.text(dest)
     else:
-        status = tar_summaries(archives).where(~F.col("readable")).select("archive_name", F.lit("unreadable").alias("status"))
-        lines = tar_lines(archives).select("value")
+        lines, states = read_archives(archives)
+        status = states.where(~F.col("readable")).select("archive_name", F.lit("unreadable").alias("status"))
     status.where(F.col("status") == "unreadable").write.parquet(f"{out}/unreadable")
     # Every archived line counts, so identical archives under two names count twice;
     # there is no (file, offset) key to de-duplicate on.
@@ -93,15 +95,18 @@ def ingest_and_rank(spark: SparkSession, data_dir: str, k: int = 20, dest: str |
     return ranked
 
 
-def scan_delimited_records(spark: SparkSession, data_dir: str, delimiter: str = ";", dest: str | None = None) -> DataFrame:
-    """Land the archived logs as text, then read the files as records split at ``delimiter``."""
-    dest = dest or fresh_dir(spark, "delimited")
-    land_archives(log_archives(spark, data_dir), dest)
-    return read_delimited(spark, dest, delimiter)
+def scan_delimited_records(spark: SparkSession, data_dir: str, delimiter: str = ";") -> DataFrame:
+    """Records of every archived file, split at ``delimiter`` instead of line ends.
+
+    No record runs from one file into the next. Returns ``archive_name, member,
+    record_no, value``.
+    """
+    records, _ = read_archives(log_archives(spark, data_dir), delimiter)
+    return records.select("archive_name", "member", F.col("line_no").alias("record_no"), "value")
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], delimiter: str) -> DataFrame:
-    """Records of text files split at ``delimiter`` instead of line ends."""
+    """Records of plain text files split at ``delimiter`` instead of line ends."""
     return spark.read.option("lineSep", delimiter).text(paths)
 
 

@@ -1,144 +1,122 @@
 """Gzipped tar archives of log files, read on executors.
 
 Archives arrive as rows of ``(archive_id, archive_name, landed_at, content)``. Spark
-distributes the rows; inside each task, Python's ``tarfile`` streams through one
-archive at a time. An archive counts only when it reads to its end, so each one is
-first read through without output, then read again emitting its lines in bounded
-batches: a truncated upload adds no rows, and no archive is ever held as lines in
-memory. Lines split at LF, CR or CRLF; a last line without an end still counts.
+distributes the rows; inside each task, Python's ``tarfile`` streams through one archive
+at a time and emits its lines in bounded batches, then one row with the archive's state.
+The rows are written once, so each archive is decompressed once; lines of archives that
+turn out to be unreadable are left out afterwards. An archive is readable when its gzip
+stream ends properly, length and checksum included. Lines split at LF, CR or CRLF; a
+last line without an end still counts.
 """
 
 from __future__ import annotations
 
-import sys
 import codecs
+import gzip
 import io
 import re
+import sys
 import tarfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesrank.session import fresh_dir
+from salesrank.sinks.files import materialize
+
 # Functions of this module run in Python workers; ship them by value so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_SCHEMA = "archive_id bigint, archive_name string, member string, line_no bigint, value string"
-SUMMARY_SCHEMA = "archive_id bigint, archive_name string, readable boolean, members bigint, lines bigint"
+ROW_SCHEMA = "archive_id bigint, archive_name string, member string, line_no bigint, value string, members bigint, lines bigint"
+LINE_COLUMNS = ["archive_id", "archive_name", "member", "line_no", "value"]
 
 BATCH_ROWS = 50_000
-_READ_ERRORS = (tarfile.TarError, EOFError, OSError, zlib.error, ValueError)
-
-
-_BREAK = re.compile(r"\r\n|\r|\n")
 READ_BYTES = 1 << 20
+UNREADABLE = -1
+_READ_ERRORS = (tarfile.TarError, EOFError, OSError, zlib.error, ValueError)
 
 
-def _member_lines(archive: tarfile.TarFile, member: tarfile.TarInfo) -> Iterator[str]:
-    """Lines of one member, read in 1 MiB pieces; a CR at a piece's end waits for the next."""
-    handle = archive.extractfile(member)
-    if handle is None:
-        return
+def _records(handle: io.BufferedIOBase, delimiter: str | None) -> Iterator[str]:
+    """Records of one member, read in 1 MiB pieces; by default its lines."""
+    breaks = re.compile("\r\n|\r|\n" if delimiter is None else re.escape(delimiter))
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
     carry = ""
-    while True:
-        chunk = handle.read(READ_BYTES)
-        final = not chunk
-        carry += decoder.decode(chunk, final=final)
-        if final:
-            if carry:
-                parts = _BREAK.split(carry)
-                if parts[-1] == "":
-                    parts.pop()
-                yield from parts
-            return
-        hold = carry.endswith("\r")
-        parts = _BREAK.split(carry[:-1] if hold else carry)
+    while chunk := handle.read(READ_BYTES):
+        carry += decoder.decode(chunk)
+        # A CR at a piece's end may be half of a CRLF: it waits for the next piece.
+        hold = delimiter is None and carry.endswith("\r")
+        parts = breaks.split(carry[:-1] if hold else carry)
         carry = parts.pop() + ("\r" if hold else "")
         yield from parts
+    parts = breaks.split(carry + decoder.decode(b"", final=True))
+    yield from parts if parts[-1] else parts[:-1]
 
 
-def scan_archive(content: bytes) -> tuple[bool, int, int]:
-    """Read an archive to its end: ``(readable, regular members, lines)``."""
-    members = lines = 0
+def archive_rows(content: bytes, delimiter: str | None = None) -> Iterator[tuple]:
+    """``(member, number, value, None, None)`` for each record of an archive, as far as it can be read.
+
+    The last row is ``(None, None, None, members, records)``, with ``UNREADABLE`` members
+    if the archive can't be read to its end.
+    """
+    members = records = 0
     try:
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as archive:
-            for member in archive:
-                if member.isfile():
-                    members += 1
-                    lines += sum(1 for _ in _member_lines(archive, member))
+        with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+            with tarfile.open(fileobj=stream, mode="r|") as archive:
+                for member in archive:
+                    if member.isfile():
+                        members += 1
+                        for number, value in enumerate(_records(archive.extractfile(member), delimiter), start=1):
+                            records += 1
+                            yield member.name, number, value, None, None
+            while stream.read(READ_BYTES):  # up to the checksum behind the last member
+                pass
     except _READ_ERRORS:
-        return False, 0, 0
-    return True, members, lines
-
-
-def archive_lines(content: bytes) -> Iterator[tuple[str, int, str]]:
-    """``(member, line_no, value)`` for every line of a readable archive's regular members."""
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as archive:
-        for member in archive:
-            if member.isfile():
-                for no, line in enumerate(_member_lines(archive, member), start=1):
-                    yield member.name, no, line
-
-
-def _lines_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols: dict[str, list] = {"archive_id": [], "archive_name": [], "member": [], "line_no": [], "value": []}
-
-    def flush() -> pd.DataFrame:
-        frame = pd.DataFrame(cols)
-        for values in cols.values():
-            values.clear()
-        return frame
-
-    for batch in batches:
-        for archive_id, name, content in zip(batch["archive_id"], batch["archive_name"], batch["content"]):
-            if not scan_archive(content)[0]:
-                continue
-            for member, no, line in archive_lines(content):
-                cols["archive_id"].append(archive_id)
-                cols["archive_name"].append(name)
-                cols["member"].append(member)
-                cols["line_no"].append(no)
-                cols["value"].append(line)
-                if len(cols["value"]) >= BATCH_ROWS:
-                    yield flush()
-    if cols["value"]:
-        yield flush()
-
-
-def _summaries_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [scan_archive(content) for content in batch["content"]]
-        yield pd.DataFrame(
-            {
-                "archive_id": batch["archive_id"],
-                "archive_name": batch["archive_name"],
-                "readable": [r[0] for r in rows],
-                "members": [r[1] for r in rows],
-                "lines": [r[2] for r in rows],
-            }
-        )
-
-
-def _spread(archives: DataFrame) -> DataFrame:
-    # One archive is one unit of work: spread archives over tasks by id so a few large
-    # archives do not share a task; Arrow batches stay small because rows are large.
-    n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
-    return archives.select("archive_id", "archive_name", "content").repartition(n, "archive_id")
+        members, records = UNREADABLE, 0
+    yield None, None, None, members, records
+
+
+def _reader(delimiter: str | None):
+    names = [field.split()[0] for field in ROW_SCHEMA.split(", ")]
+    kinds = [pa.string() if field.endswith("string") else pa.int64() for field in ROW_SCHEMA.split(", ")]
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive_id, name, content in zip(*(batch.column(i) for i in range(3))):
+                rows = ((archive_id.as_py(), name.as_py(), *row) for row in archive_rows(content.as_py(), delimiter))
+                while held := list(islice(rows, BATCH_ROWS)):
+                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names=names)
 
-def tar_lines(archives: DataFrame) -> DataFrame:
-    """One row per line of each regular member of every archive readable to its end."""
-    return _spread(archives).mapInPandas(_lines_of_batches, LINE_SCHEMA)
+    return read
 
 
-def tar_summaries(archives: DataFrame) -> DataFrame:
-    """One row per archive: readable, regular members and lines (0 when unreadable)."""
-    return _spread(archives).mapInPandas(_summaries_of_batches, SUMMARY_SCHEMA)
+def read_archives(archives: DataFrame, delimiter: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lines of all readable archives, and one row per archive with its state.
+
+    Lines are ``archive_id, archive_name, member, line_no, value``; states are
+    ``archive_id, archive_name, readable, members, lines``, with zeros when unreadable.
+    With a ``delimiter``, members are split there instead of at line ends.
+    """
+    # One archive is one unit of work: spread archives over tasks by id so a few large
+    # archives do not share a task.
+    spark = archives.sparkSession
+    n = max(1, spark.sparkContext.defaultParallelism)
+    spread = archives.select("archive_id", "archive_name", "content").repartition(n, "archive_id")
+    rows = materialize(spread.mapInArrow(_reader(delimiter), ROW_SCHEMA), fresh_dir(spark, "archive-rows"))
+    ends = rows.where(F.col("members").isNotNull())
+    readable = F.col("members") != UNREADABLE
+    unreadable = ends.where(~readable).select("archive_id")
+    lines = rows.where(F.col("members").isNull()).join(unreadable, "archive_id", "left_anti").select(*LINE_COLUMNS)
+    states = ends.select(
+        "archive_id", "archive_name", readable.alias("readable"),
+        F.greatest("members", F.lit(0)).alias("members"), "lines",
+    )
+    return lines, states
 
 
 def content_digest(archives: DataFrame) -> DataFrame:

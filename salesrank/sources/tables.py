@@ -63,19 +63,6 @@ def unique_lines(df: DataFrame, *cols: Column | str, key: list[str] = LINE_KEY)
     return projected.repartition(*key).dropDuplicates()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer partitions than cores.
-
-    For jobs whose rows fan out (a document into thousands of words), a coarse input
-    (one large file, one row group) would leave the heavy work to a few tasks. On
-    large inputs the scan already has more splits than cores and nothing changes.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def keep(condition: Column | str):
     """``df.transform(keep(cond))``: :func:`where_computed` for use in method chains."""
     from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesrank.functions.text import percent_decode, split_words
 from salesrank.operators import ordered, ranking, sessions
 from salesrank.plans.words import count_words
-from salesrank.sources.archives import scan_archive, tar_lines, tar_summaries
+from salesrank.sources.archives import archive_rows, read_archives
 
 
 def test_max_before_and_previous_value_cross_chunks(spark):
@@ -97,7 +97,7 @@ def test_text_reader_splits_cr_lf_crlf(spark, scratch):
     assert [r.value for r in spark.read.text(path).collect()] == ["a", "b", "c", "d"]
 
 
-def _tar_gz(members, crlf=False):
+def tar_gz(members, crlf=False):
     buf = io.BytesIO()
     with tarfile.open(fileobj=buf, mode="w:gz") as archive:
         info = tarfile.TarInfo("logs")
@@ -112,18 +112,26 @@ def _tar_gz(members, crlf=False):
 
 
 def test_tar_archives(spark):
-    good = _tar_gz([("logs/a", "l1\nl2\n"), ("logs/b", "m1\r\nm2")])
-    truncated = good[: len(good) // 2]
-    assert scan_archive(good) == (True, 2, 4)
-    assert scan_archive(truncated)[0] is False
-    df = spark.createDataFrame(
-        [(1, "one.tar.gz", good), (2, "cut.tar.gz", truncated), (3, "one_copy.tar.gz", good)],
-        "archive_id bigint, archive_name string, content binary",
-    )
-    lines = sorted((r.archive_name, r.member, r.line_no, r.value) for r in tar_lines(df).collect())
-    assert lines == sorted(
+    good = tar_gz([("logs/a", "l1\nl2\n"), ("logs/b", "m1\r\nm2")])
+    assert list(archive_rows(good))[-1][3:] == (2, 4)
+    # Made-up damage: cut in the middle, in the checksum, before it, and a wrong checksum.
+    damaged = [good[: len(good) // 2], good[:-3], good[:-8], good[:-8] + bytes(4) + good[-4:]]
+    assert all(list(archive_rows(content))[-1][3:] == (-1, 0) for content in damaged)
+    rows = [(1, "one.tar.gz", good), (3, "one_copy.tar.gz", good)]
+    rows += [(10 + i, f"cut{i}.tar.gz", content) for i, content in enumerate(damaged)]
+    df = spark.createDataFrame(rows, "archive_id bigint, archive_name string, content binary")
+    lines, states = read_archives(df)
+    assert sorted((r.archive_name, r.member, r.line_no, r.value) for r in lines.collect()) == sorted(
         (n, m, i, v) for n in ("one.tar.gz", "one_copy.tar.gz")
         for m, i, v in [("logs/a", 1, "l1"), ("logs/a", 2, "l2"), ("logs/b", 1, "m1"), ("logs/b", 2, "m2")]
     )
-    status = {r.archive_name: (r.readable, r.members, r.lines) for r in tar_summaries(df).collect()}
-    assert status == {"one.tar.gz": (True, 2, 4), "cut.tar.gz": (False, 0, 0), "one_copy.tar.gz": (True, 2, 4)}
+    assert {r.archive_name: (r.readable, r.members, r.lines) for r in states.collect()} == {
+        "one.tar.gz": (True, 2, 4), "one_copy.tar.gz": (True, 2, 4), **{f"cut{i}.tar.gz": (False, 0, 0) for i in range(4)}
+    }
+
+
+def test_records_end_at_a_delimiter_or_with_their_file(spark):
+    content = tar_gz([("a", "x||y\n|z"), ("b", "1||"), ("c", "")])
+    df = spark.createDataFrame([(1, "one.tar.gz", content)], "archive_id bigint, archive_name string, content binary")
+    records, _ = read_archives(df, "||")
+    assert sorted((r.member, r.line_no, r.value) for r in records.collect()) == [("a", 1, "x"), ("a", 2, "y\n|z"), ("b", 1, "1")]
