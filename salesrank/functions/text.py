@@ -37,6 +37,11 @@ def java_trim(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
+def simple_lower(c: Column | str) -> Column:
+    """Lower case, one character for each: no special forms as for a dotted I or a final sigma."""
+    return F.lower(F.translate(_col(c), "\u0130\u03a3", "i\u03c3"))
+
+
 def empty_as_null(c: Column | str) -> Column:
     c = _col(c)
     return F.when(c != "", c)

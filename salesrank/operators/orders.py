@@ -138,24 +138,26 @@ def first_price_revenue(items: DataFrame) -> DataFrame:
     """Revenue valuing each sale at the first valid price seen for its product.
 
     Input order is ``log_file``, ``byte_offset``, ``item_pos``. Items need a valid
-    quantity; the price is the first valid price among the product's items at or
-    before the item, so it is the product's earliest valid price for every item from
-    that point on, and items before it are dropped. The earliest price is a ``min_by``
-    aggregate (combined map-side, so hot products do not pile onto one task), joined
-    back on product id; AQE broadcasts that table when its measured size is small and
-    splits skewed partitions otherwise.
+    quantity; those before the product's first valid price are dropped. An item with a
+    price of its own can't come before the first one, so such items are summed in one
+    aggregate, combined on each task. Only the rare items without a price are compared
+    with the place of the first price.
     """
     position = F.struct("log_file", "byte_offset", "item_pos")
-    first = (
-        items.transform(keep(F.col("price").isNotNull()))
-        .groupBy("pid")
-        .agg(F.min(F.struct(position.alias("pos"), F.col("price"))).alias("_first"))
-        .select("pid", F.col("_first.pos").alias("first_pos"), F.col("_first.price").alias("first_price"))
+    units = F.sum(F.col("qty").cast("bigint"))
+    priced = items.transform(keep(F.col("price").isNotNull())).groupBy("pid").agg(
+        F.min(F.struct(position.alias("pos"), "price")).alias("first"), units.alias("units")
     )
-    sales = items.transform(keep(F.col("qty").isNotNull())).select("pid", position.alias("pos"), "qty")
-    return (
-        sales.join(first, "pid")
+    unpriced = items.transform(keep(F.col("price").isNull() & F.col("qty").isNotNull())).select("pid", position.alias("pos"), "qty")
+    late = (
+        unpriced.join(priced.select("pid", "first.pos").withColumnRenamed("pos", "first_pos"), "pid")
         .where(F.col("pos") >= F.col("first_pos"))
         .groupBy("pid")
-        .agg(F.sum(F.col("qty").cast("bigint") * F.col("first_price").cast("bigint")).alias("revenue"))
+        .agg(units.alias("late_units"))
+    )
+    sold = F.coalesce(F.col("units") + F.col("late_units"), "units", "late_units")
+    return (
+        priced.join(late, "pid", "left")
+        .select("pid", (sold * F.col("first.price").cast("bigint")).alias("revenue"))
+        .where(F.col("revenue").isNotNull())
     )

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesrank.functions.text import two_digit_rank
+from salesrank.session import fresh_dir
+from salesrank.sinks.files import materialize
 
 
 def _desc_then_key(total: str, keys: Sequence[str]) -> list[Column]:
@@ -49,19 +51,19 @@ def top_k_labelled(df: DataFrame, total: str, key: str, k: int = 20) -> DataFram
 def number_all(df: DataFrame, total: str, keys: Sequence[str], name: str = "position") -> DataFrame:
     """Number every row by ``total`` descending, ties by ``keys``, without one-task sorting.
 
-    The global sort range-partitions rows into contiguous sorted runs. Within a
-    partition ``monotonically_increasing_id`` counts rows in sorted order; one small row
-    per partition (its count) gives each partition's starting offset, broadcast back.
-    The offsets table has one row per partition, so its size is bounded by the
-    partition count, not by the data.
+    The global sort range-partitions rows into contiguous sorted runs, which are written
+    once with their partition and place in it. Offsets come from the written rows, so
+    numbers never depend on a sort being repeated in the same way. The offsets table has
+    one row per partition, so its size is bounded by the partition count, not by the data.
     """
     ordered = df.orderBy(*_desc_then_key(total, keys)).select(
         *df.columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+    placed = materialize(ordered, fresh_dir(df.sparkSession, "numbered"))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_part",
         F.coalesce(
@@ -69,7 +71,7 @@ def number_all(df: DataFrame, total: str, keys: Sequence[str], name: str = "posi
             F.lit(0).cast("bigint"),
         ).alias("_off"),
     )
-    return ordered.join(F.broadcast(offsets), "_part").select(
+    return placed.join(F.broadcast(offsets), "_part").select(
         (F.col("_off") + local + 1).cast("bigint").alias(name), *df.columns
     )
 

@@ -39,6 +39,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, share: float = 0.005)
     """Product sets contained in at least ``max(2, ceil(share * n))`` baskets."""
     b = cut_lineage(baskets(weblog(spark, data_dir)))
     n = b.count()
+    if n < 2:  # no set can be in two baskets, and the miner needs some
+        return spark.createDataFrame([], "items array<string>, size int, support bigint")
     sets = _model(b, min_support_count(n, share), n, 1.0).freqItemsets
     return sets.select(
         F.array_sort("items").alias("items"), F.size("items").alias("size"), F.col("freq").cast("bigint").alias("support")
@@ -49,6 +51,10 @@ def association_rules(spark: SparkSession, data_dir: str, share: float = 0.005,
     """Rules antecedent -> consequent over frequent sets, with support, confidence and lift."""
     b = cut_lineage(baskets(weblog(spark, data_dir)))
     n = b.count()
+    if n < 2:
+        return spark.createDataFrame(
+            [], "antecedent array<string>, consequent string, support bigint, confidence double, lift double"
+        )
     model = _model(b, min_support_count(n, share), n, min_confidence)
     rules = model.associationRules
     return rules.select(

@@ -101,7 +101,9 @@ def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     log = weblog(spark, data_dir)
     lists = orders.order_lists(W.with_time_text(log), W.local_time_from_text(F.col(W.TIME_TEXT)).alias("local_time")).transform(keep(F.col("local_time").isNotNull()))
     lines = orders.line_revenue(lists).where(F.col("items") > 0)
-    hour = F.date_trunc("hour", F.col("local_time")).cast("timestamp_ntz")
+    # Built from its parts: truncation would go through the session's time zone.
+    at, zero = F.col("local_time"), F.lit(0)
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), zero, zero)
     return lines.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
     )

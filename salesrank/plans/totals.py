@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesrank.functions.text import strict_long
 from salesrank.operators import ranking
-from salesrank.session import fresh_dir, path_exists
+from salesrank.session import cut_lineage, fresh_dir, read_or_empty
 from salesrank.sinks.files import materialize, write_ranked_report
 from salesrank.sources.tables import FILE_LINE_KEY, keep, saved_totals
 
@@ -33,14 +33,32 @@ def parse_key_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``(key, total)`` line; a malformed line fails the job, naming its file."""
-    parsed = parse_key_totals(saved_totals(spark, data_dir))
-    failure = F.raise_error(
-        F.concat(F.lit("malformed key<TAB>total line in "), F.col("src_file"), F.lit(" at line "), F.col("line_no").cast("string"))
-    )
-    checked = parsed.select(F.when(F.col("well_formed"), F.col("key")).otherwise(failure).alias("key"), "total")
-    return checked.select("key", F.col("total").cast("bigint").alias("total"))
+def load_runs(lines: DataFrame, report: str) -> DataFrame:
+    """``(key, total)`` of every line of the runs that hold no malformed line.
+
+    A run is the folder of an earlier job's files. All lines are checked before any row
+    is returned, so a failed run gives none however little of the result is read. Each
+    failed run is written to ``report`` with the file and number of its first malformed
+    line. If no run is left, the job fails and names that file.
+    """
+    parsed = parse_key_totals(lines).withColumn("run", F.regexp_extract("src_file", "^(.*)/", 1))
+    first_bad = F.min(F.when(~F.col("well_formed"), F.struct("src_file", "line_no")))
+    runs = materialize(parsed.groupBy("run").agg(first_bad.alias("malformed")), report)
+    failed = runs.where(F.col("malformed").isNotNull())
+    if runs.where(F.col("malformed").isNull()).isEmpty() and (bad := failed.orderBy("run").first()):
+        raise ValueError(f"malformed key<TAB>total line in {bad.malformed.src_file} at line {bad.malformed.line_no}")
+    return parsed.join(failed.select("run"), "run", "left_anti").select("key", "total")
+
+
+def scan_key_totals(spark: SparkSession, data_dir: str, run: str | None = None, out: str | None = None) -> DataFrame:
+    """Strictly read saved totals run by run, or only those of one ``run``.
+
+    Failed runs are listed in ``out`` with their malformed line; the others still load.
+    """
+    lines = saved_totals(spark, data_dir)
+    if run is not None:
+        lines = lines.where(F.regexp_extract("src_file", "^(.*)/", 1) == run)
+    return load_runs(lines, out or fresh_dir(spark, "total_runs"))
 
 
 def rank_saved_totals(spark: SparkSession, data_dir: str, k: int = 20, out: str | None = None) -> DataFrame:
@@ -65,42 +83,46 @@ def _with_day(parsed: DataFrame) -> DataFrame:
 def merge_daily_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert each day's totals into one cumulative table keyed by product.
 
-    The table is stored as one Parquet partition per merged day (``day=...``) holding
-    that day's per-key sums; merging a day overwrites its partition (dynamic partition
-    overwrite), so replaying a day replaces its contribution instead of adding it again.
-    The cumulative view sums the day partitions per key. Malformed lines are listed in
-    ``table/_malformed``.
+    ``table/days`` records the merged days, one partition of per-key sums for each; a day
+    that is merged again replaces its own partition, also when it has no well-formed line
+    left. ``table/totals`` is the cumulative table, a new version per merge that is built
+    from the one before it and the days that changed. Malformed lines are listed in
+    ``table/malformed``.
     """
     table = table or fresh_dir(spark, "merged_totals")
     parsed = _with_day(parse_key_totals(saved_totals(spark, data_dir)))
-    malformed = parsed.transform(keep(~F.col("well_formed") | F.col("day").isNull())).select(*FILE_LINE_KEY, "value")
-    malformed.write.mode("overwrite").parquet(f"{table}/_malformed")
-    daily = parsed.transform(keep(F.col("well_formed") & F.col("day").isNotNull())).groupBy("day", "key").agg(
-        F.sum("total").alias("total")
-    )
-    merge_days(daily, f"{table}/days")
-    return cumulative_totals(spark, f"{table}/days")
+    usable = F.col("well_formed") & F.col("day").isNotNull()
+    parsed.transform(keep(~usable)).select(*FILE_LINE_KEY, "value").write.mode("overwrite").parquet(f"{table}/malformed")
+    # A day without a well-formed line still comes as one row, with a null key and total.
+    daily = parsed.transform(keep(F.col("day").isNotNull())).groupBy(
+        "day", F.when(F.col("well_formed"), F.col("key")).alias("key")
+    ).agg(F.sum(F.when(F.col("well_formed"), F.col("total"))).alias("total"))
+    return merge_days(spark, daily, table)
 
 
-def merge_days(daily: DataFrame, path: str) -> None:
-    """Write ``(day, key, total)`` rows, replacing only the days present in ``daily``."""
-    (
-        daily.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+_TOTALS = "key string, total bigint, days bigint, last_day date, version bigint"
 
 
-def cumulative_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Per key: summed total over merged days, number of days and the latest day."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "key string, total bigint, days bigint, last_day date")
-    days = spark.read.parquet(path)
-    return days.groupBy("key").agg(
+def merge_days(spark: SparkSession, daily: DataFrame, table: str) -> DataFrame:
+    """Merge ``(day, key, total)`` rows into the table and return its new state.
+
+    Keys that occur in no changed day keep their row. The others are summed again over
+    the recorded days, which gives the right latest day also where a replay removes one.
+    """
+    days = f"{table}/days"
+    before = read_or_empty(spark, days, "key string, total bigint, day date")
+    totals = read_or_empty(spark, f"{table}/totals", _TOTALS)
+    version = totals.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    replaced = before.join(daily.select("day").distinct(), "day", "left_semi").select("key")
+    changed = cut_lineage(replaced.union(daily.select("key")).where(F.col("key").isNotNull()).distinct())
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(days)
+    merged = read_or_empty(spark, days, "key string, total bigint, day date").join(changed, "key", "left_semi")
+    summed = merged.groupBy("key").agg(
         F.sum("total").alias("total"), F.count(F.lit(1)).alias("days"), F.max("day").alias("last_day")
     )
-
+    kept = totals.where(F.col("version") == version).drop("version").join(changed, "key", "left_anti")
+    kept.unionByName(summed).write.parquet(f"{table}/totals/version={version + 1}")
+    return spark.read.parquet(f"{table}/totals/version={version + 1}")
 
 
 # Reference SQL (DuckDB dialect, tables as views named after them).

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrank.functions import weblog as W
-from salesrank.functions.text import percent_decode
+from salesrank.functions.text import percent_decode, simple_lower
 from salesrank.operators import orders, ordered, ranking, sessions, sketches
 from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, instant, local_time, param
 from salesrank.session import fresh_dir
@@ -23,7 +23,7 @@ from salesrank.sources.tables import LINE_KEY, keep, unique_lines, weblog, where
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 LOG_LINE_REGEX = (
     rf"^({_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}) - - \[([^\]]*)\] "
-    r'"([A-Z]+) (/[^ "]*) HTTP/([^" ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "(.*)"\z'
+    r'"(GET) (/[^ "]*) HTTP/([^" ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" (?:"|".*")([^"]*)"\z'
 )
 
 
@@ -55,7 +55,7 @@ def write_compressed_log(spark: SparkSession, data_dir: str, dest: str | None =
     """Write the distinct log lines as compressed text; refuse an existing destination."""
     dest = dest or fresh_dir(spark, "compressed_log")
     write_compressed_text(unique_lines(weblog(spark, data_dir), "value"), dest, codec)
-    return spark.read.text(dest)
+    return spark.read.option("lineSep", "\n").text(dest)
 
 
 def _views(log: DataFrame, *extra) -> DataFrame:
@@ -94,7 +94,7 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     visitor = W.param("value", "erUid").alias("visitor")
 
     def products(token: str) -> DataFrame:
-        lists = orders.item_lists(log, token, visitor).transform(keep(F.col("visitor") != ""))
+        lists = orders.item_lists(log, token, visitor).transform(keep(F.col("visitor").isNotNull()))
         return orders.explode_items(lists).transform(keep("valid")).select("pid", "visitor").distinct()
 
     carted = products(W.CART_TOKEN)
@@ -167,7 +167,7 @@ def _search_terms(log: DataFrame) -> DataFrame:
     ).transform(keep(F.col("keywords").isNotNull()))
     decoded = percent_decode(percent_decode(F.col("keywords")))
     terms = searches.select("visitor", F.explode(F.split(decoded, ",")).alias("term"))
-    return terms.transform(keep(F.col("term") != "")).select(F.lower("term").alias("term"), "visitor")
+    return terms.transform(keep(F.col("term") != "")).select(simple_lower("term").alias("term"), "visitor")
 
 
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per local day (HyperLogLog++, exact below 100)."""
     rows = W.with_time_text(weblog(spark, data_dir)).select(
         W.param("value", "erUid").alias("visitor"), W.local_day_from_text(F.col(W.TIME_TEXT)).alias("day")
-    ).transform(keep((F.col("visitor") != "") & F.col("day").isNotNull()))
+    ).transform(keep(F.col("visitor").isNotNull() & F.col("day").isNotNull()))
     return sketches.distinct_estimate(rows, "day", "visitor", "visitors_estimate")
 
 

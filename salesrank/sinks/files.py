@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from salesrank.session import ensure_absent
 
 
+TSV_OPTIONS = {
+    "sep": "\t", "header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a result as Parquet and return it read back.
 
@@ -58,7 +63,7 @@ def write_compressed_text(lines: DataFrame, path: str, codec: str = "gzip", colu
 
 def write_tsv_with_schema(df: DataFrame, path: str) -> None:
     """Tab-separated rows plus a ``_schema`` side file, so the rows reload typed."""
-    df.write.mode("errorifexists").option("sep", "\t").option("header", "false").csv(f"{path}/data")
+    df.write.mode("errorifexists").options(**TSV_OPTIONS).csv(f"{path}/data")
     spark = df.sparkSession
     spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.text(f"{path}/_schema")
 
@@ -67,7 +72,7 @@ def read_tsv_with_schema(spark: SparkSession, path: str) -> DataFrame:
     """Reload rows stored by :func:`write_tsv_with_schema` with their types."""
     schema_json = spark.read.text(f"{path}/_schema").first()["value"]
     schema = StructType.fromJson(json.loads(schema_json))
-    return spark.read.schema(schema).option("sep", "\t").option("header", "false").csv(f"{path}/data")
+    return spark.read.schema(schema).options(**TSV_OPTIONS).csv(f"{path}/data")
 
 
 def export_single_tsv(df: DataFrame, path: str, cols: list[str], order: list) -> None:
