@@ -112,20 +112,19 @@ def _top_level(cat):
     return F.when(cat.isNotNull() & (top != ""), top)
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order revenue per top-level category, each product's category taken from its views.
-
-    A product's category is the top level most frequent on its view lines (ties by the
-    smaller text): counts per (product, category) with partial aggregation, then a
-    ``min`` over ``(-count, category)`` per product.
-    """
-    log = weblog(spark, data_dir)
+def product_categories(log: DataFrame) -> DataFrame:
+    """``(pid, category)``: the top level most frequent on a product's view lines, ties by smaller text."""
     views = _views(log, W.param("value", "pid").alias("pid"), _top_level(W.param("value", "cat")).alias("category"))
     per_cat = views.transform(keep(F.col("pid").isNotNull() & F.col("category").isNotNull())).groupBy("pid", "category").count()
     best = per_cat.groupBy("pid").agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("category"))).alias("b"))
-    category = best.select("pid", F.col("b.category").alias("category"))
+    return best.select("pid", F.col("b.category").alias("category"))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue per top-level category, each product's category taken from its views."""
+    log = weblog(spark, data_dir)
     totals = orders.revenue_by_product(orders.order_items(log))
-    return totals.join(category, "pid", "left").groupBy("category").agg(F.sum("revenue").alias("revenue"))
+    return totals.join(product_categories(log), "pid", "left").groupBy("category").agg(F.sum("revenue").alias("revenue"))
 
 
 def category_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,20 +158,23 @@ def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _search_terms(log: DataFrame) -> DataFrame:
+def search_events(log: DataFrame, *extra) -> DataFrame:
+    """One row per decoded, lower-cased term of each search line: ``term, visitor`` and ``extra`` columns."""
     searches = unique_lines(
         log.where(F.col("value").contains(W.SEARCH_TOKEN)),
         W.param("value", "keywords").alias("keywords"),
         W.param("value", "erUid").alias("visitor"),
+        *extra,
     ).transform(keep(F.col("keywords").isNotNull()))
+    others = [c for c in searches.columns if c not in (*LINE_KEY, "keywords")]
     decoded = percent_decode(percent_decode(F.col("keywords")))
-    terms = searches.select("visitor", F.explode(F.split(decoded, ",")).alias("term"))
-    return terms.transform(keep(F.col("term") != "")).select(simple_lower("term").alias("term"), "visitor")
+    terms = searches.select(*others, F.explode(F.split(decoded, ",")).alias("term"))
+    return terms.transform(keep(F.col("term") != "")).withColumn("term", simple_lower("term"))
 
 
 def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decoded, lower-cased search term: occurrences and distinct searching visitors."""
-    terms = _search_terms(weblog(spark, data_dir))
+    terms = search_events(weblog(spark, data_dir))
     return terms.groupBy("term").agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("visitor").alias("visitors")
     )
@@ -180,7 +182,7 @@ def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_search_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most searched terms with two-digit ranks."""
-    counts = _search_terms(weblog(spark, data_dir)).groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
+    counts = search_events(weblog(spark, data_dir)).groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
     return ranking.top_k_labelled(counts, "searches", "term", k)
 
 
