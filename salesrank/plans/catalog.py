@@ -12,6 +12,14 @@ from salesrank.functions import retail as R
 from salesrank.session import fresh_dir
 from salesrank.sources.tables import retail_lines
 
+# Comma-delimited text as other writers leave it: no quoting (the quote is
+# a character that texts do not hold), nothing trimmed, LF line ends. Every file begins with a header line; without one, a reader would take a
+# byte-order mark in the first value for the file's own.
+TEXT_OPTIONS = {
+    "header": "true", "sep": ",", "quote": "\u0001", "lineSep": "\n", "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
 TEXT_COLUMNS = ", ".join(f"{name} STRING" for name in R.FIELDS)
 
 
@@ -22,10 +30,12 @@ def nine_text_fields(lines: DataFrame) -> DataFrame:
 
 
 def create_retail_table(spark: SparkSession, database: str, name: str, location: str) -> str:
-    """Declare a nine-column text table if absent; returns its qualified name."""
+    """Declare a table of nine text columns over comma-delimited files if absent; returns its qualified name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     qualified = f"{database}.{name}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({TEXT_COLUMNS}) USING parquet LOCATION '{location}'")
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in TEXT_OPTIONS.items())
+    options = options.replace("\n", "\\n").replace("\u0001", "\\u0001")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({TEXT_COLUMNS}) USING csv OPTIONS ({options}) LOCATION '{location}'")
     return qualified
 
 
@@ -64,21 +74,25 @@ ITEM_COUNT_SQL = "SELECT item, COUNT(*) AS count FROM {table} GROUP BY item"
 
 
 def query_catalog(spark: SparkSession, database: str, table: str, sql: str = ITEM_COUNT_SQL) -> DataFrame:
-    """Refresh the table's file listing, choose the database and run SQL on the table."""
-    spark.catalog.refreshTable(f"{database}.{table}")
-    spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql.format(table=table))
-
-
-def query_retail_catalog(spark: SparkSession, data_dir: str, database: str = "retail") -> DataFrame:
-    """Load the retail table, then count rows per item through the catalog after a refresh."""
-    location = fresh_dir(spark, "retail_catalog")
-    name = "catalog_" + location.rsplit("-", 1)[-1]
-    load_retail_table(spark, data_dir, database, name, location)
+    """Refresh a table's file listing and run SQL on it, with ``{table}`` standing for its name.
+
+    Files that another writer has added to the table's folder are then part of it. The
+    session's own database stays as it is.
+    """
+    qualified = f"{database}.{table}"
+    spark.catalog.refreshTable(qualified)
+    return spark.sql(sql.format(table=qualified))
+
+
+def query_retail_catalog(spark: SparkSession, data_dir: str, database: str = "retail", name: str | None = None) -> DataFrame:
+    """Count rows per item in the retail table ``name``, loading it first if there is none."""
+    if name is None or not spark.catalog.tableExists(f"{database}.{name}"):
+        location = fresh_dir(spark, "retail_catalog")
+        name = name or "catalog_" + location.rsplit("-", 1)[-1]
+        load_retail_table(spark, data_dir, database, name, location)
     return query_catalog(spark, database, name)
 
 
-
 # Reference SQL (DuckDB dialect, tables as views named after them).
 LOAD_RETAIL_TABLE_SQL = "SELECT " + ", ".join(
     f"NULLIF(string_split(value, ',')[{i + 1}], '') AS {name}" for i, name in enumerate(R.FIELDS)

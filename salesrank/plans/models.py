@@ -26,11 +26,14 @@ from salesrank.functions import weblog as W
 from salesrank.operators import orders, ranking, sessions
 from salesrank.plans.retail import valid_rows
 from salesrank.session import cut_lineage
-from salesrank.sources.tables import keep, unique_lines, weblog
+from salesrank.sources.tables import LINE_KEY, keep, unique_lines, weblog
 
 # Interaction weights: an order says more than a cart, a cart more than a view.
 VIEW_WEIGHT, CART_WEIGHT, ORDER_WEIGHT = 1.0, 3.0, 5.0
 
+# A bucket of products is compared in this many blocks each way.
+PAIR_BLOCKS = 4
+
 
 def _numbered(values: DataFrame, column: str, out: str) -> DataFrame:
     """Dense integer ids 0..n-1 for the distinct values of a column."""
@@ -52,14 +55,30 @@ def interactions(log: DataFrame) -> DataFrame:
     return events.groupBy("visitor", "pid").agg(F.sum("weight").alias("weight"))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16, max_iter: int = 10) -> DataFrame:
-    """Ten products per visitor that the visitor has not viewed, carted or ordered.
+def candidate_products(ratings: DataFrame, per_product: int, recent: int = 50) -> DataFrame:
+    """``(user, item)``: products that visitors of a user's products also turned to, and the user has not seen.
 
-    ALS returns the top ``n`` products per user; visitors are grouped by how many
-    products they have already seen (powers of two), and each group asks for
-    ``k + group bound`` products, so at least ``k`` unseen ones remain whenever the
-    catalogue has them. The number of groups grows with the logarithm of the largest
-    history, and each group is one distributed job.
+    Each product's ``per_product`` closest companions are found from the pairs in
+    visitors' strongest ``recent`` products, so a crawler adds no more pairs than anyone
+    else. A user's candidates are the companions of all products in their history.
+    """
+    strongest = Window.partitionBy("user").orderBy(F.col("weight").desc(), F.xxhash64("user", "item"))
+    basket = ratings.withColumn("nth", F.row_number().over(strongest)).where(F.col("nth") <= recent)
+    pairs = basket.select("user", "item").join(basket.select("user", F.col("item").alias("other")), "user")
+    together = pairs.where("item <> other").groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
+    companions = ranking.top_k_per_group(together, ["item"], "n", ["other"], per_product).select("item", "other")
+    found = ratings.select("user", "item").join(companions, "item").select("user", F.col("other").alias("item")).distinct()
+    return found.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16, max_iter: int = 10, per_product: int = 100
+) -> DataFrame:
+    """Up to ``k`` products per visitor that the visitor has not viewed, carted or ordered.
+
+    Alternating least squares learns factors of visitors and products. Only candidates
+    that go with something in a visitor's history are scored, never the whole catalogue, so
+    a visitor whose products nobody else turned to gets fewer or none.
     """
     pairs = cut_lineage(interactions(weblog(spark, data_dir)))
     users = _numbered(pairs, "visitor", "user")
@@ -69,86 +88,82 @@ def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, ran
         userCol="user", itemCol="item", ratingCol="weight", implicitPrefs=True, rank=rank, maxIter=max_iter,
         regParam=0.05, alpha=10.0, seed=42, coldStartStrategy="drop",
     )
-    model = als.fit(ratings)
-    seen = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("seen"))
-    grouped = seen.withColumn("group", F.ceil(F.log2(F.col("seen") + 1)).cast("int"))
-    result = None
-    for (group,) in grouped.select("group").distinct().orderBy("group").collect():
-        subset = grouped.where(F.col("group") == group).select("user")
-        recs = model.recommendForUserSubset(subset, k + (1 << group))
-        flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-            "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
-        )
-        part = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-        result = part if result is None else result.unionByName(part)
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = result.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    scored = als.fit(ratings).transform(candidate_products(ratings, per_product))
+    top = ranking.top_k_per_group(scored.withColumnRenamed("prediction", "score"), ["user"], "score", ["item"], k)
     return top.join(users, "user").join(items, "item").select("visitor", F.col("rank").cast("int"), "pid", "score")
 
 
+COUNTS = ["views", "searches", "carts", "recommended_views"]
+PROPENSITY_FEATURES = [*COUNTS, "logged_in", "minutes", "start_hour", "earlier_sessions", "earlier_carts", "earlier_orders"]
+
+
 def session_features(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per session with what happened before its first order, and whether it ordered.
+    """One row per session: what happened before its first order, earlier sessions, and whether it ordered.
 
-    Lines are tied to sessions through their (visitor, time bucket): a bucket never
-    spans two sessions, so an equi-join on it replaces a range join on time.
+    Lines are first summed per visitor, bucket of ``gap_minutes`` and second of the
+    session, then per bucket: a busy visitor's log is spread over buckets, and only the
+    bucket of a first order is looked at again. ``active`` tells whether the session had
+    any line before its first order.
     """
     gap = gap_minutes * 60
+    flag = lambda token: F.col("value").contains(token).cast("int")
     lines = unique_lines(
-        W.with_time_text(log),
-        W.param("value", "erUid").alias("visitor"),
-        W.instant_from_text(F.col(W.TIME_TEXT)).alias("ts"),
-        F.col("value").contains(W.VIEW_TOKEN).alias("is_view"),
-        F.col("value").contains(W.SEARCH_TOKEN).alias("is_search"),
-        F.col("value").contains(W.CART_TOKEN).alias("is_cart"),
-        F.col("value").contains(W.ORDER_TOKEN).alias("is_order"),
-        F.col("value").contains(W.RECOMMENDED_TOKEN).alias("is_rec"),
-        (F.coalesce(W.param("value", "uid"), F.lit("")) != "").alias("logged_in"),
+        W.with_time_text(log), W.param("value", "erUid").alias("visitor"), W.instant_from_text(F.col(W.TIME_TEXT)).alias("ts"),
+        flag(W.VIEW_TOKEN).alias("views"), flag(W.SEARCH_TOKEN).alias("searches"), flag(W.CART_TOKEN).alias("carts"),
+        flag(W.RECOMMENDED_TOKEN).alias("recommended_views"), flag(W.ORDER_TOKEN).alias("orders"),
+        (F.coalesce(W.param("value", "uid"), F.lit("")) != "").cast("int").alias("logged_in"),
     ).transform(keep(F.col("visitor").isNotNull() & F.col("ts").isNotNull()))
-    lines = lines.withColumn("_bucket", sessions.bucket_of("ts", gap))
+    lines = cut_lineage(lines.drop(*LINE_KEY).withColumn("_bucket", sessions.bucket_of("ts", gap)))
     buckets = sessions.bucket_sessions(lines, "visitor", "ts", gap)
-    tied = lines.join(buckets, ["visitor", "_bucket"])
-    first_order = tied.where("is_order").groupBy("visitor", "session_start").agg(F.min("ts").alias("_first_order"))
-    before = tied.join(first_order, ["visitor", "session_start"], "left").where(
-        F.col("_first_order").isNull() | (F.col("ts") < F.col("_first_order"))
+    first_orders = lines.where("orders > 0").groupBy("visitor", "_bucket").agg(F.min("ts").alias("ordered_at"))
+    session = ["visitor", "session_start"]
+    ordered = first_orders.join(buckets, ["visitor", "_bucket"]).groupBy(*session).agg(F.min("ordered_at").alias("ordered_at"))
+    # Per bucket: which moment ends the part that may be learned from.
+    ends = buckets.join(ordered, session, "left").select("visitor", "_bucket", "session_start", "ordered_at")
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    before = (
+        lines.join(ends, ["visitor", "_bucket"])
+        .where(F.col("ordered_at").isNull() | (F.col("ts") < F.col("ordered_at")))
+        .groupBy(*session)
+        .agg(*sums, F.max("logged_in").alias("logged_in"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
-    feats = before.groupBy("visitor", "session_start").agg(
-        F.count_if("is_view").cast("double").alias("views"),
-        F.count_if("is_search").cast("double").alias("searches"),
-        F.count_if("is_cart").cast("double").alias("carts"),
-        F.count_if("is_rec").cast("double").alias("recommended_views"),
-        F.max(F.col("logged_in").cast("double")).alias("logged_in"),
-        ((F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts"))) / 60.0).alias("minutes"),
-        F.hour(F.min("ts")).cast("double").alias("start_hour"),
+    totals = lines.join(ends, ["visitor", "_bucket"]).groupBy(*session).agg(F.sum("carts").alias("_carts"), F.sum("orders").alias("_orders"))
+    earlier = Window.partitionBy("visitor").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
+    past = lambda column: F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    history = totals.select(
+        *session, (F.col("_orders") > 0).cast("double").alias("label"), past(F.lit(1)).alias("earlier_sessions"),
+        past(F.col("_carts")).alias("earlier_carts"), past(F.col("_orders")).alias("earlier_orders"),
     )
-    all_sessions = tied.select("visitor", "session_start").distinct()
-    labelled = all_sessions.join(first_order, ["visitor", "session_start"], "left").select(
-        "visitor", "session_start", F.col("_first_order").isNotNull().cast("double").alias("label")
+    joined = history.join(before, session, "left").withColumn("active", F.col("first").isNotNull())
+    minutes = (F.unix_seconds("last") - F.unix_seconds("first")) / 60
+    hour = F.pmod(F.floor(F.unix_seconds("session_start") / 3600), F.lit(24))
+    joined = joined.withColumn("minutes", minutes).withColumn("start_hour", hour)
+    return joined.select(
+        *session, "label", "active", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in PROPENSITY_FEATURES]
     )
-    features = ["views", "searches", "carts", "recommended_views", "logged_in", "minutes", "start_hour"]
-    return labelled.join(feats, ["visitor", "session_start"], "left").fillna(0.0, subset=features)
-
-
-PROPENSITY_FEATURES = ["views", "searches", "carts", "recommended_views", "logged_in", "minutes", "start_hour"]
 
 
 def order_propensity_model(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Train on a random share of sessions; score every session with its split marked.
+    """Predict which sessions end in an order from what was known before it.
 
-    Returns ``visitor, session_start, split, label, probability, prediction`` plus the
-    features, so the held-out rows give the model's accuracy.
+    Returns every session: ``visitor, session_start, split, label, active``, the features,
+    ``probability`` and ``prediction``. A session that opens with its order gives nothing
+    to predict from: it is neither learned from nor scored. The split goes by a hash of
+    the session, so it does not depend on how the rows are spread.
     """
     data = cut_lineage(session_features(weblog(spark, data_dir)))
-    marked = data.withColumn("split", F.when(F.rand(seed) < test_share, "test").otherwise("train"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "visitor", "session_start"), F.lit(1000)) / 1000
+    marked = data.withColumn("split", F.when(draw < test_share, "test").otherwise("train"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(marked.where(F.col("split") == "train"))
-    scored = model.transform(marked)
+    scored = pipeline.fit(marked.where("active AND split = 'train'")).transform(marked)
+    known = lambda column: F.when(F.col("active"), column)
     return scored.select(
-        "visitor", "session_start", "split", "label", *PROPENSITY_FEATURES,
-        vector_to_array("probability")[1].alias("probability"), "prediction",
+        "visitor", "session_start", "split", "label", "active", *PROPENSITY_FEATURES,
+        known(vector_to_array("probability")[1]).alias("probability"), known(F.col("prediction")).alias("prediction"),
     )
 
 
@@ -196,15 +211,14 @@ def minhash_signatures(members: DataFrame, key: str, member: str, hashes: int) -
     return members.groupBy(key).agg(F.count(F.lit(1)).alias("members"), *mins)
 
 
-def similar_products(
-    spark: SparkSession, data_dir: str, bands: int = 16, rows_per_band: int = 4, threshold: float = 0.5, min_visitors: int = 3
-) -> DataFrame:
-    """Pairs of products whose viewer sets have an estimated Jaccard similarity >= threshold.
+def similar_products(spark: SparkSession, data_dir: str, bands: int = 16, rows_per_band: int = 4, threshold: float = 0.5) -> DataFrame:
+    """Pairs of products whose viewer sets have an estimated Jaccard similarity of ``threshold`` or more.
 
-    Signatures of ``bands * rows_per_band`` MinHashes; two products become candidates
-    when all hashes of some band agree (locality-sensitive hashing), then the share of
-    equal hashes over the whole signature estimates their similarity. Products with
-    fewer than ``min_visitors`` distinct viewers are left out.
+    Signatures have ``bands * rows_per_band`` MinHashes; products become candidates when
+    all hashes of some band agree. Products seen by the very same visitors have the same
+    signature: they are compared once, as a set, and only paired up in the result. Within
+    a band's bucket each signature meets the others in blocks of both sides, so no task
+    holds a whole bucket's pairs.
     """
     hashes = bands * rows_per_band
     views = unique_lines(
@@ -212,26 +226,27 @@ def similar_products(
         W.param("value", "pid").alias("pid"),
         W.param("value", "erUid").alias("visitor"),
     ).transform(keep((F.col("pid") != "") & (F.col("visitor") != "")))
-    pairs = views.select("pid", "visitor").distinct()
-    sig = cut_lineage(minhash_signatures(pairs, "pid", "visitor", hashes).where(F.col("members") >= min_visitors))
-    banded = sig.select(
-        "pid",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"))
-                for b in range(bands)
-            ])
-        ).alias("bb"),
-    ).select("pid", "bb.band", "bb.bucket")
-    a, b = banded.alias("a"), banded.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.pid") < F.col("b.pid")))
-        .select(F.col("a.pid").alias("pid_a"), F.col("b.pid").alias("pid_b"))
-        .distinct()
-    )
-    sa = sig.select(F.col("pid").alias("pid_a"), *[F.col(f"h{i}").alias(f"a{i}") for i in range(hashes)])
-    sb = sig.select(F.col("pid").alias("pid_b"), *[F.col(f"h{i}").alias(f"b{i}") for i in range(hashes)])
-    equal = sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(hashes))
-    scored = candidates.join(sa, "pid_a").join(sb, "pid_b").select("pid_a", "pid_b", (equal / F.lit(hashes)).alias("jaccard_estimate"))
-    return scored.where(F.col("jaccard_estimate") >= threshold)
-
+    signed = minhash_signatures(views.select("pid", "visitor").distinct(), "pid", "visitor", hashes)
+    signature = F.array(*[f"h{i}" for i in range(hashes)])
+    signed = cut_lineage(signed.select("pid", signature.alias("signature"), F.xxhash64(signature).alias("sig")))
+    distinct = signed.groupBy("sig").agg(F.first("signature").alias("signature"))
+
+    band = lambda i: F.xxhash64(F.lit(i), F.slice("signature", i * rows_per_band + 1, rows_per_band))
+    rows = distinct.select("sig", F.explode(F.array(*[band(i) for i in range(bands)])).alias("bucket"))
+    block = F.pmod(F.xxhash64("sig"), F.lit(PAIR_BLOCKS)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BLOCKS - 1)))
+    shared = rows.join(rows.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
+    left = shared.select("bucket", F.col("sig").alias("a"), block.alias("i")).withColumn("j", every)
+    right = shared.select("bucket", F.col("sig").alias("b"), block.alias("j")).withColumn("i", every)
+    candidates = left.join(right, ["bucket", "i", "j"]).where("a < b").select("a", "b").distinct()
+    one = distinct.select(F.col("sig").alias("a"), F.col("signature").alias("sa"))
+    other = distinct.select(F.col("sig").alias("b"), F.col("signature").alias("sb"))
+    equal = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda x: x["sa"] == x["sb"]))
+    alike = candidates.join(one, "a").join(other, "b").select("a", "b", (equal / hashes).alias("jaccard_estimate"))
+    same = distinct.select(F.col("sig").alias("a"), F.col("sig").alias("b"), F.lit(1.0).alias("jaccard_estimate"))
+    alike = alike.where(F.col("jaccard_estimate") >= threshold).unionByName(same)
+
+    named = alike.join(signed.select(F.col("sig").alias("a"), F.col("pid").alias("x")), "a")
+    named = named.join(signed.select(F.col("sig").alias("b"), F.col("pid").alias("y")), "b")
+    in_order = named.where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
+    return in_order.select(F.least("x", "y").alias("pid_a"), F.greatest("x", "y").alias("pid_b"), "jaccard_estimate")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from conftest import log_line
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from salesrank.plans import models
@@ -38,12 +39,16 @@ def test_recommendations_are_unseen_and_ranked(spark, sf):
         assert group.sort_values("rank")["score"].is_monotonic_decreasing
 
 
-def test_propensity_beats_chance_on_held_out_sessions(spark, sf):
-    scored = models.order_propensity_model(spark, sf)
-    test = scored.where("split = 'test'").withColumnRenamed("probability", "p")
+def test_propensity_beats_chance_on_held_out_sessions_with_activity(spark, data_root):
+    scored = models.order_propensity_model(spark, str(data_root / "sf0.1")).cache()
+    test = scored.where("active AND split = 'test'").withColumnRenamed("probability", "p")
+    assert test.where("label = 1").count() >= 30
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(test)
-    assert auc > 0.6
+    assert auc > 0.7
     assert scored.count() == scored.select("visitor", "session_start").distinct().count()
+    # Nothing came before an opening order, so there is nothing to score.
+    opening = scored.where("NOT active")
+    assert opening.where("probability IS NOT NULL OR label = 0").count() == 0 and opening.count() > 0
 
 
 def test_segments_cover_each_customer_once(spark, sf):
@@ -58,9 +63,18 @@ def test_similar_products_match_true_overlap(spark, sf):
     for (a, b), est in found.items():
         true = len(views[a] & views[b]) / len(views[a] | views[b])
         assert abs(true - est) <= 0.3
-    eligible = [p for p, v in views.items() if len(v) >= 3]
+    eligible = list(views)
     for i, a in enumerate(sorted(eligible)):
         for b in sorted(eligible)[i + 1 :]:
             true = len(views[a] & views[b]) / len(views[a] | views[b])
             if true >= 0.9:
                 assert (a, b) in found
+
+
+def test_products_with_one_shared_viewer_are_found(spark, scratch):
+    # Made-up views: five products seen by one visitor only, and one seen by others.
+    seen = [(f"P{i}", "v1") for i in range(5)] + [("Q", "v2"), ("Q", "v3")]
+    rows = [("f", i, log_line(f";act=view;pid={pid};", visitor=visitor)) for i, (pid, visitor) in enumerate(seen)]
+    spark.createDataFrame(rows, "log_file string, byte_offset bigint, value string").write.parquet(f"{scratch}/weblog.parquet")
+    found = {(r.pid_a, r.pid_b, r.jaccard_estimate) for r in models.similar_products(spark, scratch).collect()}
+    assert found == {(f"P{i}", f"P{j}", 1.0) for i in range(5) for j in range(i + 1, 5)}
