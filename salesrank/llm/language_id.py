@@ -28,8 +28,10 @@ from salesrank.sources.tables import documents
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PER_LANGUAGE = 400
 FEATURES = 4096
+# Brings features to a size at which the classifiers learn fast.
+FEATURE_SCALE = np.float32(30)
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
 
@@ -41,7 +43,7 @@ _SEGMENT = 1 << 20
 
 
 def ngram_features(texts: list[bytes]) -> np.ndarray:
-    """Hashed byte trigrams per text: square roots of their shares, one row per text."""
+    """Hashed byte trigrams per text: scaled square roots of their shares, one row per text."""
     data = np.frombuffer((b"  " + b"  ".join(texts) + b"  ").translate(_LETTERS), np.uint8)
     ends = np.cumsum([len(t) + 2 for t in texts])
     counts = np.zeros(len(texts) * FEATURES)
@@ -53,7 +55,8 @@ def ngram_features(texts: list[bytes]) -> np.ndarray:
         text = np.minimum(np.searchsorted(ends, np.arange(at, at + len(code)), side="right"), len(texts) - 1)
         counts += np.bincount((text * FEATURES + code)[~spaces], minlength=len(counts))
     counts = counts.reshape(len(texts), FEATURES)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.sqrt(shares, out=shares).astype(np.float32) * FEATURE_SCALE
 
 
 def has_letter(text: bytes) -> bool:
@@ -102,18 +105,17 @@ def fit_languages(features: np.ndarray, labels: list[str], steps: int = 150) ->
     rows = np.array([index[x] for x in labels], dtype=np.int64)
     share = (1 / np.bincount(rows))[rows][:, None].astype(np.float32) / len(languages)
     wanted = code[rows]
-    scale = np.float32(30)
-    x = features * scale
+    x = features
     w = np.zeros((features.shape[1], code.shape[1]), np.float32)
     b = np.zeros(code.shape[1], np.float32)
-    ahead, ahead_b, rate = w, b, np.float32(4 / scale**2)
+    ahead, ahead_b, rate = w, b, np.float32(4 / FEATURE_SCALE**2)
     for step in range(steps):
         pull = -wanted / (1 + np.exp(np.clip(wanted * (x @ ahead + ahead_b), -50, 50))) * share
         new, new_b = ahead - rate * (x.T @ pull + np.float32(1e-4) * ahead), ahead_b - rate * pull.sum(axis=0)
         speed = np.float32(step / (step + 3))
         ahead, ahead_b, w, b = new + speed * (new - w), new_b + speed * (new_b - b), new, new_b
     right = (((x @ w + b) * wanted > 0) * share).sum(axis=0)
-    return LanguageModel(languages, code, w * scale, b, np.clip(2 * right - 1, 0.01, 1).astype(np.float32))
+    return LanguageModel(languages, code, w, b, np.clip(2 * right - 1, 0.01, 1).astype(np.float32))
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +137,8 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     rows = sample.select("lang", "text").mapInArrow(_sample_features, "lang string, features binary").collect()
     if not rows:
         return None
-    features = np.stack([np.frombuffer(r["features"], np.float16) for r in rows]).astype(np.float32)
-    return fit_languages(features, [r["lang"] for r in rows])
+    features = np.frombuffer(b"".join(r["features"] for r in rows), np.float16).reshape(len(rows), FEATURES)
+    return fit_languages(features.astype(np.float32), [r["lang"] for r in rows])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
