@@ -15,6 +15,7 @@ files that the writing job returns, so readers never see them.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import sys
 import zlib
@@ -36,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END_ID = 1
 FILE_IDS = 8 << 20
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 _HEAD = "<4sBQqQQ"
 _SECTION = "<QQB"
 
@@ -146,25 +147,60 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` tokenizer that drops white space.
 
     Such a tokenizer gives a text the ids of its words one after the other, so each word
-    is encoded once and remembered.
+    is encoded once and remembered. If it also lowers case and parts letters from
+    punctuation, texts are lowered and marks at the end of a word set apart beforehand,
+    which leaves fewer words. New words of letters only go to the tokenizer many at a time
+    and are told apart by the tokens that end a word.
     """
 
+    JOINED = 64
+    MARK = re.compile(rb"(?<=[A-Za-z])([.,;:!?])(?=\s)")
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        before, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lowers = bool(before) and before.normalize_str("AZ") == "az"
+        self.parts = bool(splitter) and len(splitter.pre_tokenize_str("a.,")) == 2
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _words(self, text: bytes) -> list[bytes]:
+        lowered = text.lower()
+        if any(token in lowered for token in self.added):  # added tokens are matched as written
+            return text.split()
+        plain = lowered if self.lowers else text
+        return (self.MARK.sub(rb" \1", plain) if self.parts else plain).split()
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, f"<u{self.width}") for e in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words."""
+        texts = {w: w.decode() for w in words}
+        letters = [w for w, text in texts.items() if text.isalpha()]
+        groups = [letters[i : i + self.JOINED] for i in range(0, len(letters), self.JOINED)]
+        for group, ids in zip(groups, self._encode([" ".join(map(texts.get, g)) for g in groups])):
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * self.width).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                self.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        alone = [w for w in texts if w not in self.known]
+        self.known.update(zip(alone, [ids.tobytes() for ids in self._encode([texts[w] for w in alone])]))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
+        words = [self._words(t) for t in texts]
+        new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*words))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        kind = np.dtype(f"<u{self.width}")
-        self.known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found))
+            self.known, new = {}, set().union(*words)
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
