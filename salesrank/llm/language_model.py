@@ -44,8 +44,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(words), pa.array(counts)], names=["word", "n"])
 
 
-def _pairs(numbers_of):
-    """Explode documents into ``(doc_id, pair, n)``; a pair is two 16-bit word numbers."""
+def _pairs(numbers_of, per_document: bool = True):
+    """Explode documents into ``(doc_id, pair, n)``; a pair is two 16-bit word numbers.
+
+    Otherwise ``(pair, n)`` is summed over all documents that are read together.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (known, numbers) = SpanHasher(), numbers_of()
@@ -60,17 +63,13 @@ def _pairs(numbers_of):
             sizes = np.diff(words.bounds)
             first[words.bounds[:-1][sizes > 0]] = START
             text = np.repeat(np.arange(len(texts)), sizes)
-            keys = np.sort(text << 32 | first << 16 | second)
+            keys = np.sort((text if per_document else 0) << 32 | first << 16 | second)
             cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             found = keys[cuts]
-            yield pa.record_batch(
-                [
-                    part.column("doc_id").take(pa.array(found >> 32)),
-                    pa.array(found & 0xFFFFFFFF),
-                    pa.array(np.diff(np.r_[cuts, len(keys)])),
-                ],
-                names=["doc_id", "pair", "n"],
-            )
+            columns = {"pair": pa.array(found & 0xFFFFFFFF), "n": pa.array(np.diff(np.r_[cuts, len(keys)]))}
+            if per_document:
+                columns = {"doc_id": part.column("doc_id").take(pa.array(found >> 32)), **columns}
+            yield pa.RecordBatch.from_pydict(columns)
 
     return explode
 
@@ -94,7 +93,8 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     numbers_of = shared(spark, (hashes[order], order + FIRST_WORD))
 
     pairs = texts.mapInArrow(_pairs(numbers_of), "doc_id long, pair long, n long")
-    counts = materialize(pairs.groupBy("pair").agg(F.sum("n").alias("total")), fresh_dir(spark, "pair-counts"))
+    summed = texts.mapInArrow(_pairs(numbers_of, per_document=False), "pair long, n long")
+    counts = materialize(summed.groupBy("pair").agg(F.sum("n").alias("total")), fresh_dir(spark, "pair-counts"))
     single = [(RARE, total - sum(r["n"] for r in top))] + [(i + FIRST_WORD, r["n"]) for i, r in enumerate(top)]
     words = spark.createDataFrame(single, "number long, seen long")
     first, second = F.shiftright("pair", 16), F.col("pair").bitwiseAND(0xFFFF)
