@@ -100,7 +100,7 @@ def line_revenue(lists: DataFrame) -> DataFrame:
 
 def count_order_events(log: DataFrame) -> DataFrame:
     """Number of distinct order lines that do not carry an empty purchase list."""
-    kept = unique_lines(order_lines(log).where(~F.col("value").contains(W.EMPTY_PLIST_TOKEN)))
+    kept = unique_lines(order_lines(log).where(~F.col("value").contains(W.EMPTY_PLIST_TOKEN)).select(*LINE_KEY))
     return kept.agg(F.count(F.lit(1)).alias("orders"))
 
 

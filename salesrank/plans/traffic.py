@@ -97,13 +97,13 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
         lists = orders.item_lists(log, token, visitor).transform(keep(F.col("visitor").isNotNull()))
         return orders.explode_items(lists).transform(keep("valid")).select("pid", "visitor").distinct()
 
-    carted = products(W.CART_TOKEN)
-    ordered_pairs = products(W.ORDER_TOKEN)
-    abandoned = carted.join(ordered_pairs, ["pid", "visitor"], "left_anti").withColumn("abandoned", F.lit(1))
-    flagged = carted.join(abandoned, ["pid", "visitor"], "left")
-    return flagged.groupBy("pid").agg(
-        F.count(F.lit(1)).alias("carting_visitors"),
-        F.coalesce(F.sum("abandoned"), F.lit(0)).cast("bigint").alias("abandoning_visitors"),
+    carted = products(W.CART_TOKEN).withColumn("ordered", F.lit(0))
+    ordered_pairs = products(W.ORDER_TOKEN).withColumn("ordered", F.lit(1))
+    pairs = carted.unionByName(ordered_pairs).groupBy("pid", "visitor").agg(
+        F.min("ordered").alias("only_ordered"), F.max("ordered").alias("ordered")
+    )
+    return pairs.where("only_ordered = 0").groupBy("pid").agg(
+        F.count(F.lit(1)).alias("carting_visitors"), F.count_if(F.col("ordered") == 0).alias("abandoning_visitors")
     )
 
 
@@ -233,16 +233,15 @@ def _local_date(instant, utc_offset: str):
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines without the access-log shape, with reason ``empty`` or ``bad_shape``.
 
-    Writes the quarantined lines and, beside them, the well-shaped lines for later jobs.
+    All lines are written in one pass, the well-shaped ones (``quarantined=false``) for
+    later jobs.
     """
+    reason = F.when(F.col("value") == "", "empty").otherwise("bad_shape")
+    lines = unique_lines(weblog(spark, data_dir), "value").withColumn("quarantined", ~well_shaped())
+    lines = lines.withColumn("reason", F.when(F.col("quarantined"), reason))
     out = out or fresh_dir(spark, "quarantine")
-    lines = unique_lines(weblog(spark, data_dir), "value").withColumn("_ok", well_shaped())
-    bad = lines.transform(keep(~F.col("_ok"))).select(
-        *LINE_KEY, F.when(F.col("value") == "", "empty").otherwise("bad_shape").alias("reason"), "value"
-    )
-    result = materialize(bad, f"{out}/quarantined")
-    lines.transform(keep("_ok")).select(*LINE_KEY, "value").write.parquet(f"{out}/good")
-    return result.select(*LINE_KEY, "reason")
+    lines.write.partitionBy("quarantined").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).where("quarantined").select(*LINE_KEY, "reason")
 
 
 def parse_log_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -283,16 +282,21 @@ def dedupe_log_lines(spark: SparkSession, data_dir: str, out: str | None = None)
     The kept lines are written as a Parquet table.
     """
     out = out or fresh_dir(spark, "deduped_log")
-    chunked = ordered.drop_copies_in_order(ordered.with_chunk(weblog(spark, data_dir).select(*LINE_KEY, "value")))
-    with_prev = ordered.previous_value(chunked, "value", "_prev")
-    flagged = with_prev.withColumn("_retry", F.coalesce(F.col("value") == F.col("_prev"), F.lit(False)))
+    # A digest stands for each line while lines are put in order; texts move only once, at the end.
+    digest = F.struct(F.xxhash64("value").alias("hash"), F.octet_length("value").alias("size")).alias("digest")
+    lines = weblog(spark, data_dir).select(*LINE_KEY, digest)
+    with_prev = ordered.previous_value(ordered.drop_copies_in_order(ordered.with_chunk(lines)), "digest", "_prev")
+    retry = F.coalesce(F.col("digest") == F.col("_prev"), F.lit(False))
+    flagged = materialize(with_prev.select(*LINE_KEY, "_chunk", retry.alias("_retry")), f"{out}-order")
     head = flagged.withColumn("_head_off", F.when(~F.col("_retry"), F.col("byte_offset")))
-    heads = ordered.max_before(head, "_head_off", "_head_before")
-    retries = heads.where("_retry").groupBy("log_file", F.col("_head_before").alias("byte_offset")).agg(
-        F.count(F.lit(1)).alias("dropped")
+    retries = (
+        ordered.max_before(head, "_head_off", "_head_before")
+        .where("_retry")
+        .groupBy("log_file", F.col("_head_before").alias("byte_offset"))
+        .agg(F.count(F.lit(1)).alias("dropped"))
     )
-    kept = flagged.where(~F.col("_retry")).select(*LINE_KEY, "value")
-    result = kept.join(retries, LINE_KEY, "left").select(
+    kept = flagged.where(~F.col("_retry")).select(*LINE_KEY).join(retries, LINE_KEY, "left")
+    result = unique_lines(weblog(spark, data_dir), "value").join(kept, LINE_KEY).select(
         *LINE_KEY, "value", F.coalesce("dropped", F.lit(0).cast("bigint")).alias("dropped")
     )
     return materialize(result, out)
