@@ -10,7 +10,8 @@
 2. Signatures are cut into bands; texts that share a band fall into one bucket.
 3. Within a bucket a maximum spanning tree over the estimated similarities is enough:
    the texts that links above a threshold connect are the same in the tree as in all
-   pairs. A bucket gives fewer pairs than it has texts, however many are alike. Buckets
+   pairs. Estimates can mislead near the threshold, so texts there also name their next
+   neighbours. A bucket gives a few pairs per text, however many are alike. Buckets
    beyond ``BUCKET_TEXTS`` are compared in blocks, two at a time, on many tasks.
 4. The overlap of each remaining pair is verified on the whole texts.
 5. Connected documents form a class.
@@ -44,6 +45,8 @@ COMPONENTS = BANDS * BAND_ROWS
 # Estimates below this are four standard errors away from the threshold.
 LEAST_ESTIMATE = 0.65
 BUCKET_TEXTS = 4096
+# A text whose nearest neighbour seems less alike than this also names some further ones.
+SURE_ESTIMATE, FURTHER = 0.92, 6
 
 _ROW_BITS = 11
 
@@ -129,7 +132,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spanning_pairs(codes: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of a maximum spanning forest over the share of equal code bytes."""
+    """Pairs of a maximum spanning forest over the share of equal code bytes, and further ones of unsure texts."""
     count, pairs = len(codes), []
     best, parent = np.full(count, -1.0), np.zeros(count, dtype=np.int64)
     waiting = np.ones(count, dtype=bool)
@@ -141,6 +144,10 @@ def spanning_pairs(codes: np.ndarray) -> list[tuple[int, int]]:
         alike = (codes == codes[node]).mean(axis=1)
         closer = waiting & (alike > best)
         best[closer], parent[closer] = alike[closer], node
+        alike[node] = -1
+        if LEAST_ESTIMATE <= alike.max() < SURE_ESTIMATE:
+            near = np.argpartition(-alike, min(FURTHER, count - 1))[:FURTHER]
+            pairs.extend((node, int(other)) for other in near if alike[other] >= LEAST_ESTIMATE)
     return pairs
 
 
