@@ -272,6 +272,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     classes = firsts.join(components, F.col("first_id") == F.col("node"), "left").select(
         "words_key", F.coalesce("component", "first_id").alias("class_id")
     )
+    # Once written, the classes leave the last join free to split the copies of a frequent text.
+    classes = materialize(classes, fresh_dir(spark, "text-classes"))
     return (
         signatures.select("doc_id", "words_key")
         .join(classes, "words_key")
