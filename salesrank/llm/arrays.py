@@ -20,7 +20,6 @@ from pyspark.sql import SparkSession
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 1024
 

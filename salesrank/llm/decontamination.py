@@ -9,7 +9,6 @@ one block takes one pass per block, and the marks of earlier passes are carried
 
 from __future__ import annotations
 
-import hashlib
 import sys
 from collections.abc import Iterator
 
