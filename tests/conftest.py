@@ -44,8 +44,6 @@ def log_line(fragment: str, time: str = "03/Mar/2031:00:00:00 +0800", visitor: s
 
 def write_table(spark, rows, schema: str, folder: str, name: str) -> str:
     """Write rows as ``<folder>/<name>.parquet`` (one file), the layout the jobs read."""
-    import pandas as pd
-
     df = spark.createDataFrame(rows, schema)
     path = Path(folder) / f"{name}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
