@@ -240,7 +240,8 @@ def _verify(least: float):
 def verified_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs ``(a, b)`` whose documents' bags overlap by ``similarity`` or more."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id", "left_semi")
     bags = materialize(texts.mapInArrow(_bags, "doc_id long, bag binary"), fresh_dir(docs.sparkSession, "bags"))
     bags = bags.dropDuplicates(["doc_id"])
     return (
