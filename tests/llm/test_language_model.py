@@ -7,9 +7,7 @@ from llm.corpora import plain_words
 from salesrank.llm import language_model
 
 
-@pytest.mark.parametrize("frequent", [language_model.FREQUENT, 3])
-def test_matches_scores_by_counting(docs, rows, no_docs, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+def check_by_counting(docs, rows):
     texts = {}
     for doc_id, text, *_ in rows:
         texts.setdefault(doc_id, []).append(plain_words(text))
@@ -31,4 +29,19 @@ def test_matches_scores_by_counting(docs, rows, no_docs, monkeypatch, frequent):
         assert r["log_score"] == pytest.approx(score)
         assert r["n_words"] == sum(map(len, texts[r["doc_id"]]))
         assert r["mean_score"] == (pytest.approx(score / r["n_words"]) if r["n_words"] else None)
+
+
+@pytest.mark.parametrize("limits", [{}, {"FREQUENT": 3}, {"NUMBERED": 40}])
+def test_matches_scores_by_counting(docs, rows, no_docs, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(language_model, name, value)
+    check_by_counting(docs, rows)
     assert language_model.score_documents(no_docs).count() == 0
+
+
+def test_every_word_counts_for_itself(spark):
+    # Made-up words, more than can have short numbers; each stands in two texts, in half of them after the same word.
+    texts = [[f"w{i}" for i in range(at, at + 500)] for at in range(0, 70_000, 500)]
+    texts += [[f"w{i ^ (i >> 1 & 1)}" for i in range(at, at + 500)] for at in range(0, 70_000, 500)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    check_by_counting(spark.createDataFrame(rows, "doc_id long, text string"), rows)
