@@ -211,11 +211,11 @@ def minhash_signatures(members: DataFrame, key: str, member: str, hashes: int) -
     return members.groupBy(key).agg(F.count(F.lit(1)).alias("members"), *mins)
 
 
-def similar_products(spark: SparkSession, data_dir: str, bands: int = 16, rows_per_band: int = 4, threshold: float = 0.5) -> DataFrame:
+def similar_products(spark: SparkSession, data_dir: str, bands: int = 32, rows_per_band: int = 2, threshold: float = 0.5) -> DataFrame:
     """Pairs of products whose viewer sets have an estimated Jaccard similarity of ``threshold`` or more.
 
     Signatures have ``bands * rows_per_band`` MinHashes; products become candidates when
-    all hashes of some band agree. Products seen by the very same visitors have the same
+    all hashes of some band agree, which a pair at 0.5 misses once in 10,000 times. Products seen by the very same visitors have the same
     signature: they are compared once, as a set, and only paired up in the result. Within
     a band's bucket each signature meets the others in blocks of both sides, so no task
     holds a whole bucket's pairs.

@@ -71,6 +71,19 @@ def test_similar_products_match_true_overlap(spark, sf):
                 assert (a, b) in found
 
 
+def test_every_pair_from_the_threshold_up_is_found(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    views = [(pid, visitor) for pid, visitors in _views(folder).items() for visitor in visitors]
+    views = spark.createDataFrame(pd.DataFrame(views, columns=["pid", "visitor"]))
+    signed = models.minhash_signatures(views, "pid", "visitor", 64).drop("members").toPandas().set_index("pid").sort_index()
+    hashes, pids = signed.to_numpy(), list(signed.index)
+    expected = set()
+    for i, pid in enumerate(pids):
+        alike = (hashes[i + 1 :] == hashes[i]).mean(axis=1) >= 0.5
+        expected |= {(pid, pids[i + 1 + j]) for j in alike.nonzero()[0]}
+    assert {(r.pid_a, r.pid_b) for r in models.similar_products(spark, folder).collect()} == expected
+
+
 def test_products_with_one_shared_viewer_are_found(spark, scratch):
     # Made-up views: five products seen by one visitor only, and one seen by others.
     seen = [(f"P{i}", "v1") for i in range(5)] + [("Q", "v2"), ("Q", "v3")]
