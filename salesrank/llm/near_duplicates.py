@@ -15,6 +15,9 @@
    beyond ``BUCKET_TEXTS`` are compared in blocks, two at a time, on many tasks.
 4. The overlap of each remaining pair is verified on the whole texts.
 5. Connected documents form a class.
+6. A pair that fails may hide another link between the same two classes. So the buckets are
+   searched again for pairs between classes: first the likeliest few of each two classes,
+   then all that are left. In the end every pair that seems alike is in one class or verified.
 
 Texts with the same words stand as one from the start, so copies cost nothing more.
 """
@@ -151,44 +154,76 @@ def spanning_pairs(codes: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows ``(cell, doc_id, code)`` sorted by cell."""
+def crossing_pairs(codes: np.ndarray, classes: np.ndarray, most: int) -> np.ndarray:
+    """Pairs of texts of different classes that seem alike, the ``most`` likeliest of each two classes."""
+    left, right, shares = [], [], []
+    for node in range(len(codes) - 1):
+        others = np.flatnonzero(classes[node + 1 :] != classes[node]) + node + 1
+        alike = (codes[others] == codes[node]).mean(axis=1)
+        near = alike >= LEAST_ESTIMATE
+        left.append(np.full(near.sum(), node))
+        right.append(others[near])
+        shares.append(alike[near])
+    found = np.stack((np.concatenate(left), np.concatenate(right)), axis=1)
+    low, high = np.sort(classes[found], axis=1).T
+    order = np.lexsort((-np.concatenate(shares), high, low))
+    low, high = low[order], high[order]
+    starts = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])][: len(order)])
+    nth = np.arange(len(order)) - np.repeat(starts, np.diff(np.r_[starts, len(order)]))
+    return found[order[nth < most]]
+
+
+def _bucket_pairs(most: int | None):
+    """Candidate pairs from rows ``(cell, doc_id, class_id, code)`` sorted by cell.
+
+    They are those of spanning trees, or with ``most`` those between classes.
+    """
 
-    def pairs(cells: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    def pairs(cells: np.ndarray, ids: np.ndarray, classes: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
         sizes = np.diff(np.r_[starts, len(cells)])
         two = starts[sizes == 2]
         two = two[(codes[two] == codes[two + 1]).mean(axis=1) >= LEAST_ESTIMATE]
         left, right = [ids[two]], [ids[two + 1]]
         for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            found = np.array(spanning_pairs(codes[start : start + size]), dtype=np.int64).reshape(-1, 2) + start
+            own = slice(start, start + size)
+            found = spanning_pairs(codes[own]) if most is None else crossing_pairs(codes[own], classes[own], most)
+            found = np.array(found, dtype=np.int64).reshape(-1, 2) + start
             left.append(ids[found[:, 0]])
             right.append(ids[found[:, 1]])
         a, b = np.concatenate(left), np.concatenate(right)
         return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        new = (
-            np.asarray(batch.column("cell")),
-            np.asarray(batch.column("doc_id")),
-            np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint8).reshape(-1, COMPONENTS),
-        )
-        held = new if held is None else tuple(np.concatenate(x) for x in zip(held, new))
-        last = int(np.searchsorted(held[0], held[0][-1]))
-        if last:
-            yield pairs(*(x[:last] for x in held))
-            held = tuple(x[last:] for x in held)
-    if held is not None:
-        yield pairs(*held)
-
-
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Pairs worth verifying among ``(doc_id, bands, code)`` with one row per document."""
-    rows = signatures.select("doc_id", F.explode("bands").alias("bucket"))
-    shared_buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = (
+                np.asarray(batch.column("cell")),
+                np.asarray(batch.column("doc_id")),
+                np.asarray(batch.column("class_id")),
+                np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint8).reshape(-1, COMPONENTS),
+            )
+            held = new if held is None else tuple(np.concatenate(x) for x in zip(held, new))
+            last = int(np.searchsorted(held[0], held[0][-1]))
+            if last:
+                yield pairs(*(x[:last] for x in held))
+                held = tuple(x[last:] for x in held)
+        if held is not None:
+            yield pairs(*held)
+
+    return search
+
+
+def candidate_pairs(signatures: DataFrame, most: int | None = None) -> DataFrame:
+    """Pairs worth verifying among ``(doc_id, class_id, bands, code)`` with one row per document.
+
+    With ``most``, up to so many pairs between each two classes of a bucket.
+    """
+    rows = signatures.select("doc_id", "class_id", F.explode("bands").alias("bucket"))
+    several = F.min("class_id") < F.max("class_id")
+    shared_buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), several.alias("several")).where("several")
     blocks_each = F.ceil(F.col("texts") / (BUCKET_TEXTS // 2)).cast("int")
     parts = F.when(F.col("texts") <= BUCKET_TEXTS, F.lit(1)).otherwise(blocks_each)
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
@@ -201,10 +236,11 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
         .select("doc_id", cell.alias("cell"))
     )
     return (
-        members.join(signatures.select("doc_id", "code"), "doc_id")
+        members.join(signatures.select("doc_id", "class_id", "code"), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(_bucket_pairs, "a long, b long")
+        .select("cell", "doc_id", "class_id", "code")
+        .mapInArrow(_bucket_pairs(most), "a long, b long")
         .distinct()
     )
 
@@ -268,8 +304,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     firsts = signatures.groupBy("words_key").agg(F.min("doc_id").alias("first_id"))
     single = signatures.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     single = single.dropDuplicates(["doc_id"])
-    pairs = materialize(candidate_pairs(single), fresh_dir(spark, "candidate-pairs"))
-    components = connected_components(verified_pairs(docs, pairs, similarity))
+    tested = materialize(candidate_pairs(single.withColumn("class_id", F.col("doc_id"))), fresh_dir(spark, "candidate-pairs"))
+    components = connected_components(verified_pairs(docs, tested, similarity))
+    for most in (FURTHER, sys.maxsize):
+        classed = single.join(components, F.col("doc_id") == F.col("node"), "left")
+        classed = classed.withColumn("class_id", F.coalesce("component", "doc_id"))
+        pairs = candidate_pairs(classed, most).join(tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, fresh_dir(spark, "candidate-pairs"))
+        if not pairs.isEmpty():
+            tested = tested.union(pairs)
+            stars = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
+            components = connected_components(stars.union(verified_pairs(docs, pairs, similarity)))
     classes = firsts.join(components, F.col("first_id") == F.col("node"), "left").select(
         "words_key", F.coalesce("component", "first_id").alias("class_id")
     )

@@ -48,6 +48,24 @@ def test_families_of_edited_copies(spark, monkeypatch, bucket):
     assert {r["doc_id"]: r["class_id"] for r in near.near_duplicates(table).collect()} == brute_classes(texts)
 
 
+def test_families_linked_at_the_threshold(spark):
+    # Made-up texts: two families of five close copies each, with links between them near 0.8.
+    draw, texts = np.random.default_rng(8), {}
+    for pair in range(60):
+        base, at = invented(1000 + pair, 300).split(), draw.permutation(300)
+        for i in range(10):
+            words = base.copy()
+            for place in [*(at[:5] if i >= 5 else []), at[5 + i]]:
+                words[place] = f"edit{pair}x{i // 5 if place in at[:5] else i}"
+            texts[pair * 10 + i] = " ".join(words)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near.near_duplicates(table).collect()}
+    expected = {}
+    for pair in range(60):
+        expected |= brute_classes({i: texts[i] for i in range(pair * 10, pair * 10 + 10)})
+    assert got == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     draw, errors = np.random.default_rng(1), []
     for trial in range(40):
