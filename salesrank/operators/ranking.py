@@ -49,14 +49,19 @@ def top_k_labelled(df: DataFrame, total: str, key: str, k: int = 20) -> DataFram
 
 
 def number_all(df: DataFrame, total: str, keys: Sequence[str], name: str = "position") -> DataFrame:
-    """Number every row by ``total`` descending, ties by ``keys``, without one-task sorting.
+    """Number every row by ``total`` descending, ties by ``keys``, without one-task sorting."""
+    return number_in_order(df, _desc_then_key(total, keys), name)
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number every row from 1 in the given order, without one-task sorting.
 
     The global sort range-partitions rows into contiguous sorted runs, which are written
     once with their partition and place in it. Offsets come from the written rows, so
     numbers never depend on a sort being repeated in the same way. The offsets table has
     one row per partition, so its size is bounded by the partition count, not by the data.
     """
-    ordered = df.orderBy(*_desc_then_key(total, keys)).select(
+    ordered = df.orderBy(*order).select(
         *df.columns,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
