@@ -8,16 +8,16 @@
    weighted Jaccard similarity of their bags. Points come in order of time, so a text's
    processes stop as soon as they are later than all of its components.
 2. Signatures are cut into bands; texts that share a band fall into one bucket.
-3. Within a bucket a maximum spanning tree over the estimated similarities is enough:
-   the texts that links above a threshold connect are the same in the tree as in all
-   pairs. Estimates can mislead near the threshold, so texts there also name their next
-   neighbours. A bucket gives a few pairs per text, however many are alike. Buckets
+3. Within a bucket a maximum spanning tree over the estimated similarities is enough to
+   find most classes: a bucket gives a pair per text, however many are alike. Buckets
    beyond ``BUCKET_TEXTS`` are compared in blocks, two at a time, on many tasks.
-4. The overlap of each remaining pair is verified on the whole texts.
-5. Connected documents form a class.
-6. A pair that fails may hide another link between the same two classes. So the buckets are
-   searched again for pairs between classes: first the likeliest few of each two classes,
-   then all that are left. In the end every pair that seems alike is in one class or verified.
+4. The overlap of each pair is verified on the whole texts. Connected documents form a class.
+5. A pair that fails may hide another link between the same two classes. So the texts that
+   pairs connect, verified or not, form a cluster, and each cluster of several classes is
+   searched exactly: a list of the texts of each shingle gives a text's overlap with all
+   others at once. The largest class of a cluster only answers; the other texts seek. A
+   task returns one link for each two classes that it joins, so rows grow with texts and
+   not with pairs. Clusters beyond ``CELL_BYTES`` are searched in blocks.
 
 Texts with the same words stand as one from the start, so copies cost nothing more.
 """
@@ -48,8 +48,8 @@ COMPONENTS = BANDS * BAND_ROWS
 # Estimates below this are four standard errors away from the threshold.
 LEAST_ESTIMATE = 0.65
 BUCKET_TEXTS = 4096
-# A text whose nearest neighbour seems less alike than this also names some further ones.
-SURE_ESTIMATE, FURTHER = 0.92, 6
+# Shingles of the texts, at home or seeking, that one task compares at a time.
+CELL_BYTES = 16 << 20
 
 _ROW_BITS = 11
 
@@ -135,7 +135,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spanning_pairs(codes: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of a maximum spanning forest over the share of equal code bytes, and further ones of unsure texts."""
+    """Pairs of a maximum spanning forest over the share of equal code bytes."""
     count, pairs = len(codes), []
     best, parent = np.full(count, -1.0), np.zeros(count, dtype=np.int64)
     waiting = np.ones(count, dtype=bool)
@@ -147,83 +147,47 @@ def spanning_pairs(codes: np.ndarray) -> list[tuple[int, int]]:
         alike = (codes == codes[node]).mean(axis=1)
         closer = waiting & (alike > best)
         best[closer], parent[closer] = alike[closer], node
-        alike[node] = -1
-        if LEAST_ESTIMATE <= alike.max() < SURE_ESTIMATE:
-            near = np.argpartition(-alike, min(FURTHER, count - 1))[:FURTHER]
-            pairs.extend((node, int(other)) for other in near if alike[other] >= LEAST_ESTIMATE)
     return pairs
 
 
-def crossing_pairs(codes: np.ndarray, classes: np.ndarray, most: int) -> np.ndarray:
-    """Pairs of texts of different classes that seem alike, the ``most`` likeliest of each two classes."""
-    left, right, shares = [], [], []
-    for node in range(len(codes) - 1):
-        others = np.flatnonzero(classes[node + 1 :] != classes[node]) + node + 1
-        alike = (codes[others] == codes[node]).mean(axis=1)
-        near = alike >= LEAST_ESTIMATE
-        left.append(np.full(near.sum(), node))
-        right.append(others[near])
-        shares.append(alike[near])
-    found = np.stack((np.concatenate(left), np.concatenate(right)), axis=1)
-    low, high = np.sort(classes[found], axis=1).T
-    order = np.lexsort((-np.concatenate(shares), high, low))
-    low, high = low[order], high[order]
-    starts = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])][: len(order)])
-    nth = np.arange(len(order)) - np.repeat(starts, np.diff(np.r_[starts, len(order)]))
-    return found[order[nth < most]]
-
-
-def _bucket_pairs(most: int | None):
-    """Candidate pairs from rows ``(cell, doc_id, class_id, code)`` sorted by cell.
-
-    They are those of spanning trees, or with ``most`` those between classes.
-    """
+def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each bucket's spanning forest, from rows ``(cell, doc_id, code)`` sorted by cell."""
 
-    def pairs(cells: np.ndarray, ids: np.ndarray, classes: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    def pairs(cells: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
         sizes = np.diff(np.r_[starts, len(cells)])
         two = starts[sizes == 2]
         two = two[(codes[two] == codes[two + 1]).mean(axis=1) >= LEAST_ESTIMATE]
         left, right = [ids[two]], [ids[two + 1]]
         for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            own = slice(start, start + size)
-            found = spanning_pairs(codes[own]) if most is None else crossing_pairs(codes[own], classes[own], most)
-            found = np.array(found, dtype=np.int64).reshape(-1, 2) + start
+            found = np.array(spanning_pairs(codes[start : start + size]), dtype=np.int64).reshape(-1, 2) + start
             left.append(ids[found[:, 0]])
             right.append(ids[found[:, 1]])
         a, b = np.concatenate(left), np.concatenate(right)
         return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = (
-                np.asarray(batch.column("cell")),
-                np.asarray(batch.column("doc_id")),
-                np.asarray(batch.column("class_id")),
-                np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint8).reshape(-1, COMPONENTS),
-            )
-            held = new if held is None else tuple(np.concatenate(x) for x in zip(held, new))
-            last = int(np.searchsorted(held[0], held[0][-1]))
-            if last:
-                yield pairs(*(x[:last] for x in held))
-                held = tuple(x[last:] for x in held)
-        if held is not None:
-            yield pairs(*held)
-
-    return search
-
-
-def candidate_pairs(signatures: DataFrame, most: int | None = None) -> DataFrame:
-    """Pairs worth verifying among ``(doc_id, class_id, bands, code)`` with one row per document.
-
-    With ``most``, up to so many pairs between each two classes of a bucket.
-    """
-    rows = signatures.select("doc_id", "class_id", F.explode("bands").alias("bucket"))
-    several = F.min("class_id") < F.max("class_id")
-    shared_buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), several.alias("several")).where("several")
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = (
+            np.asarray(batch.column("cell")),
+            np.asarray(batch.column("doc_id")),
+            np.frombuffer(b"".join(batch.column("code").to_pylist()), np.uint8).reshape(-1, COMPONENTS),
+        )
+        held = new if held is None else tuple(np.concatenate(x) for x in zip(held, new))
+        last = int(np.searchsorted(held[0], held[0][-1]))
+        if last:
+            yield pairs(*(x[:last] for x in held))
+            held = tuple(x[last:] for x in held)
+    if held is not None:
+        yield pairs(*held)
+
+
+def candidate_pairs(signatures: DataFrame) -> DataFrame:
+    """Pairs worth verifying among ``(doc_id, bands, code)`` with one row per document."""
+    rows = signatures.select("doc_id", F.explode("bands").alias("bucket"))
+    shared_buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     blocks_each = F.ceil(F.col("texts") / (BUCKET_TEXTS // 2)).cast("int")
     parts = F.when(F.col("texts") <= BUCKET_TEXTS, F.lit(1)).otherwise(blocks_each)
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
@@ -236,11 +200,11 @@ def candidate_pairs(signatures: DataFrame, most: int | None = None) -> DataFrame
         .select("doc_id", cell.alias("cell"))
     )
     return (
-        members.join(signatures.select("doc_id", "class_id", "code"), "doc_id")
+        members.join(signatures.select("doc_id", "code"), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .select("cell", "doc_id", "class_id", "code")
-        .mapInArrow(_bucket_pairs(most), "a long, b long")
+        .select("cell", "doc_id", "code")
+        .mapInArrow(_bucket_pairs, "a long, b long")
         .distinct()
     )
 
@@ -273,13 +237,17 @@ def _verify(least: float):
     return verify
 
 
-def verified_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs ``(a, b)`` whose documents' bags overlap by ``similarity`` or more."""
+def text_bags(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The bags of the documents in pairs: ``doc_id, bag``."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The ids grow with the corpus, so they are never broadcast.
     texts = docs.select("doc_id", "text").join(needed.hint("merge"), "doc_id", "left_semi")
     bags = materialize(texts.mapInArrow(_bags, "doc_id long, bag binary"), fresh_dir(docs.sparkSession, "bags"))
-    bags = bags.dropDuplicates(["doc_id"])
+    return bags.dropDuplicates(["doc_id"])
+
+
+def verified_pairs(bags: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs ``(a, b)`` whose documents' bags overlap by ``similarity`` or more."""
     return (
         pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
         .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b")
@@ -288,6 +256,98 @@ def verified_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILA
     )
 
 
+def joining_links(
+    ids: np.ndarray, classes: np.ndarray, home: np.ndarray, seeks: np.ndarray, bags: list[np.ndarray], least: float
+) -> list[tuple[int, int]]:
+    """Links of seeking texts to texts at home, one for each two classes that they join."""
+    places = np.flatnonzero(home)
+    sizes = np.array([len(bags[i]) for i in places])
+    shingles = np.concatenate([bags[i] for i in places] or [np.empty(0, np.uint32)])
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], np.repeat(np.arange(len(places)), sizes)[order]
+    classes, links = classes.copy(), []
+    for seeker in np.flatnonzero(seeks).tolist():
+        own = classes[seeker]
+        if (classes[places] == own).all():
+            continue
+        first = np.searchsorted(shingles, bags[seeker])
+        counts = np.searchsorted(shingles, bags[seeker], side="right") - first
+        holders = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(owners[holders], minlength=len(places))
+        alike = places[common >= least * (len(bags[seeker]) + sizes - common)]
+        joined, nearest = np.unique(classes[alike], return_index=True)
+        new = joined != own
+        links.extend((int(ids[seeker]), int(ids[alike[i]])) for i in nearest[new])
+        classes[np.isin(classes, joined[new])] = own
+    return links
+
+
+def _seek(least: float):
+    """Links between classes from rows sorted by cluster and cell."""
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(rows: pa.Table) -> pa.RecordBatch:
+            bags = [np.frombuffer(b, np.uint32) for b in rows.column("bag").to_pylist()]
+            fields = [rows.column(c).to_numpy() for c in ("doc_id", "class_id", "home", "seeks")]
+            links = np.array(joining_links(*fields, bags, least), dtype=np.int64).reshape(-1, 2)
+            return pa.record_batch([links.min(axis=1), links.max(axis=1)], names=["a", "b"])
+
+        current, held = None, []
+        for batch in batches:
+            keys = np.stack([np.asarray(batch.column(c)) for c in ("cluster", "cell")])
+            changes = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()
+            for start, end in zip([0, *changes], [*changes, batch.num_rows] if batch.num_rows else []):
+                if keys[:, start].tolist() != current and held:
+                    yield search(pa.Table.from_batches(held))
+                    held = []
+                current = keys[:, start].tolist()
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield search(pa.Table.from_batches(held))
+
+    return seek
+
+
+def _named(texts: DataFrame, components: DataFrame, name: str) -> DataFrame:
+    """Add the component of each document, by default itself."""
+    found = texts.join(components, F.col("doc_id") == F.col("node"), "left")
+    return found.withColumn(name, F.coalesce("component", "doc_id")).drop("node", "component")
+
+
+def links_between_classes(bags: DataFrame, pairs: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links that join different classes of texts which ``pairs`` connect, verified or not."""
+    spark = bags.sparkSession
+    sized = bags.select("doc_id", F.octet_length("bag").cast("long").alias("bytes"))
+    texts = _named(_named(sized, connected_components(pairs), "cluster"), classes, "class_id")
+    texts = materialize(texts, fresh_dir(spark, "text-clusters"))
+    by_class = texts.groupBy("cluster", "class_id").agg(F.sum("bytes").alias("bytes"))
+    parts = lambda size: F.ceil(size / CELL_BYTES).cast("int")
+    clusters = by_class.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("classes"), F.max_by("class_id", F.struct("bytes", "class_id")).alias("largest"),
+        parts(F.sum("bytes")).alias("parts"), parts(F.sum("bytes") - F.max("bytes")).alias("seek_parts"),
+    )
+    clusters = materialize(clusters.where("classes > 1").drop("classes"), fresh_dir(spark, "mixed-clusters"))
+    # Cell (i, j) holds part i of all texts at home and part j of those outside the largest class.
+    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    own_seek = F.pmod(F.xxhash64("doc_id", F.lit(1)), "seek_parts").cast("int")
+    across = F.transform(F.sequence(F.lit(0), F.col("seek_parts") - 1), lambda j: F.col("own") * F.col("seek_parts") + j)
+    down = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i * F.col("seek_parts") + F.col("own_seek"))
+    outside = F.col("class_id") != F.col("largest")
+    members = (
+        texts.drop("bytes").join(clusters, "cluster").join(bags, "doc_id")
+        .withColumns({"own": own, "own_seek": own_seek})
+        .withColumn("cell", F.explode(F.when(outside, F.array_union(across, down)).otherwise(across)))
+        .withColumn("home", F.floor(F.col("cell") / F.col("seek_parts")) == F.col("own"))
+        .withColumn("seeks", outside & (F.col("cell") % F.col("seek_parts") == F.col("own_seek")))
+    )
+    return (
+        members.select("cluster", "cell", "doc_id", "class_id", "home", "seeks", "bag")
+        .repartition("cluster", "cell")
+        .sortWithinPartitions("cluster", "cell")
+        .mapInArrow(_seek(similarity), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicates among documents ``(doc_id, text, ...)``.
 
@@ -304,17 +364,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     firsts = signatures.groupBy("words_key").agg(F.min("doc_id").alias("first_id"))
     single = signatures.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     single = single.dropDuplicates(["doc_id"])
-    tested = materialize(candidate_pairs(single.withColumn("class_id", F.col("doc_id"))), fresh_dir(spark, "candidate-pairs"))
-    components = connected_components(verified_pairs(docs, tested, similarity))
-    for most in (FURTHER, sys.maxsize):
-        classed = single.join(components, F.col("doc_id") == F.col("node"), "left")
-        classed = classed.withColumn("class_id", F.coalesce("component", "doc_id"))
-        pairs = candidate_pairs(classed, most).join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, fresh_dir(spark, "candidate-pairs"))
-        if not pairs.isEmpty():
-            tested = tested.union(pairs)
-            stars = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
-            components = connected_components(stars.union(verified_pairs(docs, pairs, similarity)))
+    pairs = materialize(candidate_pairs(single), fresh_dir(spark, "candidate-pairs"))
+    bags = text_bags(docs, pairs)
+    components = connected_components(verified_pairs(bags, pairs, similarity))
+    links = materialize(links_between_classes(bags, pairs, components, similarity), fresh_dir(spark, "class-links"))
+    if not links.isEmpty():
+        stars = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        components = connected_components(stars.union(links))
     classes = firsts.join(components, F.col("first_id") == F.col("node"), "left").select(
         "words_key", F.coalesce("component", "first_id").alias("class_id")
     )

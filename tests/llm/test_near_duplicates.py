@@ -35,9 +35,10 @@ def test_odd_rows(docs, rows, no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("bucket", [near.BUCKET_TEXTS, 8])
-def test_families_of_edited_copies(spark, monkeypatch, bucket):
+@pytest.mark.parametrize("bucket,cell", [(near.BUCKET_TEXTS, near.CELL_BYTES), (8, 3000)])
+def test_families_of_edited_copies(spark, monkeypatch, bucket, cell):
     monkeypatch.setattr(near, "BUCKET_TEXTS", bucket)
+    monkeypatch.setattr(near, "CELL_BYTES", cell)
     texts, draw = {}, np.random.default_rng(5)
     for i in range(120):
         words = invented(i % 3, 150).split()
@@ -82,3 +83,22 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60) if i != 30] + [(5, 20)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["node"]: r["component"] for r in found} == {i: 0 if i <= 30 else 31 for i in range(1, 61) if i != 31}
+
+
+def test_rows_grow_with_texts_not_pairs(spark):
+    # Made-up texts: one large group in which every text is like every other, though most not by 0.8.
+    draw, texts, words = np.random.default_rng(4), {}, invented(77, 400).split()
+    for i in range(400):
+        own = words.copy()
+        for place in draw.choice(400, size=int(draw.integers(4, 12)), replace=False):
+            own[place] = f"edit{i}"
+        texts[i] = " ".join(own)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    signed = table.mapInArrow(near._sign, "doc_id long, words_key binary, bands array<long>, code binary")
+    pairs = near.candidate_pairs(signed).cache()
+    bags = near.text_bags(table, pairs)
+    nothing = connected_components(pairs.limit(0))
+    links = near.links_between_classes(bags, pairs, nothing).collect()
+    assert pairs.count() < 24 * 400 and len(links) < 400
+    got = {r["doc_id"]: r["class_id"] for r in near.near_duplicates(table).collect()}
+    assert got == brute_classes(texts)
