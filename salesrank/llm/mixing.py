@@ -1,15 +1,20 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a target number of words. Every document is first taken as many whole
-times as the target certainly allows; what is left is a sample of fixed size in which a
-document is included with the remaining probability ``p``. Pareto order sampling draws
-it: with a uniform number ``u`` per document, documents rank by the odds of ``u`` over
-the odds of ``p``, and the first ones are taken while they fit into the source's words.
-The last place goes to the document whose length is nearest to what is still missing.
-``u`` comes from a hash of the document's id, so reruns agree.
-
-Words are first summed per source and rank interval, so no source is ever sorted as a
-whole: only a row's own interval (about one of ``INTERVALS``) has to be ordered.
+times as the target certainly allows. What is left is filled by a sample of fixed size in
+which documents have unequal probabilities: the odds of a document to be included are
+proportional to its length, so that whole long texts are preferred to many scraps. Pareto
+order sampling draws it: with a uniform number ``u`` per document, documents rank by the
+odds of ``u`` over their inclusion odds, and are taken in this order. A factor common to
+all inclusion odds of a source doesn't change the order. It follows from the size of the
+sample and never has to be found.
+
+The order is followed up to the first document that doesn't fit into the words still
+missing. From there on, documents that do fit are taken further down, until none is left
+that would. ``u`` comes from a hash, so reruns agree.
+
+Words are first summed per source and interval of the order, so no source is ever sorted as
+a whole: only a row's own interval (about one of ``INTERVALS``) has to be ordered.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from salesrank.sources.tables import documents
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 INTERVALS = 4096
+# Documents of similar length that are looked at in one round of filling a source up.
+FILLERS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -53,38 +60,68 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
+def _fillers(drawn: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Documents to add, further down the order, that fit into ``gap`` words: ``source, row, size``.
+
+    A round looks at the first ``FILLERS`` documents of each power of two in length.
+    """
+    alike = Window.partitionBy("of", F.floor(F.log2("size"))).orderBy("rank", "row")
+    waiting = (
+        drawn.where(~F.col("fits"))
+        .join(gaps, F.col("source").eqNullSafe(F.col("of")))
+        .where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        .withColumn("nth", F.row_number().over(alike))
+        .where(F.col("nth") <= FILLERS)
+    )
+    in_order = waiting.groupBy("of").agg(F.first("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("rank", "row", "size"))).alias("next"))
+    nothing = F.array().cast("array<struct<row: bigint, size: bigint>>")
+    taken = F.aggregate(
+        "next",
+        F.struct(F.col("gap").alias("gap"), nothing.alias("rows")),
+        lambda state, doc: F.when(doc.size <= state.gap, F.struct(
+            (state.gap - doc.size).alias("gap"), F.array_append(state.rows, F.struct(doc.row.alias("row"), doc.size.alias("size"))).alias("rows")
+        )).otherwise(state),
+        lambda state: state.rows,
+    )
+    return in_order.select(F.col("of").alias("source"), F.inline(taken))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17
 ) -> DataFrame:
     """How often each document ``(doc_id, text, source, ...)`` enters the mix.
 
     Returns per row: ``doc_id``; ``size``, its words parted by white space; its source's
-    ``source_size`` and ``target``; ``taken``, the words taken of it; ``copies``. The
-    words taken of a source differ from its target by less than one document. Null
-    texts have no words, documents without a source form one source, and rows that
-    repeat an id are rows of their own. A source without words gives nothing. An empty
-    table gives no rows.
+    ``source_size`` and ``target``; ``taken``, the words taken of it; ``copies``. The words
+    taken of a source never exceed its target, and what they lack is shorter than any
+    document that could still be added. Null texts have no words, documents without a
+    source form one source, and rows without an id or with a repeated one are drawn each
+    for itself. Texts may be of any length, and other columns are ignored. A source without
+    words gives nothing. An empty table gives no rows.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    # Rows equal in these columns are interchangeable; they are told apart by number.
+    equal = docs.select("doc_id", "source", size.alias("size")).groupBy("doc_id", "source", "size").count()
+    sized = equal.select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("nth"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size", "nth"), 11) + 0.5) / float(1 << 53)
     sized = materialize(
-        docs.select("doc_id", "source", size.alias("size"), uniform.alias("u")), fresh_dir(spark, "mix-sizes")
+        sized.withColumns({"u": uniform, "row": F.monotonically_increasing_id()}), fresh_dir(spark, "mix-sizes")
     )
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    plan = targets.select(
-        F.col("source").alias("of"), "source_size", "target",
-        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("expected"),
-    ).withColumn("whole", F.floor("expected"))
-
-    odds = F.col("u") / (1 - F.col("u"))
-    p = F.col("expected") - F.col("whole")
-    rank = F.when(p > 0, odds / (odds + p / (1 - p))).otherwise(F.col("u"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("usual"))
+    usual = totals.select(F.col("source").alias("in"), "usual")
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    plan = source_targets(totals.drop("usual"), weights, most).join(usual, F.col("source").eqNullSafe(F.col("in"))).select(
+        F.col("source").alias("of"), "source_size", "target", "usual", F.floor(expected).alias("whole"),
+    )
+
+    # Odds of u over odds of inclusion, the latter in units of those of a usual document.
+    rank = F.coalesce(F.try_divide(F.col("u") / (1 - F.col("u")) * F.col("usual"), "size"), F.lit(float("inf")))
     ranked = (
         sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .drop("of")
         .withColumn("rank", rank)
-        .withColumn("interval", F.floor(F.col("rank") * INTERVALS))
+        .drop("of", "usual", "u", "nth")
+        .withColumn("interval", F.floor((1 - 1 / (1 + F.col("rank"))) * INTERVALS))
     )
     earlier = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -92,33 +129,32 @@ def mix_sources(
         .agg(F.sum("size").alias("words"))
         .select("of", "at", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
     )
-    own = Window.partitionBy("source", "interval").orderBy("rank", "doc_id", "size")
-    preceding = F.coalesce(F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    own = Window.partitionBy("source", "interval").orderBy("rank", "row")
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
-    fits = F.col("before") + F.col("preceding") + F.col("size") <= wanted
     drawn = (
-        ranked.withColumn("preceding", preceding)
+        ranked.withColumn("reached", F.sum("size").over(own))
         .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("interval") == F.col("at")))
-        .select("doc_id", "source", "size", "source_size", "target", "whole", "rank", fits.alias("fits"), wanted.alias("wanted"))
+        .withColumn("wanted", wanted)
+        .withColumn("fits", F.col("before") + F.col("reached") <= F.col("wanted"))
+        .drop("of", "at", "before", "reached", "interval")
     )
-    missing = F.col("wanted") - F.col("words")
-    gaps = drawn.groupBy("source").agg(
-        F.first("wanted").alias("wanted"), F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0)).alias("words")
-    ).select(F.col("source").alias("of"), missing.alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    last = (
-        drawn.where(~F.col("fits"))
-        .join(gaps, F.col("source").eqNullSafe(F.col("of")))
-        .where(off < F.col("gap"))
-        .groupBy("of")
-        .agg(F.min(F.struct(off.alias("off"), "rank", "doc_id")).alias("last"))
-    )
-    is_last = (F.col("last.rank") == F.col("rank")) & F.col("last.doc_id").eqNullSafe(F.col("doc_id"))
-    extra = F.col("fits") | F.coalesce(is_last & ~F.col("fits"), F.lit(False))
-    return (
-        drawn.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-        .withColumn("copies", (F.col("whole") + extra.cast("long")).cast("int"))
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    drawn = materialize(drawn, fresh_dir(spark, "mix-order"))
+    filled = F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))
+    gaps = drawn.groupBy(F.col("source").alias("of")).agg((F.first("wanted") - filled).alias("gap"))
+    while True:
+        gaps = materialize(gaps, fresh_dir(spark, "mix-gaps"))
+        added = materialize(_fillers(drawn, gaps), fresh_dir(spark, "mix-fillers"))
+        if added.isEmpty():
+            break
+        drawn = drawn.join(added.select("row", F.lit(True).alias("added")), "row", "left")
+        drawn = drawn.withColumn("fits", F.col("fits") | F.coalesce("added", F.lit(False))).drop("added")
+        words = added.groupBy("source").agg(F.sum("size").alias("words"))
+        gaps = gaps.join(words, F.col("of").eqNullSafe(F.col("source")), "left").select(
+            "of", (F.col("gap") - F.coalesce("words", F.lit(0))).alias("gap")
+        )
+    copies = (F.col("whole") + (F.col("fits") & (F.col("wanted") > 0)).cast("long")).cast("int")
+    return drawn.withColumn("copies", copies).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
 

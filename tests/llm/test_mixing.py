@@ -36,7 +36,8 @@ def test_targets_and_words_taken(spark):
         taken[source[r["doc_id"]]] += r["taken"]
         targets[source[r["doc_id"]]] = r["target"]
     assert targets == pytest.approx(brute_targets(sizes))
-    assert all(abs(taken[s] - targets[s]) < 45 for s in targets)
+    shortest = {s: min((r["size"] for r in got if source[r["doc_id"]] == s and r["copies"] <= targets[s] // sizes[s]), default=1) for s in targets}
+    assert all(0 <= targets[s] - taken[s] + 1e-6 < shortest[s] + 1e-6 for s in targets)
     assert sorted(map(tuple, mix_sources(table.repartition(7)).collect())) == sorted(map(tuple, got))
 
 
@@ -47,3 +48,26 @@ def test_odd_rows(docs, rows, no_docs):
     assert sorted(r["size"] for r in got) == sorted(words)
     assert all(r["taken"] <= 3 * r["size"] for r in got)
     assert mix_sources(no_docs).count() == 0
+
+
+def test_long_documents_and_rows_without_an_id(spark):
+    # Made-up sources in which a document near the cut is longer than what is missing.
+    rows = [(i, "w " * (900 if i % 25 == 0 else 3 + i % 5), f"s{i % 2}") for i in range(300)]
+    rows += [(None, "w " * 20, "none") for _ in range(100)] + [(7, "w " * 21, "same") for _ in range(100)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    groups = defaultdict(list)
+    for r in got:
+        groups[r["target"], r["source_size"]].append(r)
+    assert len(got) == len(rows) and len(groups) == 4
+    for (target, size), docs in groups.items():
+        missing = target - sum(r["taken"] for r in docs)
+        assert -1e-6 <= missing < min((r["size"] for r in docs if r["copies"] <= target // size), default=1) + 1e-6
+
+
+def test_longer_documents_are_preferred(spark):
+    rows = [(i, "w " * (10 if i % 2 else 30), "small" if i < 600 else "large") for i in range(2000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 2)).collect()
+    large = [r for r in got if r["doc_id"] >= 600 and r["target"] < r["source_size"]]
+    share = {n: sum(r["copies"] for r in large if r["size"] == n) / 700 for n in (10, 30)}
+    odds = {n: p / (1 - p) for n, p in share.items()}
+    assert 2 < odds[30] / odds[10] < 4.5
