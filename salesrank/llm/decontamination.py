@@ -26,6 +26,8 @@ from salesrank.sources.tables import documents, read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW_WORDS = 10
+# A word as a regular expression, for counting words without comparing them.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_TEXT_BYTES = 8 << 20
 
 
@@ -121,7 +123,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], b
     one row per document: ``row``, a struct of the columns named in ``keep``;
     ``n_words``; ``n_hit``, words inside any window; ``items``, the sorted ids of items
     with a window there. A null text has no words, a null item id counts as an empty
-    one. Without benchmark items nothing is hit.
+    one. Without benchmark items nothing is hit. Repeated rows are searched each, texts may
+    be of any length, and an empty table of documents gives no rows.
     """
     spark = docs.sparkSession
     found = docs.select(

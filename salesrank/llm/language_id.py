@@ -6,6 +6,9 @@ codeword fits the predictions with the smallest loss, each bit weighted by how r
 its classifier was in training, so a few wrong bits are corrected. Where two codewords
 fit almost equally well, the text is flagged as ambiguous.
 
+The classifiers only tell the learned languages apart. A text in another language is told
+by its n-grams: those that it has many of are rare in all learned languages.
+
 The classifiers are fitted on the driver to a bounded sample of labelled documents,
 ``SAMPLE_PER_LANGUAGE`` of each language. Prediction reads every document whole.
 """
@@ -29,11 +32,15 @@ from salesrank.sources.tables import documents
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLE_PER_LANGUAGE = 400
+PICKING_GROUPS = 64
 FEATURES = 4096
 # Brings features to a size at which the classifiers learn fast.
 FEATURE_SCALE = np.float32(30)
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
+# Mean log frequency of a text's n-grams in a language, against n-grams that are all equally
+# frequent. Texts in a learned language lie above 0 but for scraps, others below -1.
+KNOWN_FROM = -1.0
 
 # Letters lower-cased, bytes of non-ASCII characters as they are, all else a space.
 _LETTERS = bytes(
@@ -88,6 +95,11 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     trust: np.ndarray
+    usual: np.ndarray
+
+    def familiarity(self, features: np.ndarray) -> np.ndarray:
+        """How usual each text's n-grams are in the language that they suit best."""
+        return (np.square(features / FEATURE_SCALE) @ self.usual.T).max(axis=1)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """A share per language and text, from the weighted loss against each codeword."""
@@ -115,7 +127,11 @@ def fit_languages(features: np.ndarray, labels: list[str], steps: int = 150) ->
         speed = np.float32(step / (step + 3))
         ahead, ahead_b, w, b = new + speed * (new - w), new_b + speed * (new_b - b), new, new_b
     right = (((x @ w + b) * wanted > 0) * share).sum(axis=0)
-    return LanguageModel(languages, code, w, b, np.clip(2 * right - 1, 0.01, 1).astype(np.float32))
+    shares = np.square(x / FEATURE_SCALE)
+    usual = np.stack([shares[rows == i].mean(axis=0) for i in range(len(languages))])
+    # An n-gram that a language's sample lacks counts as a hundredth of an even share.
+    usual = np.log(0.99 * usual * FEATURES + 0.01).astype(np.float32)
+    return LanguageModel(languages, code, w, b, np.clip(2 * right - 1, 0.01, 1).astype(np.float32), usual)
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,11 +144,14 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     """Learn from documents ``(doc_id, text, lang)``; none with a label and text give no model.
 
     At most ``per_language`` documents of each language are read, those first by a hash
-    of their id.
+    of their id. They are picked from the first of each of ``PICKING_GROUPS`` groups, so
+    that a frequent language never meets in one task.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    first = lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy(*order)) <= per_language
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    chosen = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
+    grouped = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PICKING_GROUPS)).alias("group"))
+    chosen = grouped.withColumn("first", first("lang", "group")).where("first").withColumn("first", first("lang")).where("first")
     sample = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = sample.select("lang", "text").mapInArrow(_sample_features, "lang string, features binary").collect()
     if not rows:
@@ -145,30 +164,34 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: list[s
     """The language of each text of ``docs``.
 
     Returns ``row``, a struct of the columns named in ``keep``; ``lang_pred``; ``score``
-    from 0 to 1; ``ambiguous``, where the best language has a score below 0.6. A text
-    that is null or has no letter is ``und`` with score 0, as is every text without a
-    model.
+    from 0 to 1; ``ambiguous``, where the best language has a score below 0.6; ``known``,
+    false where the text seems to be in none of the learned languages. A text that is null
+    or has no letter is ``und`` with score 0 and not known, as is every text without a
+    model. Of languages with equal scores the first in code point order is taken. Repeated
+    rows are read each, texts may be of any length, and an empty table gives no rows.
     """
     learned_model = shared(docs.sparkSession, model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = learned_model()
         for part, texts in blocks(batches):
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            names, scores, known = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
             if learned:
-                shares = learned.scores(ngram_features(texts))
+                features = ngram_features(texts)
+                shares = learned.scores(features)
                 readable = [has_letter(t) for t in texts]
                 names = [learned.languages[i] if ok else UNKNOWN for i, ok in zip(shares.argmax(axis=1), readable)]
                 scores = np.where(readable, shares.max(axis=1), 0.0).astype(float)
+                known = np.array(readable, dtype=bool) & (learned.familiarity(features) >= KNOWN_FROM)
             unsure = (scores < AMBIGUOUS_BELOW) & np.array([n != UNKNOWN for n in names], dtype=bool)
             yield pa.record_batch(
-                [part.column("row"), pa.array(names, pa.string()), pa.array(scores), pa.array(unsure)],
-                names=["row", "lang_pred", "score", "ambiguous"],
+                [part.column("row"), pa.array(names, pa.string()), pa.array(scores), pa.array(unsure), pa.array(known)],
+                names=["row", "lang_pred", "score", "ambiguous", "known"],
             )
 
     rows = docs.select(F.struct(*keep).alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"row {kind}, lang_pred string, score double, ambiguous boolean")
+    return rows.mapInArrow(predict, f"row {kind}, lang_pred string, score double, ambiguous boolean, known boolean")
 
 
 def held_out() -> Column:

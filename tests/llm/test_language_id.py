@@ -1,9 +1,11 @@
 import random
+import zlib
 
 import numpy as np
 from llm.corpora import SCHEMA
+from conftest import write_table
 
-from salesrank.llm.language_id import codewords, has_letter, predict_languages, train_language_model
+from salesrank.llm.language_id import codewords, document_languages, has_letter, predict_languages, train_language_model
 
 # Invented languages that differ in their letters' frequencies.
 SYLLABLES = {"aa": "ka mo ri ta lu", "bb": "sch eng ost ung ver", "cc": "ção nh lh em os", "dd": "ый ов ка но ст"}
@@ -44,3 +46,23 @@ def test_codewords_are_apart():
 
 def test_letters():
     assert [has_letter(t.encode()) for t in ("", "12 .", "中", "é", "a", "́")] == [False, False, True, True, True, False]
+
+
+def test_texts_in_no_learned_language_are_told(spark):
+    known = [(i, text_in(lang, i), lang, "s", 1) for i in range(30) for lang in ("aa", "bb")]
+    model = train_language_model(spark.createDataFrame(known, SCHEMA))
+    texts = [(i, text_in(lang, 50 + i), lang, "s", 1) for i in range(20) for lang in SYLLABLES]
+    got = predict_languages(spark.createDataFrame(texts, SCHEMA), model, ["lang"]).collect()
+    assert all(r["known"] == (r["row"]["lang"] in ("aa", "bb")) for r in got)
+
+
+def test_held_out_documents_are_never_learned_from(spark, scratch):
+    # Labels of held-out documents are wrong on purpose: learning from them would show.
+    rows = []
+    for i in range(400):
+        held, lang = zlib.crc32(str(i).encode()) % 4 == 2, ("aa", "bb")[i % 2]
+        rows.append((i, text_in(lang, i), "zz" if held else lang, "s", 1))
+    folder = write_table(spark, rows, SCHEMA, scratch, "documents")
+    got = {r["doc_id"]: r for r in document_languages(spark, folder).collect()}
+    assert len(got) == 400 and sum(r["held_out"] for r in got.values()) > 50
+    assert all(r["held_out"] == (rows[i][2] == "zz") and r["lang_pred"] == ("aa", "bb")[i % 2] for i, r in got.items())

@@ -36,3 +36,18 @@ def test_run(spark, docs, rows, no_docs, scratch):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_stages_keep_clean_documents(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    write_table(spark, [(1, "yes"), (2, "New York")], "item_id long, text string", scratch, "benchmark")
+    english = "the cat and the dog sat on the mat while it rained on the hill and in the town"
+    texts = [(i, f"{english} {i}", None, "s", 1) for i in range(20)] + [(20, "Yes, New York!", None, "s", 1)]
+    unlabelled = spark.createDataFrame(texts + [(30, "12 ?!", None, "s", 1), (31, None, None, "s", 1)], schema)
+    kept = pipeline.keep_identified_languages(spark, unlabelled, scratch)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(21))
+    assert pipeline.drop_contaminated(spark, kept, scratch).count() == 21
+
+    foreign = (40, "Ξεσκεπάζω την ψυχοφθόρα βδελυγμία", None, "s", 1)
+    labelled = spark.createDataFrame([(i, t, "en", s, n) for i, t, _, s, n in texts] + [foreign], schema)
+    assert {r["doc_id"] for r in pipeline.keep_identified_languages(spark, labelled, scratch).collect()} == set(range(21))
