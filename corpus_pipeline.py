@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesrank.llm.decontamination import find_contamination
-from salesrank.llm.language_id import UNKNOWN, predict_languages, train_language_model
+from salesrank.llm.decontamination import WINDOW_WORDS, WORD, find_contamination
+from salesrank.llm.language_id import predict_languages, train_language_model
 from salesrank.llm.mixing import mix_sources
 from salesrank.llm.near_duplicates import near_duplicates
 from salesrank.llm.token_files import tokenize_to_files
@@ -24,13 +24,16 @@ from salesrank.sources.tables import documents, read_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without a letter in it.
+    """Drop documents in none of the learned languages and those without a letter.
 
-    The languages are learned from the documents' own labels. Without any label no
-    language is known and nothing is left.
+    The languages are learned from the documents' own labels. Without any label no language
+    can be told from another, and all documents with a letter stay. Repeated rows stay or
+    go together.
     """
-    found = predict_languages(docs, train_language_model(docs), docs.columns)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return predict_languages(docs, model, docs.columns).where("known").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), docs.columns)
+    """Drop documents that hold ten neighbouring words of a benchmark item.
+
+    Items of fewer words, such as a mere "yes", occur anywhere and prove nothing. Repeated
+    rows stay or go together; documents without words stay.
+    """
+    items = read_table(spark, data_dir, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= WINDOW_WORDS)
+    found = find_contamination(docs, items, docs.columns)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
@@ -63,7 +71,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the documents to token files; returns where each one lies in them."""
+    """Write the documents to token files; returns where each one lies in them.
+
+    Repeated rows are written each, and a document without a text as an end mark alone.
+    """
     return tokenize_to_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
