@@ -5,10 +5,15 @@ at spaces, which no piece crosses. Pre-tokens not met before are encoded togethe
 ragged array: in every round each sequence merges its lowest-ranked pair, all sequences
 at the same time, until none has a pair left, and the surviving symbols are counted.
 Counts are remembered while a task runs, so a frequent word is encoded once.
+
+Text without spaces makes long pre-tokens. They are cut between characters that no piece
+holds side by side, as no merge can reach across. What stays long is merged pair by pair
+from a priority queue, in a time that grows little faster than its length.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 import sys
@@ -28,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"
 LIMIT_TOKENS = 4096
 REMEMBERED = 400_000
+# Longer pre-tokens are cut up and not remembered, so a task's memory has a fixed bound.
+LONG = 64
 _PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NO_RANK = np.int32(2**31 - 1)
 
@@ -46,6 +53,7 @@ class PieceRanks:
             for character in piece:
                 number.setdefault(character, len(number))
         self.width = np.int64(len(number) + 1)
+        self.lookup: dict[int, int] = {}
         self.known = len(pieces)
         pairs = {}
         for rank, piece in enumerate(pieces):
@@ -64,6 +72,8 @@ class PieceRanks:
         characters = {c: i for c, i in number.items() if len(c) == 1}
         self.points = np.array(sorted(map(ord, characters)), dtype=np.int64)
         self.symbols = np.array([characters[chr(p)] for p in self.points.tolist()], dtype=np.int64)
+        neighbours = {ord(a) << 32 | ord(b) for piece in pieces for a, b in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(neighbours), dtype=np.int64)
 
     @classmethod
     def from_model(cls, path: str) -> PieceRanks:
@@ -82,13 +92,65 @@ class PieceRanks:
 
     def count(self, sequences: list[str]) -> np.ndarray:
         """Tokens of each non-empty sequence; a character outside the vocabulary is one per byte."""
-        lengths = np.array([len(s) for s in sequences], dtype=np.int64)
-        points = np.frombuffer("".join(sequences).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        owners, parts, tokens = [], [], np.zeros(len(sequences), dtype=np.int64)
+        for i, sequence in enumerate(sequences):
+            for part in [sequence] if len(sequence) <= LONG else self.cut(sequence):
+                if len(part) > LONG:
+                    tokens[i] += self.count_long(part)
+                else:
+                    owners.append(i)
+                    parts.append(part)
+        np.add.at(tokens, np.array(owners, dtype=np.int64), self.count_together(parts))
+        return tokens
+
+    def cut(self, sequence: str) -> list[str]:
+        """Parts that no merge joins."""
+        points = np.frombuffer(sequence.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        beside = points[:-1] << 32 | points[1:]
+        at = np.searchsorted(self.neighbours, beside)
+        apart = np.append(self.neighbours, -1)[at] != beside
+        cuts = [0, *(np.flatnonzero(apart) + 1).tolist(), len(sequence)]
+        return [sequence[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def count_long(self, sequence: str) -> int:
+        """Tokens of one long sequence: always merge the best pair, the first of equal ones."""
+        if not self.lookup:
+            self.lookup = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+        found, extra = (x.tolist() for x in self.characters(sequence))
+        width, lookup, count = int(self.width), self.lookup, len(found)
+        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        pair = lambda a, b: lookup.get(found[a] * width + found[b]) if found[a] >= 0 and found[b] >= 0 else None
+        queue = [(rank, i, found[i], found[i + 1]) for i in range(count - 1) if (rank := pair(i, i + 1)) is not None]
+        heapq.heapify(queue)
+        while queue:
+            rank, left, one, other = heapq.heappop(queue)
+            right = after[left]
+            if found[left] != one or right >= count or found[right] != other:
+                continue
+            found[left], extra[left], found[right], extra[right] = rank, 0, None, -1
+            after[left] = after[right]
+            if after[left] < count:
+                before[after[left]] = left
+                if (rank := pair(left, after[left])) is not None:
+                    heapq.heappush(queue, (rank, left, found[left], found[after[left]]))
+            if before[left] >= 0 and (rank := pair(before[left], left)) is not None:
+                heapq.heappush(queue, (rank, before[left], found[before[left]], found[left]))
+        return sum(extra) + count
+
+    def characters(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of each character, and the tokens that it takes beyond one if it stays alone."""
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         at = np.minimum(np.searchsorted(self.points, points), len(self.points) - 1)
         symbols = np.where(self.points[at] == points, self.symbols[at], -1)
         extra = np.where(
             (symbols >= 0) & (symbols < self.known), 0, (points > 0x7F) * 1 + (points > 0x7FF) + (points > 0xFFFF)
         )
+        return symbols, extra
+
+    def count_together(self, sequences: list[str]) -> np.ndarray:
+        """Tokens of each sequence, all merged at the same time."""
+        lengths = np.array([len(s) for s in sequences], dtype=np.int64)
+        symbols, extra = self.characters("".join(sequences))
         ids = np.repeat(np.arange(len(sequences)), lengths)
         tokens = np.zeros(len(sequences), dtype=np.int64)
 
@@ -133,7 +195,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = LIMIT_TOKENS) ->
 
     Returns ``doc_id``; ``n_bytes``, the text's UTF-8 bytes; ``n_tokens``, without begin
     and end tokens; ``over_limit``, whether they exceed ``limit``. A null or empty text
-    has none. Each row stands for itself, so repeated rows give repeated results.
+    has none. Each row stands for itself, so repeated rows give repeated results. Texts
+    may be of any length, with or without spaces. An empty table gives no rows.
     """
     vocabulary = shared(docs.sparkSession, PieceRanks.from_model(model_path))
 
@@ -148,6 +211,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = LIMIT_TOKENS) ->
                 known.update(zip(new, ranks.count(new).tolist()))
             sizes = pa.array([len(t) for t in texts], pa.int64())
             tokens = pa.array([sum(map(known.__getitem__, w)) for w in words], pa.int64())
+            for word in [w for w in new if len(w) > LONG]:
+                del known[word]
             yield pa.record_batch([part.column("doc_id"), sizes, tokens], names=["doc_id", "n_bytes", "n_tokens"])
 
     counted = docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

@@ -38,6 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 END_ID = 1
 FILE_IDS = 8 << 20
 REMEMBERED = 700_000
+# Bytes of a word; longer ones are encoded each time, so a task's memory has a fixed bound.
+REMEMBERED_BYTES = 96
 _HEAD = "<4sBQqQQ"
 _SECTION = "<QQB"
 
@@ -201,7 +203,10 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, set().union(*words)
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        for word in [w for w in new if len(w) > REMEMBERED_BYTES]:
+            del self.known[word]
+        return encoded
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID, file_ids: int = FILE_IDS) -> DataFrame:

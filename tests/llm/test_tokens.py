@@ -34,6 +34,29 @@ def test_counts_are_those_of_the_library(spark, docs, rows, no_docs):
     assert {r["doc_id"]: r["n_tokens"] for r in got} == {i: len(library.encode(t)) for i, t in texts}
 
 
+def test_long_texts_without_spaces():
+    import time
+
+    import sentencepiece
+
+    library, draw = sentencepiece.SentencePieceProcessor(model_file=PIECES), random.Random(3)
+    ranks, start = PieceRanks.from_model(PIECES), time.monotonic()
+    texts = ["".join(draw.choices("etaoinshrdlucmfwyp", k=1_000_000)), "".join(draw.choices("中文字符的一是不了人é😀", k=50_000)), "ab" * 5000, "a" * 3001]
+    assert ranks.count(["▁" + t for t in texts]).tolist() == [len(library.encode(t)) for t in texts]
+    assert time.monotonic() - start < 60
+
+
+def test_long_words_are_not_remembered():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(WORDS)
+    encoder, long = token_files.WordEncoder(tokenizer.to_str()), "abcdefgh" * 500
+    for _ in range(2):
+        got = np.frombuffer(encoder.encode([f"one {long} two".encode()])[0], "<u2").tolist()
+        assert got == tokenizer.encode(f"one {long} two", add_special_tokens=False).ids
+    assert set(encoder.known) == {b"one", b"two"}
+
+
 def test_merges_follow_rank_order():
     # "bc" ranks before "ab", so "abc" becomes "a" and "bc"; "aaaaa" merges from the left.
     ranks = PieceRanks(["bc", "ab", "aa", "a", "b", "c"])
