@@ -13,6 +13,12 @@ Ids are numbered with a distributed global sort, never collected to the driver.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -28,9 +34,14 @@ from salesrank.plans.retail import valid_rows
 from salesrank.session import cut_lineage
 from salesrank.sources.tables import LINE_KEY, keep, unique_lines, weblog
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Interaction weights: an order says more than a cart, a cart more than a view.
 VIEW_WEIGHT, CART_WEIGHT, ORDER_WEIGHT = 1.0, 3.0, 5.0
 
+# Products scored in one pass over all visitors.
+ITEM_BLOCK = 1 << 18
+
 # A bucket of products is compared in this many blocks each way.
 PAIR_BLOCKS = 4
 
@@ -55,30 +66,63 @@ def interactions(log: DataFrame) -> DataFrame:
     return events.groupBy("visitor", "pid").agg(F.sum("weight").alias("weight"))
 
 
-def candidate_products(ratings: DataFrame, per_product: int, recent: int = 50) -> DataFrame:
-    """``(user, item)``: products that visitors of a user's products also turned to, and the user has not seen.
+def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """The ``k`` items with the largest score for each user, without those the user has seen.
 
-    Each product's ``per_product`` closest companions are found from the pairs in
-    visitors' strongest ``recent`` products, so a crawler adds no more pairs than anyone
-    else. A user's candidates are the companions of all products in their history.
+    ``users`` and ``items`` are factors ``(id, features)`` with items numbered from 0, a
+    score is the product of two, and ``seen`` has ``(user, item)``. Items are taken in
+    blocks of ``ITEM_BLOCK``. Each block passes all users once, and a user's best so far
+    go along. Neither a user's pairs nor the whole catalogue are ever in one place.
+    Returns ``user, item, score``.
     """
-    strongest = Window.partitionBy("user").orderBy(F.col("weight").desc(), F.xxhash64("user", "item"))
-    basket = ratings.withColumn("nth", F.row_number().over(strongest)).where(F.col("nth") <= recent)
-    pairs = basket.select("user", "item").join(basket.select("user", F.col("item").alias("other")), "user")
-    together = pairs.where("item <> other").groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
-    companions = ranking.top_k_per_group(together, ["item"], "n", ["other"], per_product).select("item", "other")
-    found = ratings.select("user", "item").join(companions, "item").select("user", F.col("other").alias("item")).distinct()
-    return found.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    spark = users.sparkSession
+    state = "id int, features array<float>, items array<int>, scores array<float>"
+    nothing = [F.array().cast("array<int>").alias("items"), F.array().cast("array<float>").alias("scores")]
+    found = users.select("id", "features", *nothing)
+    count = items.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0] + 1
+    for start in range(0, count, ITEM_BLOCK):
+        inside = lambda column: F.col(column).between(start, start + ITEM_BLOCK - 1)
+        rows = items.where(inside("id")).select("id", "features").toArrow().sort_by("id")
+        factors = np.stack(rows.column("features").to_numpy()) if len(rows) else np.empty((0, 1), np.float32)
+        block = spark.sparkContext.broadcast((rows.column("id").to_numpy(), factors))
+        known = seen.where(inside("item")).groupBy("user").agg(F.collect_list("item").alias("seen"))
+        paired = found.join(known, F.col("id") == F.col("user"), "left").drop("user")
+        found = cut_lineage(paired.mapInArrow(_better_items(block, k), state))
+    return found.select(F.col("id").alias("user"), F.inline(F.arrays_zip("items", "scores")).alias("item", "score"))
+
+
+def _better_items(block, k: int):
+    """Merge the best items of a block into the best so far."""
+
+    def better(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, factors = block.value
+        for batch in batches:
+            best_items, best_scores = [], []
+            for user in batch.select(["features", "items", "scores", "seen"]).to_pylist() if len(ids) else []:
+                scores = factors @ np.array(user["features"], np.float32)
+                scores[np.searchsorted(ids, np.array(user["seen"] or [], ids.dtype))] = -np.inf
+                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+                near = near[scores[near] > -np.inf]
+                items, scores = np.r_[np.array(user["items"], ids.dtype), ids[near]], np.r_[np.float32(user["scores"]), scores[near]]
+                order = np.lexsort((items, -scores))[:k]
+                best_items.append(items[order])
+                best_scores.append(scores[order])
+            if len(ids):
+                columns = [pa.array(best_items, pa.list_(pa.int32())), pa.array(best_scores, pa.list_(pa.float32()))]
+            else:
+                columns = [batch.column("items"), batch.column("scores")]
+            yield pa.record_batch([batch.column("id"), batch.column("features"), *columns], names=["id", "features", "items", "scores"])
+
+    return better
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16, max_iter: int = 10, per_product: int = 100
+    spark: SparkSession, data_dir: str, k: int = 10, rank: int = 16, max_iter: int = 10
 ) -> DataFrame:
-    """Up to ``k`` products per visitor that the visitor has not viewed, carted or ordered.
+    """The ``k`` products per visitor that suit best and that they have not viewed, carted or ordered.
 
-    Alternating least squares learns factors of visitors and products. Only candidates
-    that go with something in a visitor's history are scored, never the whole catalogue, so
-    a visitor whose products nobody else turned to gets fewer or none.
+    Alternating least squares learns factors of visitors and products, and every unseen
+    product of the catalogue is scored.
     """
     pairs = cut_lineage(interactions(weblog(spark, data_dir)))
     users = _numbered(pairs, "visitor", "user")
@@ -88,8 +132,9 @@ def product_recommendations(
         userCol="user", itemCol="item", ratingCol="weight", implicitPrefs=True, rank=rank, maxIter=max_iter,
         regParam=0.05, alpha=10.0, seed=42, coldStartStrategy="drop",
     )
-    scored = als.fit(ratings).transform(candidate_products(ratings, per_product))
-    top = ranking.top_k_per_group(scored.withColumnRenamed("prediction", "score"), ["user"], "score", ["item"], k)
+    model = als.fit(ratings)
+    best = best_unseen(model.userFactors, model.itemFactors, ratings.select("user", "item"), k)
+    top = ranking.top_k_per_group(best, ["user"], "score", ["item"], k)
     return top.join(users, "user").join(items, "item").select("visitor", F.col("rank").cast("int"), "pid", "score")
 
 

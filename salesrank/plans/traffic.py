@@ -27,13 +27,14 @@ LOG_LINE_REGEX = (
 )
 
 
-def well_shaped(value: str = "value"):
-    """Whether a line has the access-log shape with a real bracketed time."""
+def well_shaped(value: str = "value", method: str = "GET"):
+    """Whether a line has the access-log shape with a real bracketed time; ``method`` is a pattern."""
     v = F.col(value)
-    time_text = F.regexp_extract(v, LOG_LINE_REGEX, 2)
+    shape = LOG_LINE_REGEX.replace("(GET)", f"({method})")
+    time_text = F.regexp_extract(v, shape, 2)
     real_time = W.instant_from_text(time_text).isNotNull()
     time_shape = time_text.rlike(r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
-    return F.coalesce(v.rlike(LOG_LINE_REGEX) & time_shape & real_time, F.lit(False))
+    return F.coalesce(v.rlike(shape) & time_shape & real_time, F.lit(False))
 
 
 def filter_action_prefix(spark: SparkSession, data_dir: str, prefix: str = "o") -> DataFrame:
@@ -231,13 +232,13 @@ def _local_date(instant, utc_offset: str):
 
 
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Lines without the access-log shape, with reason ``empty`` or ``bad_shape``.
+    """Lines without the access-log shape, with reason ``empty`` or ``bad_shape``; any request method is good.
 
     All lines are written in one pass, the well-shaped ones (``quarantined=false``) for
     later jobs.
     """
     reason = F.when(F.col("value") == "", "empty").otherwise("bad_shape")
-    lines = unique_lines(weblog(spark, data_dir), "value").withColumn("quarantined", ~well_shaped())
+    lines = unique_lines(weblog(spark, data_dir), "value").withColumn("quarantined", ~well_shaped(method="[A-Z]+"))
     lines = lines.withColumn("reason", F.when(F.col("quarantined"), reason))
     out = out or fresh_dir(spark, "quarantine")
     lines.write.partitionBy("quarantined").parquet(out)

@@ -26,6 +26,12 @@ def test_only_get_requests_have_the_log_shape(spark, scratch):
     assert {r.byte_offset: r.agent for r in traffic.parse_log_events(spark, folder).collect()} == {0: "agent (a; b)", 2: " y"}
 
 
+def test_sound_lines_of_any_method_are_not_quarantined(spark, scratch):
+    good = log_line(";act=view;")
+    folder = table(spark, scratch, "weblog", [good, good.replace("GET", "POST"), good.replace("GET", "get"), ""])
+    assert {r.byte_offset: r.reason for r in traffic.quarantine_bad_log_lines(spark, folder).collect()} == {2: "bad_shape", 3: "empty"}
+
+
 def test_written_log_lines_end_at_line_feeds_only(spark, scratch):
     folder = table(spark, scratch, "weblog", ["a\rb", "c"])
     assert {r.value for r in traffic.write_compressed_log(spark, folder).collect()} == {"a\rb", "c"}

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 from conftest import log_line
@@ -39,6 +40,22 @@ def test_recommendations_are_unseen_and_ranked(spark, sf):
         assert group.sort_values("rank")["score"].is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("block", [models.ITEM_BLOCK, 7])
+def test_best_unseen_equals_scoring_everything(spark, monkeypatch, block):
+    monkeypatch.setattr(models, "ITEM_BLOCK", block)
+    draw = np.random.default_rng(2)
+    users, items = (draw.integers(-3, 4, (n, 4)).astype(float) for n in (40, 60))
+    # One visitor has seen everything, one nothing, one all but three products.
+    seen = {(0, i) for i in range(60)} | {(1, i) for i in range(57)} | {(int(u), int(i)) for u, i in draw.integers(3, 40, (300, 2))}
+    expected = set()
+    for u in range(40):
+        left = sorted((-float(users[u] @ items[i]), i) for i in range(60) if (u, i) not in seen)
+        expected |= {(u, i, -score) for score, i in left[:10]}
+    table = lambda rows: spark.createDataFrame(list(enumerate(rows.tolist())), "id int, features array<float>")
+    known = spark.createDataFrame(sorted(seen), "user int, item int")
+    assert set(map(tuple, models.best_unseen(table(users), table(items), known, 10).collect())) == expected
+
+
 def test_propensity_beats_chance_on_held_out_sessions_with_activity(spark, data_root):
     scored = models.order_propensity_model(spark, str(data_root / "sf0.1")).cache()
     test = scored.where("active AND split = 'test'").withColumnRenamed("probability", "p")
