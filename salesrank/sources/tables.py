@@ -5,6 +5,7 @@ Each input arrives as a Parquet table under one data folder:
 * ``weblog(log_file, byte_offset, value)`` - access-log lines. Rows equal in
   ``(log_file, byte_offset)`` are copies of one line (a file landed twice).
 * ``order_history(log_file, byte_offset, value)`` - order lines kept from earlier weeks.
+* ``outlet_log(log_file, byte_offset, value)`` - access-log lines of a second shop.
 * ``log_archives(archive_id, archive_name, landed_at, content)`` - ``.tar.gz`` bytes.
 * ``retail_lines(src_file, line_no, value)`` - retail CSV lines.
 * ``saved_totals(src_file, line_no, value)`` - ``key<TAB>total`` lines of earlier runs.
@@ -39,6 +40,10 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_history")
 
 
+def outlet_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "outlet_log")
+
+
 def retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_lines")
 
