@@ -64,6 +64,15 @@ def explode_items(lists: DataFrame, outer: bool = False) -> DataFrame:
     )
 
 
+def valid_pids(plist: Column | str) -> Column:
+    """Product ids of a purchase list's valid triples, as one array per row; empty without a list."""
+    tokens = W.plist_tokens(plist)
+    indexes = F.coalesce(W.item_indexes(tokens), F.array().cast("array<int>"))
+    number = lambda i: strict_int(F.get(tokens, i)).isNotNull()
+    valid = F.filter(indexes, lambda i: number(i * 3 + 1) & number(i * 3 + 2))
+    return F.transform(valid, lambda i: F.get(tokens, i * 3))
+
+
 def order_items(log: DataFrame, *extra: Column | str) -> DataFrame:
     """All items of distinct order lines (see :func:`explode_items`)."""
     return explode_items(order_lists(log, *extra))

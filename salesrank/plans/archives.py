@@ -13,7 +13,7 @@ from salesrank.functions import weblog as W
 from salesrank.operators import orders, ranking
 from salesrank.session import ensure_absent, fresh_dir
 from salesrank.sinks.files import materialize, write_ranked_report
-from salesrank.sources.archives import content_digest, read_archives
+from salesrank.sources.archives import content_digest, read_archives, read_broken_archives
 from salesrank.sources.tables import log_archives
 
 
@@ -95,6 +95,17 @@ def ingest_and_rank(spark: SparkSession, data_dir: str, k: int = 20, dest: str |
     return ranked
 
 
+def salvage_broken_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Lines that archives with a broken-off upload still hold, so that their orders aren't lost.
+
+    Complete archives are left to the other jobs, and damaged ones give nothing. The lines
+    and a list of the broken-off archives, with the number of lines found in each, are
+    written under ``out``.
+    """
+    lines, _ = read_broken_archives(log_archives(spark, data_dir), out or fresh_dir(spark, "salvaged"))
+    return lines.select("archive_name", "member", "line_no", "value")
+
+
 def scan_delimited_records(spark: SparkSession, data_dir: str, delimiter: str = ";") -> DataFrame:
     """Records of every archived file, split at ``delimiter`` instead of line ends.
 

@@ -108,14 +108,15 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _top_level(cat):
+def top_level(cat):
+    """Top level of a category path, or of a leaf's own name; null if empty."""
     top = F.regexp_extract(cat, r"^([^,_]*)", 1)
     return F.when(cat.isNotNull() & (top != ""), top)
 
 
 def product_categories(log: DataFrame) -> DataFrame:
     """``(pid, category)``: the top level most frequent on a product's view lines, ties by smaller text."""
-    views = _views(log, W.param("value", "pid").alias("pid"), _top_level(W.param("value", "cat")).alias("category"))
+    views = _views(log, W.param("value", "pid").alias("pid"), top_level(W.param("value", "cat")).alias("category"))
     per_cat = views.transform(keep(F.col("pid").isNotNull() & F.col("category").isNotNull())).groupBy("pid", "category").count()
     best = per_cat.groupBy("pid").agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("category"))).alias("b"))
     return best.select("pid", F.col("b.category").alias("category"))
@@ -314,7 +315,7 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewed products per top-level category (exact below 100)."""
     views = weblog(spark, data_dir).where(F.col("value").contains(W.VIEW_TOKEN)).select(
-        W.param("value", "pid").alias("pid"), _top_level(W.param("value", "cat")).alias("category")
+        W.param("value", "pid").alias("pid"), top_level(W.param("value", "cat")).alias("category")
     ).transform(keep((F.col("pid") != "") & F.col("category").isNotNull()))
     return sketches.distinct_estimate(views, "category", "pid", "products_estimate")
 

@@ -7,6 +7,9 @@ The rows are written once, so each archive is decompressed once; lines of archiv
 turn out to be unreadable are left out afterwards. An archive is readable when its gzip
 stream ends properly, length and checksum included. Lines split at LF, CR or CRLF; a
 last line without an end still counts.
+
+Archives whose upload broke off can't be read to their end, but what arrived of them can
+be unpacked up to the break (:func:`read_broken_archives`).
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import re
 import sys
 import tarfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -42,8 +45,11 @@ UNREADABLE = -1
 _READ_ERRORS = (tarfile.TarError, EOFError, OSError, zlib.error, ValueError)
 
 
-def _records(handle: io.BufferedIOBase, delimiter: str | None) -> Iterator[str]:
-    """Records of one member, read in 1 MiB pieces; by default its lines."""
+def _records(handle, delimiter: str | None, whole: Callable[[], bool] = lambda: True) -> Iterator[str]:
+    """Records of one member, read in 1 MiB pieces; by default its lines.
+
+    A last record without an end counts if the member is ``whole`` once it has been read.
+    """
     breaks = re.compile("\r\n|\r|\n" if delimiter is None else re.escape(delimiter))
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
     carry = ""
@@ -55,7 +61,7 @@ def _records(handle: io.BufferedIOBase, delimiter: str | None) -> Iterator[str]:
         carry = parts.pop() + ("\r" if hold else "")
         yield from parts
     parts = breaks.split(carry + decoder.decode(b"", final=True))
-    yield from parts if parts[-1] else parts[:-1]
+    yield from parts if parts[-1] and whole() else parts[:-1]
 
 
 def archive_rows(content: bytes, delimiter: str | None = None) -> Iterator[tuple]:
@@ -81,20 +87,150 @@ def archive_rows(content: bytes, delimiter: str | None = None) -> Iterator[tuple
     yield None, None, None, members, records
 
 
-def _reader(delimiter: str | None):
+class BrokenOff(Exception):
+    """The compressed data ends before its stream does."""
+
+
+def unpacked(content: bytes) -> Iterator[bytes]:
+    """The decompressed bytes of gzip data in pieces, up to the last one that still arrived.
+
+    Raises ``BrokenOff`` after them if the data ends early, and ``zlib.error`` where it is damaged.
+    """
+    rest = memoryview(content)
+    while rest:
+        stream = zlib.decompressobj(wbits=31)
+        for start in range(0, len(rest), READ_BYTES):
+            piece = rest[start : start + READ_BYTES]
+            while not stream.eof and (data := stream.decompress(piece, READ_BYTES)):
+                yield data
+                piece = stream.unconsumed_tail
+            if stream.eof:
+                break
+        if not stream.eof:
+            raise BrokenOff
+        # Further streams may follow, after zeros that fill up a block.
+        rest = rest[start + len(rest[start : start + READ_BYTES]) - len(stream.unused_data) :]
+        while rest and not rest[0]:
+            rest = rest[1:]
+
+
+class _Arrived:
+    """What arrived of a broken-off archive, as a file that is read from start to end."""
+
+    def __init__(self, content: bytes):
+        self._pieces = unpacked(content)
+        self._held = memoryview(b"")
+        self._position = 0
+
+    def tell(self) -> int:
+        return self._position
+
+    def read(self, size: int) -> bytes:
+        found = []
+        while size > 0 and (self._held or self._next_piece()):
+            found.append(self._held[:size])
+            self._held = self._held[size:]
+            size -= len(found[-1])
+            self._position += len(found[-1])
+        return b"".join(found)
+
+    def seek(self, position: int) -> None:
+        while self._position < position and self.read(min(position - self._position, READ_BYTES)):
+            pass
+
+    def _next_piece(self) -> bool:
+        try:
+            self._held = memoryview(next(self._pieces, b""))
+        except BrokenOff:
+            pass
+        return bool(self._held)
+
+
+class _ArrivedMember:
+    """The data of one member, as far as it arrived."""
+
+    def __init__(self, stream: _Arrived, size: int):
+        self._stream = stream
+        self._missing = size
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(min(size, self._missing))
+        self._missing -= len(data)
+        return data
+
+    def whole(self) -> bool:
+        return self._missing == 0
+
+
+def is_broken_off(content: bytes) -> bool:
+    """Whether gzip data is sound as far as it goes, but ends before its stream does."""
+    try:
+        for _ in unpacked(content):
+            pass
+    except BrokenOff:
+        return True
+    except zlib.error:
+        pass
+    return False
+
+
+def _starts_as_tar(content: bytes) -> bool:
+    """Whether the first block, if it arrived whole, is a tar header or the end mark of an empty archive."""
+    block = _Arrived(content).read(tarfile.BLOCKSIZE)
+    if len(block) < tarfile.BLOCKSIZE or not any(block):
+        return True
+    try:
+        return bool(tarfile.TarInfo.frombuf(block, "utf-8", "surrogateescape"))
+    except tarfile.HeaderError:
+        return False
+
+
+def recovered_rows(content: bytes) -> Iterator[tuple]:
+    """Rows as of :func:`archive_rows` for what a broken-off archive still holds.
+
+    Other archives, and broken-off data that is no tar file, give no row at all. A line
+    counts if its end arrived, or its whole member.
+    """
+    if not is_broken_off(content) or not _starts_as_tar(content):
+        return
+    members = records = 0
+    stream = _Arrived(content)
+    try:
+        with tarfile.open(fileobj=stream, mode="r:") as archive:
+            for member in archive:
+                if member.isfile():
+                    members += 1
+                    data = _ArrivedMember(stream, member.size)
+                    for number, value in enumerate(_records(data, None, data.whole), start=1):
+                        records += 1
+                        yield member.name, number, value, None, None
+    except tarfile.TarError:
+        pass  # the break
+    yield None, None, None, members, records
+
+
+def _reader(rows_of: Callable[[bytes], Iterator[tuple]]):
     names = [field.split()[0] for field in ROW_SCHEMA.split(", ")]
     kinds = [pa.string() if field.endswith("string") else pa.int64() for field in ROW_SCHEMA.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive_id, name, content in zip(*(batch.column(i) for i in range(3))):
-                rows = ((archive_id.as_py(), name.as_py(), *row) for row in archive_rows(content.as_py(), delimiter))
+                rows = ((archive_id.as_py(), name.as_py(), *row) for row in rows_of(content.as_py()))
                 while held := list(islice(rows, BATCH_ROWS)):
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names=names)
 
     return read
 
 
+def _rows(archives: DataFrame, rows_of: Callable[[bytes], Iterator[tuple]]) -> DataFrame:
+    # One archive is one unit of work: spread archives over tasks by id so a few large
+    # archives do not share a task.
+    n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
+    spread = archives.select("archive_id", "archive_name", "content").repartition(n, "archive_id")
+    return spread.mapInArrow(_reader(rows_of), ROW_SCHEMA)
+
+
 def read_archives(archives: DataFrame, delimiter: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Lines of all readable archives, and one row per archive with its state.
 
@@ -102,12 +238,8 @@ def read_archives(archives: DataFrame, delimiter: str | None = None) -> tuple[Da
     ``archive_id, archive_name, readable, members, lines``, with zeros when unreadable.
     With a ``delimiter``, members are split there instead of at line ends.
     """
-    # One archive is one unit of work: spread archives over tasks by id so a few large
-    # archives do not share a task.
-    spark = archives.sparkSession
-    n = max(1, spark.sparkContext.defaultParallelism)
-    spread = archives.select("archive_id", "archive_name", "content").repartition(n, "archive_id")
-    rows = materialize(spread.mapInArrow(_reader(delimiter), ROW_SCHEMA), fresh_dir(spark, "archive-rows"))
+    rows = _rows(archives, lambda content: archive_rows(content, delimiter))
+    rows = materialize(rows, fresh_dir(archives.sparkSession, "archive-rows"))
     ends = rows.where(F.col("members").isNotNull())
     readable = F.col("members") != UNREADABLE
     unreadable = ends.where(~readable).select("archive_id")
@@ -119,6 +251,20 @@ def read_archives(archives: DataFrame, delimiter: str | None = None) -> tuple[Da
     return lines, states
 
 
+def read_broken_archives(archives: DataFrame, dest: str) -> tuple[DataFrame, DataFrame]:
+    """Lines that broken-off archives still hold, and one row per such archive.
+
+    Both are written under ``dest`` in one pass. Lines are as of :func:`read_archives`;
+    archives are ``archive_id, archive_name, lines``, those without a line included.
+    """
+    part = F.when(F.col("members").isNull(), "lines").otherwise("archives")
+    rows = _rows(archives, recovered_rows).withColumn("part", part)
+    rows.write.partitionBy("part").parquet(dest)
+    written = archives.sparkSession.read.schema(f"{ROW_SCHEMA}, part string").parquet(dest)
+    lines = written.where("part = 'lines'").select(*LINE_COLUMNS)
+    return lines, written.where("part = 'archives'").select("archive_id", "archive_name", "lines")
+
+
 def content_digest(archives: DataFrame) -> DataFrame:
     """``archive_id, archive_name, landed_at`` with a SHA-256 digest and length of the content."""
     return archives.select(

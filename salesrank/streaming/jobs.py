@@ -6,10 +6,13 @@ under the session's shared folder, so a stopped job resumes where it left off.
 
 Streams keep no state of their own. Each micro-batch is written by ``foreachBatch`` to
 partitions named after its batch id, so a batch replayed after a restart overwrites its
-own output instead of adding to it. Two tables take the place of state:
+own output instead of adding to it. These tables take the place of state:
 
 * ``keys`` records which lines have been taken in. A batch drops lines that earlier
-  batches hold, looking only at the keys of the files that occur in it (:func:`fresh_rows`).
+  batches hold, reading only the parts of the table that the batch's own files fall into
+  (:func:`fresh_rows`).
+* Visits are kept as stretches of time, which can be merged again and again
+  (:func:`merged_visits`). A batch reads those that its lines may touch.
 * Running totals are sums, so a batch adds its own partial sums. Every
   ``FOLD_BATCHES`` batches the sums so far are folded into one snapshot
   (:func:`add_sums`, :func:`current_sums`).
@@ -19,14 +22,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesrank.functions import retail as R
 from salesrank.functions import weblog as W
 from salesrank.functions.text import strict_int
 from salesrank.operators import orders
-from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, RETAIL_CHECKED, instant, local_time
+from salesrank.operators.sessions import bucket_of
+from salesrank.plans.sql_fragments import DISTINCT_LINES, ORDER_ITEMS, RETAIL_CHECKED, instant, local_time, param, whole_int
 from salesrank.session import cut_lineage, fresh_dir, read_or_empty
 from salesrank.sources import archives
 from salesrank.sources.tables import (
@@ -41,6 +45,7 @@ from salesrank.sources.tables import (
 
 
 FOLD_BATCHES = 20
+KEY_PARTS = 64
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
@@ -64,17 +69,17 @@ def _write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) ->
 def fresh_rows(batch: DataFrame, batch_id: int, keys: list[str], work: str) -> DataFrame:
     """Rows of a batch whose keys occur in no earlier batch, each once; records their keys.
 
-    The first key column names the file or object a row came from. Only earlier keys of
-    the batch's own files are compared.
+    The first key column names the file or object a row came from. Keys are stored in
+    ``KEY_PARTS`` parts by its hash, so a batch reads only the parts of its own files.
     """
     spark = batch.sparkSession
     schema = ", ".join(f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys)
-    earlier = read_or_empty(spark, f"{work}/keys", f"{schema}, batch_id bigint").where(F.col("batch_id") < batch_id)
-    rows = batch.dropDuplicates(keys)
-    if len(keys) > 1:
-        earlier = earlier.join(rows.select(keys[0]).distinct(), keys[0], "left_semi")
-    fresh = cut_lineage(rows.join(earlier, keys, "left_anti"))
-    _write_batch(fresh.select(*keys), f"{work}/keys", batch_id)
+    part = F.pmod(F.xxhash64(keys[0]), F.lit(KEY_PARTS)).cast("int")
+    parts = [row[0] for row in batch.select(part).distinct().collect()]
+    earlier = read_or_empty(spark, f"{work}/keys", f"{schema}, batch_id bigint, part int")
+    earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("part").isin(parts))
+    fresh = cut_lineage(batch.dropDuplicates(keys).join(earlier, keys, "left_anti").select(*batch.columns))
+    _write_batch(fresh.select(*keys, part.alias("part")), f"{work}/keys", batch_id, "part")
     return fresh
 
 
@@ -221,6 +226,116 @@ def incremental_retail_load(spark: SparkSession, data_dir: str, work: str | None
     return read_or_empty(spark, f"{work}/typed", typed_schema).select(*columns)
 
 
+VISIT_SCHEMA = (
+    "visitor string, first timestamp, last timestamp, last_order timestamp, carts array<struct<at: timestamp, pid: string>>"
+)
+REPORT_SCHEMA = "visitor string, visit_end timestamp, last_cart timestamp, pids array<string>"
+
+
+def visit_parts(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """Stretches of visits from log lines: first and last line, last order, and the carts after it.
+
+    ``lines`` has ``visitor``, ``at``, ``ordered`` and the valid ``pids`` put in a cart, if any.
+    Lines in one time bucket no longer than the gap belong together, so a busy visitor is summed
+    up bucket by bucket.
+    """
+    bucket = bucket_of("at", gap_seconds).alias("_bucket")
+    times = lines.groupBy("visitor", bucket).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.when(F.col("ordered"), F.col("at"))).alias("last_order")
+    )
+    carted = lines.where(F.size("pids") > 0).select("visitor", bucket, "at", F.explode("pids").alias("pid"))
+    latest = carted.groupBy("visitor", "_bucket", "pid").agg(F.max("at").alias("at"))
+    carts = latest.groupBy("visitor", "_bucket").agg(F.collect_list(F.struct("at", "pid")).alias("carts"))
+    none = F.array().cast("array<struct<at: timestamp, pid: string>>")
+    return times.join(carts, ["visitor", "_bucket"], "left").select(
+        "visitor", "first", "last", "last_order", F.coalesce("carts", none).alias("carts")
+    )
+
+
+def merged_visits(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Whole visits from stretches that may overlap, repeat or contain one another.
+
+    A visit is ``fresh`` if any of its stretches is. Merging a visit with stretches it was made from gives the same visit, so outdated
+    records of a visit do no harm.
+    """
+    by_time = Window.partitionBy("visitor").orderBy("first")
+    until = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.unix_micros("first") - F.unix_micros(until) > gap_seconds * 1_000_000, F.lit(True))
+    numbered = parts.withColumn("_starts", starts.cast("int")).withColumn(
+        "_visit", F.sum("_starts").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    visits = numbered.groupBy("visitor", "_visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("last_order").alias("last_order"),
+        F.array_distinct(F.flatten(F.collect_list("carts"))).alias("carts"), F.max("fresh").alias("fresh"),
+    )
+    left = F.filter("carts", lambda cart: F.col("last_order").isNull() | (cart["at"] > F.col("last_order")))
+    return visits.select("visitor", "first", "last", "last_order", left.alias("carts"), "fresh")
+
+
+def _day(time: str):
+    """Number of the UTC day, to store visits and reports by."""
+    return F.floor(F.unix_seconds(time) / 86400).cast("int")
+
+
+def _standing(reports: DataFrame) -> DataFrame:
+    """The last report on each visit, without those that were withdrawn."""
+    last = reports.groupBy("visitor", "visit_end").agg(F.max_by(F.struct("last_cart", "pids"), "batch_id").alias("_r"))
+    return last.select("visitor", "visit_end", "_r.last_cart", "_r.pids").where(F.col("pids").isNotNull())
+
+
+def streaming_abandoned_carts(spark: SparkSession, data_dir: str, work: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Carts left without an order by visitors who went idle, reported once their visit has ended.
+
+    A visit has ended when the log has gone on for more than ``gap_minutes`` after its last
+    line. Each batch appends to ``work/reports`` what is new: a report, a corrected one, or one
+    with null ``pids`` that withdraws an earlier one because a late line continued the visit or
+    ordered. However late a line is, it counts at its own time; a batch reads stored visits back
+    to its earliest line. Returns the reports that stand.
+    """
+    work = work or fresh_dir(spark, "stream_abandoned_carts")
+    gap = gap_minutes * 60
+    stored = "batch_id bigint, day int"
+
+    def since(table: str, schema: str, column: str, batch_id: int, micros: int) -> DataFrame:
+        """Rows that earlier batches stored, from a time on."""
+        rows = read_or_empty(spark, f"{work}/{table}", f"{schema}, {stored}").where(F.col("batch_id") < batch_id)
+        return rows.where((F.col("day") >= micros // 86_400_000_000) & (F.unix_micros(column) >= micros))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        carted = F.when(F.col("value").contains(W.CART_TOKEN), W.param("value", "plist"))
+        parsed = W.with_time_text(batch).select(
+            *LINE_KEY, W.param("value", "erUid").alias("visitor"), W.instant_from_text(F.col(W.TIME_TEXT)).alias("at"),
+            W.is_order("value").alias("ordered"), orders.valid_pids(carted).alias("pids"),
+        )
+        lines = fresh_rows(parsed.transform(keep((F.col("visitor") != "") & F.col("at").isNotNull())), batch_id, LINE_KEY, work)
+        earliest, latest = lines.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
+        if earliest is None:
+            return
+        clock = read_or_empty(spark, f"{work}/clock", "latest bigint, batch_id bigint").where(F.col("batch_id") < batch_id)
+        before = clock.agg(F.max("latest")).first()[0]
+        now = latest if before is None else max(latest, before)
+        # From here on, visits were still open before this batch or may be continued by its lines.
+        bound = min(earliest, now if before is None else before) - gap * 1_000_000
+        known = since("visits", VISIT_SCHEMA, "last", batch_id, bound).drop("batch_id", "day").withColumn("fresh", F.lit(False))
+        parts = visit_parts(lines, gap).withColumn("fresh", F.lit(True))
+        visits = cut_lineage(merged_visits(parts.unionByName(known), gap))
+        _write_batch(visits.where("fresh").drop("fresh").withColumn("day", _day("last")), f"{work}/visits", batch_id, "day")
+
+        ended = visits.where((F.unix_micros("last") < now - gap * 1_000_000) & (F.size("carts") > 0))
+        due = ended.select(
+            "visitor", F.col("last").alias("visit_end"), F.array_max("carts")["at"].alias("last_cart"),
+            F.array_sort(F.array_distinct(F.col("carts")["pid"])).alias("pids"),
+        )
+        standing = _standing(since("reports", REPORT_SCHEMA, "visit_end", batch_id, bound))
+        said = standing.select("visitor", "visit_end", F.struct("last_cart", "pids").alias("said"))
+        news = due.join(said, ["visitor", "visit_end"], "full").where(~F.struct("last_cart", "pids").eqNullSafe(F.col("said")))
+        _write_batch(news.drop("said").withColumn("day", _day("visit_end")), f"{work}/reports", batch_id, "day")
+        _write_batch(spark.createDataFrame([(now,)], "latest bigint"), f"{work}/clock", batch_id)
+
+    _run(table_stream(spark, data_dir, "weblog", WEBLOG_SCHEMA), work, write)
+    return _standing(read_or_empty(spark, f"{work}/reports", f"{REPORT_SCHEMA}, {stored}"))
+
+
 # Reference SQL (DuckDB dialect): the final state each stream must reach, computed in
 # one batch query over the whole table.
 STREAMING_TOP_PRODUCTS_SQL = f"""
@@ -253,3 +368,22 @@ INCREMENTAL_RETAIL_LOAD_SQL = f"""
 WITH {RETAIL_CHECKED}
 SELECT src_file, line_no, day, item, num, cost, price FROM rows
 """
+
+STREAMING_ABANDONED_CARTS_SQL = f"""
+WITH lines AS ({DISTINCT_LINES}),
+e AS (SELECT value, {param('erUid')} AS visitor, {instant()} AS ts FROM lines),
+gaps AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY visitor ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+         FROM e WHERE visitor <> '' AND ts IS NOT NULL),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY visitor ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM gaps),
+ends AS (SELECT visitor, visit, max(ts) AS visit_end, max(ts) FILTER (WHERE contains(value, ';act=order;')) AS last_order
+         FROM v GROUP BY visitor, visit),
+toks AS (SELECT visitor, visit, ts, string_split(rtrim({param('plist')}, ','), ',') AS t FROM v
+         WHERE contains(value, ';act=cart;') AND rtrim({param('plist')}, ',') <> ''),
+idx AS (SELECT visitor, visit, ts, t, unnest(range(0, (len(t) + 1) // 3)) AS i FROM toks),
+carts AS (SELECT visitor, visit, ts, t[3 * i + 1] AS pid FROM idx
+          WHERE {whole_int('t[3 * i + 2]')} IS NOT NULL AND {whole_int('t[3 * i + 3]')} IS NOT NULL)
+SELECT visitor, visit_end, max(ts) AS last_cart, list_sort(list(DISTINCT pid)) AS pids
+FROM carts JOIN ends USING (visitor, visit)
+WHERE (last_order IS NULL OR ts > last_order) AND visit_end < (SELECT max(ts) FROM v) - INTERVAL 30 MINUTE
+GROUP BY visitor, visit_end
+"""

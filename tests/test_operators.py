@@ -1,8 +1,11 @@
 """Scans, sessions, numbering and text helpers against brute-force versions."""
 
+import gzip
 import io
+import os
 import random
 import tarfile
+import zlib
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from salesrank.functions.text import percent_decode, split_words
 from salesrank.operators import ordered, ranking, sessions
 from salesrank.plans.words import count_words
-from salesrank.sources.archives import archive_rows, read_archives
+from salesrank.sources.archives import archive_rows, read_archives, read_broken_archives, recovered_rows
 
 
 def test_max_before_and_previous_value_cross_chunks(spark):
@@ -111,6 +114,40 @@ def tar_gz(members, crlf=False):
     return buf.getvalue()
 
 
+def test_broken_off_archives_give_what_arrived(spark, scratch):
+    texts = [("logs/a", "".join(f"line {i * i}\r\n" for i in range(300)) + "end"), ("logs/" + "long" * 40, "größe\r\n" * 90), ("c", "x" * 512)]
+    content = tar_gz(texts)
+    plain = gzip.decompress(content)
+    starts = [plain.index(text.encode()) for _, text in texts]
+    for cut in [*range(1, 40), *range(40, len(content), 7), len(content) - 1]:
+        arrived = zlib.decompressobj(wbits=31).decompress(content[:cut])
+        expected = []
+        for (name, text), start in zip(texts, starts):
+            data = arrived[start : start + len(text.encode())]
+            lines = data.decode(errors="replace").replace("\r\n", "\n").replace("\r", "\n").split("\n")
+            last = lines.pop()
+            lines += [last] if last and len(data) == len(text.encode()) else []
+            expected += [(name, number, value) for number, value in enumerate(lines, start=1)]
+        *lines, end = recovered_rows(content[:cut])
+        assert [row[:3] for row in lines] == expected, cut
+        assert end[4] == len(expected)
+    half = content[: len(content) // 2]
+    # Made-up damage: wrong bytes before the break, a wrong checksum, and data that is no archive.
+    damaged = half[:60] + bytes(40) + half[100:]
+    others = [content, damaged, content[:-8] + bytes(8), gzip.compress(b"text" * 4000 + os.urandom(900))[:-50], b"", b"text"]
+    assert all(list(recovered_rows(other)) == [] for other in others)
+    assert list(recovered_rows(content + half))[-1][4] == 300 + 1 + 90 + 1
+
+    rows = [(1, "whole", content), (2, "half", half), (3, "half_copy", half), (4, "start", content[:20])]
+    df = spark.createDataFrame(rows, "archive_id bigint, archive_name string, content binary")
+    lines, archives = read_broken_archives(df, f"{scratch}/salvaged")
+    found = list(recovered_rows(half))[:-1]
+    assert sorted((r.archive_name, r.member, r.line_no, r.value) for r in lines.collect()) == sorted(
+        (name, *row[:3]) for name in ("half", "half_copy") for row in found
+    )
+    assert {(r.archive_name, r.lines) for r in archives.collect()} == {("half", len(found)), ("half_copy", len(found)), ("start", 0)}
+
+
 def test_tar_archives(spark):
     good = tar_gz([("logs/a", "l1\nl2\n"), ("logs/b", "m1\r\nm2")])
     assert list(archive_rows(good))[-1][3:] == (2, 4)

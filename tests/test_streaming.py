@@ -81,3 +81,50 @@ def test_archives_and_retail_lines_arrive_in_parts(spark, scratch):
     assert sorted((r.src_file, r.line_no, r.item, r.num, r.price) for r in loaded) == [
         ("a.csv", 1, "20000001", 2, 14), ("b.csv", 1, "20000001", 2, 14)
     ]
+
+
+def test_late_lines_correct_and_withdraw_abandoned_carts(spark, scratch):
+    src, work = f"{scratch}/src", f"{scratch}/work"
+
+    def line(offset, clock, fragment, visitor):
+        return ("f", offset, log_line(fragment, f"03/Mar/2031:{clock}:00 +0000", visitor))
+
+    def standing():
+        rows = jobs.streaming_abandoned_carts(spark, src, work).collect()
+        return {(r.visitor, f"{r.visit_end:%H:%M}", f"{r.last_cart:%H:%M}", *r.pids) for r in rows}
+
+    def said():
+        reports = spark.read.parquet(f"{work}/reports")
+        return [(r.visitor, f"{r.visit_end:%H:%M}", r.pids) for r in reports.orderBy("batch_id", "visitor", "visit_end").collect()]
+
+    cart = ";act=cart;plist=P2,1,5,P1,2,5,P9,x,5;"
+    _land(spark, src, [
+        line(0, "10:00", cart, "a"), line(1, "10:10", ";act=view;", "a"), line(2, "10:00", cart, "b"),
+        line(3, "10:05", cart, "c"), line(4, "10:05", ";act=order;plist=;", "c"), line(5, "10:40", ";act=view;", "d"),
+    ])
+    # The last line is 30 minutes after the end of a's visit, so only b has gone.
+    assert standing() == {("b", "10:00", "10:00", "P1", "P2")}
+    _land(spark, src, [line(5, "10:40", ";act=view;", "d"), line(6, "10:41", ";act=view;", "d")])
+    first = {("a", "10:10", "10:00", "P1", "P2"), ("b", "10:00", "10:00", "P1", "P2")}
+    assert standing() == first
+    assert standing() == first
+    reported = said()
+    assert reported == [("b", "10:00", ["P1", "P2"]), ("a", "10:10", ["P1", "P2"])]
+    # Late: an order of b, a further cart of a within its visit, and a view that continues it.
+    _land(spark, src, [line(7, "10:20", ";act=order;", "b"), line(8, "10:08", ";act=cart;plist=P3,1,1;", "a"), line(9, "12:00", ";act=view;", "d")])
+    assert standing() == {("a", "10:10", "10:08", "P1", "P2", "P3")}
+    _land(spark, src, [line(10, "10:30", ";act=view;", "a")])
+    assert standing() == {("a", "10:30", "10:08", "P1", "P2", "P3")}
+    assert said()[len(reported):] == [
+        ("a", "10:10", ["P1", "P2", "P3"]), ("b", "10:00", None), ("a", "10:10", None), ("a", "10:30", ["P1", "P2", "P3"])
+    ]
+
+
+def test_abandoned_carts_in_parts_equal_all_at_once(spark, data_root, scratch):
+    log = spark.read.parquet(str(data_root / "sf0.001" / "weblog.parquet"))
+    for part in log.randomSplit([0.4, 0.3, 0.3], seed=3):
+        part.write.mode("append").parquet(f"{scratch}/weblog.parquet")
+        parts = jobs.streaming_abandoned_carts(spark, scratch, f"{scratch}/work").collect()
+    whole = jobs.streaming_abandoned_carts(spark, str(data_root / "sf0.001")).collect()
+    assert len(whole) > 0
+    assert sorted(parts) == sorted(whole)
