@@ -13,14 +13,13 @@ from salesrank.functions import weblog as W
 from salesrank.operators import orders, ranking
 from salesrank.session import ensure_absent, fresh_dir
 from salesrank.sinks.files import materialize, write_ranked_report
-from salesrank.sources.archives import content_digest, read_archives, read_broken_archives
+from salesrank.sources.archives import archive_states, content_digest, read_archives, read_broken_archives
 from salesrank.sources.tables import log_archives
 
 
 def scan_tar_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every regular member of each archive readable to its end."""
-    lines, _ = read_archives(log_archives(spark, data_dir))
-    return lines.select("archive_name", "member", "line_no", "value")
+    return read_archives(log_archives(spark, data_dir)).select("archive_name", "member", "line_no", "value")
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +41,7 @@ def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("_first.archive_name"),
         ).alias("same_as"),
     )
-    _, states = read_archives(archives)
-    return states.join(same, "archive_id").select("archive_id", "archive_name", "readable", "members", "lines", "same_as")
+    return archive_states(archives).join(same, "archive_id").select("archive_id", "archive_name", "readable", "members", "lines", "same_as")
 
 
 def land_archives(archives: DataFrame, dest: str) -> DataFrame:
@@ -54,9 +52,8 @@ def land_archives(archives: DataFrame, dest: str) -> DataFrame:
     """
     spark = archives.sparkSession
     ensure_absent(spark, dest)
-    lines, states = read_archives(archives)
-    lines.select("value").write.mode("errorifexists").text(dest)
-    summary = states.select(
+    read_archives(archives).select("value").write.mode("errorifexists").text(dest)
+    summary = archive_states(archives).select(
         "archive_name",
         F.when(F.col("readable"), "landed").otherwise("unreadable").alias("status"),
         F.col("lines").cast("bigint").alias("lines"),
@@ -83,8 +80,8 @@ def ingest_and_rank(spark: SparkSession, data_dir: str, k: int = 20, dest: str |
         status = land_archives(archives, dest)
         lines = spark.read.text(dest)
     else:
-        lines, states = read_archives(archives)
-        status = states.where(~F.col("readable")).select("archive_name", F.lit("unreadable").alias("status"))
+        lines = read_archives(archives)
+        status = archive_states(archives).where(~F.col("readable")).select("archive_name", F.lit("unreadable").alias("status"))
     status.where(F.col("status") == "unreadable").write.parquet(f"{out}/unreadable")
     # Every archived line counts, so identical archives under two names count twice;
     # there is no (file, offset) key to de-duplicate on.
@@ -112,7 +109,7 @@ def scan_delimited_records(spark: SparkSession, data_dir: str, delimiter: str =
     No record runs from one file into the next. Returns ``archive_name, member,
     record_no, value``.
     """
-    records, _ = read_archives(log_archives(spark, data_dir), delimiter)
+    records = read_archives(log_archives(spark, data_dir), delimiter)
     return records.select("archive_name", "member", F.col("line_no").alias("record_no"), "value")
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesrank.functions import weblog as W
@@ -42,8 +43,8 @@ VIEW_WEIGHT, CART_WEIGHT, ORDER_WEIGHT = 1.0, 3.0, 5.0
 # Products scored in one pass over all visitors.
 ITEM_BLOCK = 1 << 18
 
-# A bucket of products is compared in this many blocks each way.
-PAIR_BLOCKS = 4
+# Signatures of a bucket that one block holds, about.
+BUCKET_BLOCK = 1024
 
 
 def _numbered(values: DataFrame, column: str, out: str) -> DataFrame:
@@ -256,14 +257,30 @@ def minhash_signatures(members: DataFrame, key: str, member: str, hashes: int) -
     return members.groupBy(key).agg(F.count(F.lit(1)).alias("members"), *mins)
 
 
+def hash_digits(signature: str, hashes: int) -> list:
+    """The last four bits of each hash of a signature, sixteen hashes to a number."""
+    digit = lambda i: F.shiftleft(F.get(signature, F.lit(i)).bitwiseAND(15), 4 * (i % 16))
+    return [reduce(Column.bitwiseOR, map(digit, range(at, min(at + 16, hashes)))) for at in range(0, hashes, 16)]
+
+
+def differing_digits(a: Column, b: Column) -> Column:
+    """In how many of their sixteen four-bit digits two numbers differ."""
+    bits = a.bitwiseXOR(b)
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+    return F.bit_count(bits.bitwiseAND(0x1111111111111111))
+
+
 def similar_products(spark: SparkSession, data_dir: str, bands: int = 32, rows_per_band: int = 2, threshold: float = 0.5) -> DataFrame:
     """Pairs of products whose viewer sets have an estimated Jaccard similarity of ``threshold`` or more.
 
     Signatures have ``bands * rows_per_band`` MinHashes; products become candidates when
-    all hashes of some band agree, which a pair at 0.5 misses once in 10,000 times. Products seen by the very same visitors have the same
-    signature: they are compared once, as a set, and only paired up in the result. Within
-    a band's bucket each signature meets the others in blocks of both sides, so no task
-    holds a whole bucket's pairs.
+    all hashes of some band agree, which a pair at 0.5 misses once in 10,000 times. Products
+    seen by the very same visitors have the same signature: they are compared once, as a
+    set, and only paired up in the result. A band's bucket is split into blocks that meet
+    each other, so no task holds a large bucket. The join itself compares four bits of each
+    hash: it leaves out most pairs below the threshold and none above, so few pairs are
+    written for the full comparison.
     """
     hashes = bands * rows_per_band
     views = unique_lines(
@@ -274,16 +291,20 @@ def similar_products(spark: SparkSession, data_dir: str, bands: int = 32, rows_p
     signed = minhash_signatures(views.select("pid", "visitor").distinct(), "pid", "visitor", hashes)
     signature = F.array(*[f"h{i}" for i in range(hashes)])
     signed = cut_lineage(signed.select("pid", signature.alias("signature"), F.xxhash64(signature).alias("sig")))
-    distinct = signed.groupBy("sig").agg(F.first("signature").alias("signature"))
+    distinct = cut_lineage(signed.groupBy("sig").agg(F.first("signature").alias("signature")))
 
     band = lambda i: F.xxhash64(F.lit(i), F.slice("signature", i * rows_per_band + 1, rows_per_band))
-    rows = distinct.select("sig", F.explode(F.array(*[band(i) for i in range(bands)])).alias("bucket"))
-    block = F.pmod(F.xxhash64("sig"), F.lit(PAIR_BLOCKS)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(PAIR_BLOCKS - 1)))
-    shared = rows.join(rows.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
-    left = shared.select("bucket", F.col("sig").alias("a"), block.alias("i")).withColumn("j", every)
-    right = shared.select("bucket", F.col("sig").alias("b"), block.alias("j")).withColumn("i", every)
-    candidates = left.join(right, ["bucket", "i", "j"]).where("a < b").select("a", "b").distinct()
+    digits = F.array(*hash_digits("signature", hashes)).alias("digits")
+    rows = distinct.select("sig", digits, F.explode(F.array(*[band(i) for i in range(bands)])).alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET_BLOCK).alias("blocks"), F.count(F.lit(1)).alias("size"))
+    rows = rows.join(sizes.where("size > 1"), "bucket")
+    block = F.pmod(F.xxhash64("sig"), "blocks")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = rows.select("bucket", F.col("sig").alias("a"), F.col("digits").alias("da"), block.alias("i"), every.alias("j"))
+    right = rows.select("bucket", F.col("sig").alias("b"), F.col("digits").alias("db"), block.alias("j"), every.alias("i"))
+    differing = reduce(Column.__add__, [differing_digits(F.col("da")[k], F.col("db")[k]) for k in range(-(-hashes // 16))])
+    likely = (F.col("a") < F.col("b")) & (differing <= hashes * (1 - threshold))
+    candidates = left.join(right, ["bucket", "i", "j"]).where(likely).select("a", "b").distinct()
     one = distinct.select(F.col("sig").alias("a"), F.col("signature").alias("sa"))
     other = distinct.select(F.col("sig").alias("b"), F.col("signature").alias("sb"))
     equal = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda x: x["sa"] == x["sb"]))

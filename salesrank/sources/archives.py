@@ -2,11 +2,11 @@
 
 Archives arrive as rows of ``(archive_id, archive_name, landed_at, content)``. Spark
 distributes the rows; inside each task, Python's ``tarfile`` streams through one archive
-at a time and emits its lines in bounded batches, then one row with the archive's state.
-The rows are written once, so each archive is decompressed once; lines of archives that
-turn out to be unreadable are left out afterwards. An archive is readable when its gzip
-stream ends properly, length and checksum included. Lines split at LF, CR or CRLF; a
-last line without an end still counts.
+at a time. An archive is readable when its gzip stream ends properly, length and checksum
+included. That shows only at its end, so a task reads an archive through before it emits
+the lines in bounded batches: decompressing twice costs less than storing all lines until
+it is known which of them count. Lines split at LF, CR or CRLF; a last line without an end
+still counts.
 
 Archives whose upload broke off can't be read to their end, but what arrived of them can
 be unpacked up to the break (:func:`read_broken_archives`).
@@ -22,22 +22,21 @@ import sys
 import tarfile
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrank.session import fresh_dir
-from salesrank.sinks.files import materialize
-
 # Functions of this module run in Python workers; ship them by value so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_SCHEMA = "archive_id bigint, archive_name string, member string, line_no bigint, value string, members bigint, lines bigint"
 LINE_COLUMNS = ["archive_id", "archive_name", "member", "line_no", "value"]
+LINE_SCHEMA = "archive_id bigint, archive_name string, member string, line_no bigint, value string"
 
 BATCH_ROWS = 50_000
 READ_BYTES = 1 << 20
@@ -45,8 +44,8 @@ UNREADABLE = -1
 _READ_ERRORS = (tarfile.TarError, EOFError, OSError, zlib.error, ValueError)
 
 
-def _records(handle, delimiter: str | None, whole: Callable[[], bool] = lambda: True) -> Iterator[str]:
-    """Records of one member, read in 1 MiB pieces; by default its lines.
+def _records(handle, delimiter: str | None, whole: Callable[[], bool] = lambda: True) -> Iterator[list[str]]:
+    """Records of one member, a list for each 1 MiB that is read; by default its lines.
 
     A last record without an end counts if the member is ``whole`` once it has been read.
     """
@@ -59,32 +58,32 @@ def _records(handle, delimiter: str | None, whole: Callable[[], bool] = lambda:
         hold = delimiter is None and carry.endswith("\r")
         parts = breaks.split(carry[:-1] if hold else carry)
         carry = parts.pop() + ("\r" if hold else "")
-        yield from parts
+        yield parts
     parts = breaks.split(carry + decoder.decode(b"", final=True))
-    yield from parts if parts[-1] and whole() else parts[:-1]
+    yield parts if parts[-1] and whole() else parts[:-1]
 
 
-def archive_rows(content: bytes, delimiter: str | None = None) -> Iterator[tuple]:
-    """``(member, number, value, None, None)`` for each record of an archive, as far as it can be read.
+def _members(content: bytes, delimiter: str | None) -> Iterator[tuple[str, Iterator[list[str]]]]:
+    """Name and records of each regular member; fails at latest after the last one if the archive is damaged."""
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+        with tarfile.open(fileobj=stream, mode="r|") as archive:
+            for member in archive:
+                if member.isfile():
+                    yield member.name, _records(archive.extractfile(member), delimiter)
+        while stream.read(READ_BYTES):  # up to the checksum behind the last member
+            pass
 
-    The last row is ``(None, None, None, members, records)``, with ``UNREADABLE`` members
-    if the archive can't be read to its end.
-    """
+
+def archive_state(content: bytes, delimiter: str | None = None) -> tuple[int, int]:
+    """Number of members and of their records; ``UNREADABLE`` members if the archive can't be read to its end."""
     members = records = 0
     try:
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-            with tarfile.open(fileobj=stream, mode="r|") as archive:
-                for member in archive:
-                    if member.isfile():
-                        members += 1
-                        for number, value in enumerate(_records(archive.extractfile(member), delimiter), start=1):
-                            records += 1
-                            yield member.name, number, value, None, None
-            while stream.read(READ_BYTES):  # up to the checksum behind the last member
-                pass
+        for _, found in _members(content, delimiter):
+            members += 1
+            records += sum(map(len, found))
     except _READ_ERRORS:
-        members, records = UNREADABLE, 0
-    yield None, None, None, members, records
+        return UNREADABLE, 0
+    return members, records
 
 
 class BrokenOff(Exception):
@@ -186,8 +185,9 @@ def _starts_as_tar(content: bytes) -> bool:
 
 
 def recovered_rows(content: bytes) -> Iterator[tuple]:
-    """Rows as of :func:`archive_rows` for what a broken-off archive still holds.
+    """``(member, number, value, None, None)`` for each line that a broken-off archive still holds.
 
+    The last row is ``(None, None, None, members, lines)``.
     Other archives, and broken-off data that is no tar file, give no row at all. A line
     counts if its end arrived, or its whole member.
     """
@@ -201,7 +201,7 @@ def recovered_rows(content: bytes) -> Iterator[tuple]:
                 if member.isfile():
                     members += 1
                     data = _ArrivedMember(stream, member.size)
-                    for number, value in enumerate(_records(data, None, data.whole), start=1):
+                    for number, value in enumerate(chain.from_iterable(_records(data, None, data.whole)), start=1):
                         records += 1
                         yield member.name, number, value, None, None
     except tarfile.TarError:
@@ -223,32 +223,48 @@ def _reader(rows_of: Callable[[bytes], Iterator[tuple]]):
     return read
 
 
-def _rows(archives: DataFrame, rows_of: Callable[[bytes], Iterator[tuple]]) -> DataFrame:
+def _line_reader(delimiter: str | None):
+    """The records of readable archives, a batch for each 1 MiB that is read."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive_id, name, content in zip(*(batch.column(i) for i in range(3))):
+                data = content.as_py()
+                if archive_state(data, delimiter)[0] == UNREADABLE:
+                    continue
+                for member, found in _members(data, delimiter):
+                    number = 1
+                    for values in found:
+                        same = [pa.repeat(x, len(values)) for x in (archive_id, name, pa.scalar(member))]
+                        numbers = pa.array(np.arange(number, number + len(values)))
+                        yield pa.record_batch([*same, numbers, pa.array(values, pa.string())], names=LINE_COLUMNS)
+                        number += len(values)
+
+    return read
+
+
+def _spread(archives: DataFrame) -> DataFrame:
     # One archive is one unit of work: spread archives over tasks by id so a few large
     # archives do not share a task.
     n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
-    spread = archives.select("archive_id", "archive_name", "content").repartition(n, "archive_id")
-    return spread.mapInArrow(_reader(rows_of), ROW_SCHEMA)
+    return archives.select("archive_id", "archive_name", "content").repartition(n, "archive_id")
 
 
-def read_archives(archives: DataFrame, delimiter: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Lines of all readable archives, and one row per archive with its state.
+def read_archives(archives: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """Lines of all readable archives: ``archive_id, archive_name, member, line_no, value``.
 
-    Lines are ``archive_id, archive_name, member, line_no, value``; states are
-    ``archive_id, archive_name, readable, members, lines``, with zeros when unreadable.
     With a ``delimiter``, members are split there instead of at line ends.
     """
-    rows = _rows(archives, lambda content: archive_rows(content, delimiter))
-    rows = materialize(rows, fresh_dir(archives.sparkSession, "archive-rows"))
-    ends = rows.where(F.col("members").isNotNull())
-    readable = F.col("members") != UNREADABLE
-    unreadable = ends.where(~readable).select("archive_id")
-    lines = rows.where(F.col("members").isNull()).join(unreadable, "archive_id", "left_anti").select(*LINE_COLUMNS)
-    states = ends.select(
-        "archive_id", "archive_name", readable.alias("readable"),
+    return _spread(archives).mapInArrow(_line_reader(delimiter), LINE_SCHEMA)
+
+
+def archive_states(archives: DataFrame) -> DataFrame:
+    """Per archive ``archive_id, archive_name, readable, members, lines``, with zeros when unreadable."""
+    ends = _spread(archives).mapInArrow(_reader(lambda content: iter([(None, None, None, *archive_state(content))])), ROW_SCHEMA)
+    return ends.select(
+        "archive_id", "archive_name", (F.col("members") != UNREADABLE).alias("readable"),
         F.greatest("members", F.lit(0)).alias("members"), "lines",
     )
-    return lines, states
 
 
 def read_broken_archives(archives: DataFrame, dest: str) -> tuple[DataFrame, DataFrame]:
@@ -258,7 +274,7 @@ def read_broken_archives(archives: DataFrame, dest: str) -> tuple[DataFrame, Dat
     archives are ``archive_id, archive_name, lines``, those without a line included.
     """
     part = F.when(F.col("members").isNull(), "lines").otherwise("archives")
-    rows = _rows(archives, recovered_rows).withColumn("part", part)
+    rows = _spread(archives).mapInArrow(_reader(recovered_rows), ROW_SCHEMA).withColumn("part", part)
     rows.write.partitionBy("part").parquet(dest)
     written = archives.sparkSession.read.schema(f"{ROW_SCHEMA}, part string").parquet(dest)
     lines = written.where("part = 'lines'").select(*LINE_COLUMNS)

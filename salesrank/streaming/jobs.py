@@ -199,8 +199,9 @@ def streaming_archive_ingest(spark: SparkSession, data_dir: str, work: str | Non
     columns = ["archive_id", "member", "line_no", "value"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines, states = archives.read_archives(fresh_rows(batch, batch_id, ["archive_id"], work))
-        _write_batch(lines.select(*columns), f"{work}/lines", batch_id)
+        landed = fresh_rows(batch, batch_id, ["archive_id"], work)
+        _write_batch(archives.read_archives(landed).select(*columns), f"{work}/lines", batch_id)
+        states = archives.archive_states(landed)
         _write_batch(states.where(~F.col("readable")).select("archive_id", "archive_name"), f"{work}/unreadable", batch_id)
 
     _run(table_stream(spark, data_dir, "log_archives", ARCHIVE_SCHEMA), work, write)

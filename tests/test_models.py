@@ -88,7 +88,9 @@ def test_similar_products_match_true_overlap(spark, sf):
                 assert (a, b) in found
 
 
-def test_every_pair_from_the_threshold_up_is_found(spark, data_root):
+@pytest.mark.parametrize("block", [4, 1024])
+def test_every_pair_from_the_threshold_up_is_found(spark, data_root, monkeypatch, block):
+    monkeypatch.setattr(models, "BUCKET_BLOCK", block)
     folder = str(data_root / "sf0.1")
     views = [(pid, visitor) for pid, visitors in _views(folder).items() for visitor in visitors]
     views = spark.createDataFrame(pd.DataFrame(views, columns=["pid", "visitor"]))
@@ -108,3 +110,16 @@ def test_products_with_one_shared_viewer_are_found(spark, scratch):
     spark.createDataFrame(rows, "log_file string, byte_offset bigint, value string").write.parquet(f"{scratch}/weblog.parquet")
     found = {(r.pid_a, r.pid_b, r.jaccard_estimate) for r in models.similar_products(spark, scratch).collect()}
     assert found == {(f"P{i}", f"P{j}", 1.0) for i in range(5) for j in range(i + 1, 5)}
+
+
+def test_few_pairs_below_the_threshold_are_compared_in_full(spark):
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(-(1 << 63), 1 << 63, size=(2, 200, 40))
+    equal = np.arange(200) % 41
+    b[np.arange(40) < equal[:, None]] = a[np.arange(40) < equal[:, None]]
+    pairs = spark.createDataFrame([(x.tolist(), y.tolist()) for x, y in zip(a, b)], "a array<long>, b array<long>")
+    differing = [models.differing_digits(x, y) for x, y in zip(models.hash_digits("a", 40), models.hash_digits("b", 40))]
+    found = np.array([sum(r) for r in pairs.select(*differing).collect()])
+    assert len(differing) == 3
+    assert all(found <= 40 - equal)
+    assert (40 - equal - found).mean() < 2

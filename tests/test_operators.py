@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesrank.functions.text import percent_decode, split_words
 from salesrank.operators import ordered, ranking, sessions
 from salesrank.plans.words import count_words
-from salesrank.sources.archives import archive_rows, read_archives, read_broken_archives, recovered_rows
+from salesrank.sources.archives import archive_state, archive_states, read_archives, read_broken_archives, recovered_rows
 
 
 def test_max_before_and_previous_value_cross_chunks(spark):
@@ -150,14 +150,14 @@ def test_broken_off_archives_give_what_arrived(spark, scratch):
 
 def test_tar_archives(spark):
     good = tar_gz([("logs/a", "l1\nl2\n"), ("logs/b", "m1\r\nm2")])
-    assert list(archive_rows(good))[-1][3:] == (2, 4)
+    assert archive_state(good) == (2, 4)
     # Made-up damage: cut in the middle, in the checksum, before it, and a wrong checksum.
     damaged = [good[: len(good) // 2], good[:-3], good[:-8], good[:-8] + bytes(4) + good[-4:]]
-    assert all(list(archive_rows(content))[-1][3:] == (-1, 0) for content in damaged)
+    assert all(archive_state(content) == (-1, 0) for content in damaged)
     rows = [(1, "one.tar.gz", good), (3, "one_copy.tar.gz", good)]
     rows += [(10 + i, f"cut{i}.tar.gz", content) for i, content in enumerate(damaged)]
     df = spark.createDataFrame(rows, "archive_id bigint, archive_name string, content binary")
-    lines, states = read_archives(df)
+    lines, states = read_archives(df), archive_states(df)
     assert sorted((r.archive_name, r.member, r.line_no, r.value) for r in lines.collect()) == sorted(
         (n, m, i, v) for n in ("one.tar.gz", "one_copy.tar.gz")
         for m, i, v in [("logs/a", 1, "l1"), ("logs/a", 2, "l2"), ("logs/b", 1, "m1"), ("logs/b", 2, "m2")]
@@ -170,5 +170,5 @@ def test_tar_archives(spark):
 def test_records_end_at_a_delimiter_or_with_their_file(spark):
     content = tar_gz([("a", "x||y\n|z"), ("b", "1||"), ("c", "")])
     df = spark.createDataFrame([(1, "one.tar.gz", content)], "archive_id bigint, archive_name string, content binary")
-    records, _ = read_archives(df, "||")
+    records = read_archives(df, "||")
     assert sorted((r.member, r.line_no, r.value) for r in records.collect()) == [("a", 1, "x"), ("a", 2, "y\n|z"), ("b", 1, "1")]
