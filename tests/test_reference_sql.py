@@ -9,10 +9,10 @@ from datetime import datetime, timezone
 import pytest
 from conftest import duck
 
-from salesrank.plans import catalog, retail, returning, revenue, sales_mart, stock, totals, traffic, words
+from salesrank.plans import catalog, prices, retail, returning, revenue, sales_mart, stock, totals, traffic, words
 from salesrank.streaming import jobs as streams
 
-MODULES = [revenue, traffic, retail, totals, words, catalog, streams, returning, sales_mart, stock]
+MODULES = [revenue, traffic, retail, totals, words, catalog, streams, returning, sales_mart, stock, prices]
 CASES = [
     (getattr(module, name[: -len("_SQL")].lower()), getattr(module, name))
     for module in MODULES
