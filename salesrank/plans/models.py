@@ -40,8 +40,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Interaction weights: an order says more than a cart, a cart more than a view.
 VIEW_WEIGHT, CART_WEIGHT, ORDER_WEIGHT = 1.0, 3.0, 5.0
 
-# Products scored in one pass over all visitors.
+# Products scored in one pass over all visitors, and those of them that are left out together.
 ITEM_BLOCK = 1 << 18
+ITEM_GROUP = 64
+
+# Visitors that one task finds products for, about, and those it looks at together.
+TASK_USERS = 1 << 15
+USER_BATCH = 1 << 11
 
 # Signatures of a bucket that one block holds, about.
 BUCKET_BLOCK = 1024
@@ -70,48 +75,103 @@ def interactions(log: DataFrame) -> DataFrame:
 def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """The ``k`` items with the largest score for each user, without those the user has seen.
 
-    ``users`` and ``items`` are factors ``(id, features)`` with items numbered from 0, a
-    score is the product of two, and ``seen`` has ``(user, item)``. Items are taken in
-    blocks of ``ITEM_BLOCK``. Each block passes all users once, and a user's best so far
-    go along. Neither a user's pairs nor the whole catalogue are ever in one place.
-    Returns ``user, item, score``.
+    ``users`` and ``items`` are factors ``(id, features)``, a score is the product of two,
+    and ``seen`` has ``(user, item)``. Items are taken in blocks of ``ITEM_BLOCK``, those
+    with the longest factors first. Each block passes all users once, and a user's best so
+    far go along. Within a block, groups of items that can't reach a user's best are left
+    out, so a user's work hardly grows with the catalogue. Neither a user's pairs nor the
+    whole catalogue are ever in one place. Returns ``user, item, score``.
     """
     spark = users.sparkSession
     state = "id int, features array<float>, items array<int>, scores array<float>"
-    nothing = [F.array().cast("array<int>").alias("items"), F.array().cast("array<float>").alias("scores")]
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    placed = ranking.number_all(items.select("id", "features", length.alias("length")), "length", ["id"], "place")
+    seen = cut_lineage(seen.join(placed.select(F.col("id").alias("item"), "place"), "item").select("user", "place"))
+    nothing = [F.array_repeat(F.lit(-1), k).alias("items"), F.array_repeat(F.lit(float("-inf")).cast("float"), k).alias("scores")]
     found = users.select("id", "features", *nothing)
-    count = items.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0] + 1
-    for start in range(0, count, ITEM_BLOCK):
-        inside = lambda column: F.col(column).between(start, start + ITEM_BLOCK - 1)
-        rows = items.where(inside("id")).select("id", "features").toArrow().sort_by("id")
-        factors = np.stack(rows.column("features").to_numpy()) if len(rows) else np.empty((0, 1), np.float32)
-        block = spark.sparkContext.broadcast((rows.column("id").to_numpy(), factors))
-        known = seen.where(inside("item")).groupBy("user").agg(F.collect_list("item").alias("seen"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-users.count() // TASK_USERS))
+    for start in range(1, placed.count() + 1, ITEM_BLOCK):
+        inside = F.col("place").between(start, start + ITEM_BLOCK - 1)
+        rows = placed.where(inside).select("place", "id", "features").toArrow().sort_by("place")
+        block = spark.sparkContext.broadcast(_grouped(rows.column("id").to_numpy(), np.stack(rows.column("features").to_numpy())))
+        known = seen.where(inside).groupBy("user").agg(F.collect_list((F.col("place") - start).cast("int")).alias("seen"))
         paired = found.join(known, F.col("id") == F.col("user"), "left").drop("user")
-        found = cut_lineage(paired.mapInArrow(_better_items(block, k), state))
-    return found.select(F.col("id").alias("user"), F.inline(F.arrays_zip("items", "scores")).alias("item", "score"))
+        found = cut_lineage(paired.repartition(tasks, "id").mapInArrow(_better_items(block, k), state))
+    best = found.select(F.col("id").alias("user"), F.inline(F.arrays_zip("items", "scores")).alias("item", "score"))
+    return best.where("item >= 0")
+
+
+def _grouped(ids: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Items, given by falling length, in groups of ``ITEM_GROUP`` with similar factors.
+
+    Returns the ids and factors in their new order, each item's new place, and the centre
+    and radius of each group. A user's score for an item is at most that of the centre
+    plus the radius times the user's length.
+    """
+    def halved(items: np.ndarray) -> list[np.ndarray]:
+        if len(items) <= ITEM_GROUP:
+            return [items]
+        middle = -(-len(items) // ITEM_GROUP) // 2 * ITEM_GROUP
+        widest = factors[items].var(axis=0).argmax()
+        items = items[np.argpartition(factors[items, widest], middle)]
+        return halved(items[:middle]) + halved(items[middle:])
+
+    # Long factors apart from short ones, or a few of them would widen every group.
+    ends = [0, *(ITEM_GROUP << i for i in range(len(ids).bit_length())), len(ids)]
+    shells = [np.arange(a, min(b, len(ids))) for a, b in zip(ends, ends[1:]) if a < len(ids)]
+    groups = [group for shell in shells for group in halved(shell)]
+    centres = np.stack([factors[group].mean(axis=0) for group in groups])
+    reach = [np.linalg.norm(factors[group] - centre, axis=1).max() for group, centre in zip(groups, centres)]
+    rounding = [1e-5 * np.linalg.norm(factors[group], axis=1).max() for group in groups]
+    order = np.concatenate(groups)
+    starts = np.cumsum([0, *map(len, groups)])
+    return ids[order], factors[order], np.argsort(order), starts, centres, np.float32(np.add(reach, rounding))
+
+
+def _packed(scores: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Numbers that sort by score, and among equal scores by falling item id."""
+    bits = (np.float32(scores) + np.float32(0)).view(np.int32).astype(np.int64)
+    return ((bits ^ (bits >> 63 & 0x7FFFFFFF)) << 32) + (0x7FFFFFFF - items.astype(np.int64))
+
+
+def _unpacked(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bits = packed >> 32
+    scores = (bits ^ (bits >> 63 & 0x7FFFFFFF)).astype(np.int32).view(np.float32)
+    return scores, (0x7FFFFFFF - (packed & 0xFFFFFFFF)).astype(np.int32)
 
 
 def _better_items(block, k: int):
     """Merge the best items of a block into the best so far."""
 
     def better(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, factors = block.value
-        for batch in batches:
-            best_items, best_scores = [], []
-            for user in batch.select(["features", "items", "scores", "seen"]).to_pylist() if len(ids) else []:
-                scores = factors @ np.array(user["features"], np.float32)
-                scores[np.searchsorted(ids, np.array(user["seen"] or [], ids.dtype))] = -np.inf
-                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-                near = near[scores[near] > -np.inf]
-                items, scores = np.r_[np.array(user["items"], ids.dtype), ids[near]], np.r_[np.float32(user["scores"]), scores[near]]
-                order = np.lexsort((items, -scores))[:k]
-                best_items.append(items[order])
-                best_scores.append(scores[order])
-            if len(ids):
-                columns = [pa.array(best_items, pa.list_(pa.int32())), pa.array(best_scores, pa.list_(pa.float32()))]
-            else:
-                columns = [batch.column("items"), batch.column("scores")]
+        ids, factors, places, starts, centres, radii = block.value
+        for batch in (whole.slice(at, USER_BATCH) for whole in batches for at in range(0, whole.num_rows, USER_BATCH)):
+            table = lambda name: batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1)
+            users, best = table("features"), _packed(table("scores"), table("items"))
+            best.sort(axis=1)
+            worst = _unpacked(best[:, 0])[0]
+            seen = batch.column("seen")
+            seen_by = np.repeat(np.arange(batch.num_rows), seen.value_lengths().fill_null(0).to_numpy())
+            seen_at = places[seen.flatten().to_numpy()]
+            order = seen_at.argsort()
+            seen_by, seen_at = seen_by[order], seen_at[order]
+            seen_starts = np.searchsorted(seen_at, starts)
+            bounds = centres @ users.T + radii[:, None] * np.linalg.norm(users, axis=1)
+            for i, bound in enumerate(bounds):
+                rows = np.flatnonzero(bound >= worst)
+                if not len(rows):
+                    continue
+                scores = users[rows] @ factors[starts[i] : starts[i + 1]].T
+                known = slice(seen_starts[i], seen_starts[i + 1])
+                at = np.searchsorted(rows, seen_by[known]).clip(max=len(rows) - 1)
+                here = rows[at] == seen_by[known]
+                scores[at[here], seen_at[known][here] - starts[i]] = -np.inf
+                up = scores.max(axis=1) >= worst[rows]
+                rows, found = rows[up], _packed(scores[up], ids[starts[i] : starts[i + 1]])
+                best[rows] = np.partition(np.hstack([best[rows], found]), -k, axis=1)[:, -k:]
+                worst[rows] = _unpacked(best[rows, 0])[0]
+            scores, items = _unpacked(best)
+            columns = [pa.array(list(items), pa.list_(pa.int32())), pa.array(list(scores), pa.list_(pa.float32()))]
             yield pa.record_batch([batch.column("id"), batch.column("features"), *columns], names=["id", "features", "items", "scores"])
 
     return better
@@ -122,8 +182,8 @@ def product_recommendations(
 ) -> DataFrame:
     """The ``k`` products per visitor that suit best and that they have not viewed, carted or ordered.
 
-    Alternating least squares learns factors of visitors and products, and every unseen
-    product of the catalogue is scored.
+    Alternating least squares learns factors of visitors and products. The result is that of
+    scoring every unseen product of the catalogue.
     """
     pairs = cut_lineage(interactions(weblog(spark, data_dir)))
     users = _numbered(pairs, "visitor", "user")

@@ -3,9 +3,11 @@
 import re
 from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from conftest import log_line
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -56,6 +58,36 @@ def test_best_unseen_equals_scoring_everything(spark, monkeypatch, block):
     assert set(map(tuple, models.best_unseen(table(users), table(items), known, 10).collect())) == expected
 
 
+def test_little_of_a_large_catalogue_is_scored_for_a_visitor(monkeypatch):
+    class Counted(np.ndarray):
+        scored = 0
+
+        def __getitem__(self, key):
+            rows = super().__getitem__(key)
+            Counted.scored += len(rows)
+            return rows
+
+    monkeypatch.setattr(models, "USER_BATCH", 1)
+    draw = np.random.default_rng(3)
+    users, items = (draw.normal(size=(n, 8)).astype(np.float32) for n in (50, 20_000))
+    items *= (1 / np.arange(1, 20_001, dtype=np.float32) ** 0.5)[:, None]
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    ids, factors, *groups = models._grouped(np.arange(20_000, dtype=np.int32), items)
+    block = SimpleNamespace(value=(ids, factors.view(Counted), *groups))
+    seen = [draw.choice(300, 100, replace=False) for _ in users]
+    batch = pa.record_batch({
+        "id": pa.array(range(50), pa.int32()), "features": pa.array(list(users), pa.list_(pa.float32())),
+        "items": pa.array([[-1] * 10] * 50, pa.list_(pa.int32())),
+        "scores": pa.array([[-np.inf] * 10] * 50, pa.list_(pa.float32())), "seen": pa.array(seen, pa.list_(pa.int32())),
+    })
+    found = [items for part in models._better_items(block, 10)([batch]) for items in part.column("items").to_pylist()]
+    for user, known, best in zip(users, seen, found):
+        scores = items @ user
+        scores[known] = -np.inf
+        assert set(best) == set(np.argsort(-scores)[:10])
+    assert 0 < Counted.scored < 0.1 * 50 * 20_000
+
+
 def test_propensity_beats_chance_on_held_out_sessions_with_activity(spark, data_root):
     scored = models.order_propensity_model(spark, str(data_root / "sf0.1")).cache()
     test = scored.where("active AND split = 'test'").withColumnRenamed("probability", "p")
