@@ -28,7 +28,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesrank.llm.arrays import blocks, shared
+from salesrank.llm.arrays import blocks
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize
 from salesrank.sources.tables import documents
@@ -218,10 +218,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     list has one row per file of some ``file_ids`` ids.
     """
     with open(tokenizer, encoding="utf-8") as handle:
-        definition = shared(docs.sparkSession, handle.read())
+        kept = docs.sparkSession.sparkContext.broadcast({"definition": handle.read()})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, context = WordEncoder(definition()), TaskContext.get()
+        # A worker keeps a broadcast value between tasks, so later ones know the words of earlier ones.
+        worker, context = kept.value, TaskContext.get()
+        if "encoder" not in worker:
+            worker["encoder"] = WordEncoder(worker["definition"])
+        encoder = worker["encoder"]
         end = int(end_id).to_bytes(encoder.width, "little")
         store, path = _open(folder)
         doc_ids, lengths, parts, count = [], [], [], 0

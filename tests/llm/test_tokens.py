@@ -1,5 +1,6 @@
 import os
 import random
+import tempfile
 import zlib
 
 import numpy as np
@@ -98,6 +99,28 @@ def test_files_hold_all_documents_in_order(docs, rows, no_docs, scratch, monkeyp
     assert token_files.tokenize_to_files(no_docs, WORDS).count() == 0
 
 
+def test_tasks_of_a_worker_share_the_known_words(spark, scratch, monkeypatch):
+    class Marked(token_files.WordEncoder):
+        def __init__(self, definition):
+            super().__init__(definition)
+            os.close(tempfile.mkstemp(prefix="encoder-", dir=scratch)[0])
+
+    monkeypatch.setattr(token_files, "WordEncoder", Marked)
+    settings = {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        texts = random_texts(474)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        files = token_files.write_token_files(docs, WORDS, f"{scratch}/tokens").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(f["documents"] for f in files) == len(texts) and len(files) > 40
+    assert 0 < sum(name.startswith("encoder-") for name in os.listdir(scratch)) <= 24
+
+
 def test_single_documents_can_be_read():
     data = token_files.pack_file([None, -3, 4], [2, 1, 3], np.arange(6, dtype="<u2").tobytes(), 2)
     held = token_files.TokenFile(data)
