@@ -8,10 +8,11 @@ no text vouches for itself. A pair seen nowhere else backs off to the word alone
 Everything is a join: documents are exploded into pairs, pairs meet their counts, and
 scores are summed per document. Every word and every pair has a count of its own. The
 ``NUMBERED`` most frequent words have short numbers and are broadcast with their counts;
-any other word goes by its 64-bit hash, and the counts of such words and of their pairs
-are found by shuffles, so the tables grow with the corpus and no task holds them. Pairs of
-two very frequent words occur in most documents; there are at most ``FREQUENT`` squared of
-them, so their counts are broadcast too and no task gathers a third of the corpus.
+any other word goes by its 64-bit hash, and the counts of such words are found by
+a shuffle, so their table grows with the corpus and no task holds it. Documents' pairs are
+shuffled once, by pair, and counted where they meet. Pairs of two very frequent words occur
+in most documents; there are at most ``FREQUENT`` squared of them, so their counts are
+broadcast too and no task gathers a third of the corpus.
 """
 
 from __future__ import annotations
@@ -59,18 +60,19 @@ def _neighbours(words: Words, known: np.ndarray, numbers: np.ndarray) -> tuple[n
     return np.repeat(np.arange(len(sizes)), sizes), first, second
 
 
-def _numbered_pairs(numbers_of, per_document: bool = True):
+def _numbered_pairs(numbers_of, frequent: bool, per_document: bool = True):
     """Explode documents into ``(doc_id, pair, n)``; a pair is two 16-bit word numbers.
 
-    Otherwise ``(pair, n)`` is summed over all documents that are read together.
+    These are the pairs of two very frequent words if ``frequent``, else all others. If not
+    ``per_document``, ``(pair, n)`` is summed over all documents that are read together.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (known, numbers) = SpanHasher(), numbers_of()
         for part, texts in blocks(batches):
             text, first, second = _neighbours(Words(texts, hasher), known, numbers)
-            numbered = (first | second) >> 16 == 0
-            keys = np.sort(((text if per_document else 0) << 32 | first << 16 | second)[numbered])
+            wanted = ((first | second) >> 16 == 0) & ((np.maximum(first, second) < FREQUENT) == frequent)
+            keys = np.sort(((text if per_document else 0) << 32 | first << 16 | second)[wanted])
             if not len(keys):
                 continue
             cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -127,15 +129,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     numbered = [(START, starts)] + [(i + FIRST_WORD, r["seen"]) for i, r in enumerate(top)]
     words = spark.createDataFrame(numbered, "word long, seen long")
 
-    pairs = texts.mapInArrow(_numbered_pairs(numbers_of), "doc_id long, pair long, n long")
-    summed = texts.mapInArrow(_numbered_pairs(numbers_of, per_document=False), "pair long, n long")
-    counts = materialize(summed.groupBy("pair").agg(F.sum("n").alias("total")), fresh_dir(spark, "pair-counts"))
+    columns = "doc_id long, pair long, n long"
+    frequent, known = (texts.mapInArrow(_numbered_pairs(numbers_of, frequent=x), columns) for x in (True, False))
+    summed = texts.mapInArrow(_numbered_pairs(numbers_of, frequent=True, per_document=False), "pair long, n long")
+    frequent = frequent.join(F.broadcast(summed.groupBy("pair").agg(F.sum("n").alias("total"))), "pair")
+    # With a word that isn't very frequent, a pair is too rare to crowd one task.
+    known = known.withColumn("total", F.sum("n").over(Window.partitionBy("pair"))).unionByName(frequent)
     first, second = F.shiftright("pair", 16), F.col("pair").bitwiseAND(0xFFFF)
-    frequent = (first < FREQUENT) & (second < FREQUENT)
-    known = pairs.where(frequent).join(F.broadcast(counts.where(frequent)), "pair")
-    known = known.unionByName(pairs.where(~frequent).join(counts.where(~frequent), "pair"))
     known = known.select("doc_id", first.alias("first"), second.alias("second"), "n", "total")
-    # A word without a number is too rare for its pairs to crowd one task.
     others = texts.mapInArrow(_other_pairs(numbers_of), "doc_id long, first long, second long, n long")
     others = others.withColumn("total", F.sum("n").over(Window.partitionBy("first", "second")))
 

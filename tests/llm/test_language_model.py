@@ -1,10 +1,12 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from llm.corpora import plain_words
 
 from salesrank.llm import language_model
+from salesrank.session import local_path, shared_dir
 
 
 def check_by_counting(docs, rows):
@@ -45,3 +47,12 @@ def test_every_word_counts_for_itself(spark):
     texts += [[f"w{i ^ (i >> 1 & 1)}" for i in range(at, at + 500)] for at in range(0, 70_000, 500)]
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
     check_by_counting(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
+def test_pairs_are_counted_where_they_meet(spark, docs):
+    folder = Path(local_path(shared_dir(spark)), "salesrank")
+    before = set(folder.glob("*"))
+    scores = language_model.score_documents(docs)
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before] == ["word-counts"]
+    # One shuffle for the documents' pairs, one for the sums of very frequent pairs.
+    assert scores._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(pair#") == 2
