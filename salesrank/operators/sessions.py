visit_paths: shuffle the log's lines once to number steps

Symptom: visit_paths shuffled about ten times the size of the web log it reads.
Evidence: On a 0.05 GB log, 491 MB were written to shuffles and 514 MB read. Lines went by half hour to find visits, again by minute to number steps, and most of this ran twice; pairs of steps then took a join of all steps with themselves.
Fix: Lines are shuffled once, by visitor and minute. One summary per minute tells where visits begin and which step came before, so pairs are read off the steps; only longer paths are joined.
Effect: at 1 GB of input CPU 1079 -> 566 s, shuffle 5.24 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.09 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2830 -> 2019 s, shuffle 31.72 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 7.62 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 706 -> 451 s, shuffle 5.24 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,7 +10,9 @@ bucket begins more than the gap after the previous bucket's last line, and sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 30 * 60
@@ -21,12 +23,15 @@ def bucket_of(ts: str, gap_seconds: int):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(gap_seconds * 1_000_000)).cast("bigint")
 
 
-def _bucket_summaries(events: DataFrame, visitor: str, ts: str, gap_seconds: int, sums: tuple[str, ...]) -> DataFrame:
-    per_bucket = events.groupBy(visitor, bucket_of(ts, gap_seconds).alias("_bucket")).agg(
+def _bucket_summaries(
+    events: DataFrame, visitor: str, ts: str, gap_seconds: int, aggs: Sequence[Column], bucket: str | None = None
+) -> DataFrame:
+    bucket_column = F.col(bucket) if bucket else bucket_of(ts, gap_seconds).alias("_bucket")
+    per_bucket = events.groupBy(visitor, bucket_column).agg(
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("lines"),
-        *[F.sum(c).cast("bigint").alias(c) for c in sums],
+        *aggs,
     )
     w = Window.partitionBy(visitor).orderBy("_first")
     gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(w))
@@ -40,7 +45,7 @@ def sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAUL
     ``events`` holds one row per line with the visitor, an event time and 0/1 columns
     named in ``sums`` (for example views or orders).
     """
-    numbered = _bucket_summaries(events, visitor, ts, gap_seconds, sums)
+    numbered = _bucket_summaries(events, visitor, ts, gap_seconds, [F.sum(c).cast("bigint").alias(c) for c in sums])
     return numbered.groupBy(visitor, "_session").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
@@ -49,12 +54,18 @@ def sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAUL
     ).drop("_session")
 
 
-def bucket_sessions(events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def bucket_sessions(
+    events: DataFrame, visitor: str, ts: str, gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket: str | None = None, aggs: Sequence[Column] = (),
+) -> DataFrame:
     """``(visitor, _bucket, session_start)``: the session each active bucket belongs to.
 
     Joining lines on ``(visitor, _bucket)`` ties every line to its session with an
-    equi-join that spreads a busy visitor over its buckets.
+    equi-join that spreads a busy visitor over its buckets. ``bucket`` names a column of
+    ``events`` with time buckets of the caller's own, no longer than the gap, to use
+    instead; ``aggs`` are further aggregates of a bucket's lines to return with it.
     """
-    numbered = _bucket_summaries(events, visitor, ts, gap_seconds, ())
-    w = Window.partitionBy(visitor, "_session")
-    return numbered.select(visitor, "_bucket", F.min("_first").over(w).alias("session_start"))
+    numbered = _bucket_summaries(events, visitor, ts, gap_seconds, aggs, bucket)
+    w = Window.partitionBy(visitor).orderBy("_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.max(F.when(F.col("_new") == 1, F.col("_first"))).over(w)
+    return numbered.withColumn("session_start", start).drop("_first", "_last", "lines", "_new", "_session")

@@ -30,50 +30,60 @@ def _step() -> Column:
 
 
 def visit_steps(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """``visit, position, step``: each visit's steps numbered from 1, equal ones in a row as one.
+    """``visit, position, before, step``: each visit's steps numbered from 1, equal ones in a row as one.
 
-    ``events`` has the line key, ``visitor``, ``at`` and ``step``; lines without a step only
-    keep a visit going.
+    ``before`` is the visit's step before this one, null for its first. ``events`` has the
+    line key, ``visitor``, ``at`` and ``step``; lines without a step only keep a visit going.
+
+    Lines are shuffled once, by visitor and minute. The minutes' summaries tell both where
+    visits begin and how many steps came before, and are joined back in the same partitioning.
     """
-    visits = bucket_sessions(events, "visitor", "at", gap_seconds)
-    steps = events.where(F.col("step").isNotNull()).withColumn("_bucket", bucket_of("at", gap_seconds))
-    steps = steps.join(visits, ["visitor", "_bucket"]).withColumn("visit", F.struct("visitor", "session_start"))
-    steps = steps.withColumn("_minute", bucket_of("at", 60))
-    in_minute = Window.partitionBy("visit", "_minute").orderBy("at", *LINE_KEY)
-    turns = steps.withColumn("_new", ~F.col("step").eqNullSafe(F.lag("step").over(in_minute))).withColumn(
-        "_turn", F.sum(F.col("_new").cast("int")).over(in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    turns = turns.where("_new").select("visit", "_minute", "_turn", "step")
-    minutes = turns.groupBy("visit", "_minute").agg(
-        F.max("_turn").alias("_turns"), F.min_by("step", "_turn").alias("_first"), F.max_by("step", "_turn").alias("_last")
-    )
-    by_minute = Window.partitionBy("visit").orderBy("_minute")
+    in_minute = Window.partitionBy("visitor", "_minute").orderBy("at", *LINE_KEY)
+    lines = events.withColumn("_minute", bucket_of("at", min(60, gap_seconds)))
+    # The join below asks this of its side of the lines; asked of all, both sides share one shuffle.
+    lines = lines.where(F.col("visitor").isNotNull() & F.col("_minute").isNotNull())
+    before = F.last("step", ignorenulls=True).over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
+    # A turn is a step that differs from the one before; other lines have no turn number.
+    lines = lines.withColumn("_before", before).withColumn("_new", F.col("step").isNotNull() & ~F.col("step").eqNullSafe(F.col("_before")))
+    turn = F.count_if("_new").over(in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lines = lines.withColumn("_turn", F.when(F.col("_new"), turn))
+    minutes = bucket_sessions(lines, "visitor", "at", gap_seconds, "_minute", [
+        F.max("_turn").alias("_turns"), F.min_by("step", "_turn").alias("_first_step"), F.max_by("step", "_turn").alias("_last_step")
+    ])
+    by_minute = Window.partitionBy("visitor", "session_start").orderBy("_minute")
+    minutes = minutes.where(F.col("_turns").isNotNull()).withColumn("_earlier", F.lag("_last_step").over(by_minute))
     # A minute that goes on with the step before it adds one turn less.
-    minutes = minutes.withColumn("_same", F.col("_first").eqNullSafe(F.lag("_last").over(by_minute)).cast("int"))
+    minutes = minutes.withColumn("_same", F.col("_first_step").eqNullSafe(F.col("_earlier")).cast("int"))
     until = F.sum(F.col("_turns") - F.col("_same")).over(by_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    minutes = minutes.select("visit", "_minute", "_same", (until - F.col("_turns")).alias("_before"))
-    numbered = turns.join(minutes, ["visit", "_minute"]).where(F.col("_turn") > F.col("_same"))
-    return numbered.select("visit", (F.col("_before") + F.col("_turn")).alias("position"), "step")
+    minutes = minutes.select("visitor", "_minute", "session_start", "_earlier", "_same", (until - F.col("_turns")).alias("_offset"))
+    numbered = lines.where("_new").join(minutes, ["visitor", "_minute"]).where(F.col("_turn") > F.col("_same"))
+    return numbered.select(
+        F.struct("visitor", "session_start").alias("visit"), (F.col("_offset") + F.col("_turn")).alias("position"),
+        F.coalesce("_before", "_earlier").alias("before"), "step",
+    )
 
 
 def frequent_paths(steps: DataFrame, least_visits: int) -> DataFrame:
     """``path, visits``: runs of two or more steps that occur in at least ``least_visits`` visits.
 
-    A path can only be frequent if it is without its first and without its last step, so
-    each round grows the places of frequent paths by one step. There is one round per length
-    found, and one more.
+    Paths of two steps are read off the steps. A path can only be frequent if it is without
+    its first and without its last step, so each round grows frequent paths by one step.
+    There is one round per length found, and one more. ``position`` is that of a path's last step.
     """
     spark = steps.sparkSession
-    places = steps.select("visit", "position", F.array("step").alias("path"))
+    longer = steps.where(F.col("before").isNotNull()).select("visit", "position", F.array("before", "step").alias("path"))
     found = []
-    while not found or not found[-1].isEmpty():
-        following = places.select("visit", (F.col("position") - 1).alias("position"), F.element_at("path", -1).alias("next"))
-        longer = places.join(following, ["visit", "position"]).select("visit", "position", F.array_append("path", F.col("next")).alias("path"))
-        longer = materialize(longer, fresh_dir(spark, "path-places"))
+    while True:
         visits = longer.select("path", "visit").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("visits"))
         found.append(materialize(visits.where(F.col("visits") >= least_visits), fresh_dir(spark, "paths")))
+        if found[-1].isEmpty():
+            return reduce(DataFrame.unionByName, found)
         places = longer.join(found[-1], "path", "left_semi")
-    return reduce(DataFrame.unionByName, found)
+        following = places.select("visit", (F.col("position") - 1).alias("position"), F.element_at("path", -1).alias("next"))
+        longer = places.join(following, ["visit", "position"]).select(
+            "visit", (F.col("position") + 1).alias("position"), F.array_append("path", F.col("next")).alias("path")
+        )
+        longer = materialize(longer, fresh_dir(spark, "path-places"))
 
 
 def visit_paths(spark: SparkSession, data_dir: str, gap_minutes: int = 30, one_in: int = 1000) -> DataFrame:

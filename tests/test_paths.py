@@ -48,7 +48,9 @@ def test_paths_equal_counting_all(spark, data_root, scratch):
             at += timedelta(seconds=rng.choice([0, 1, 5, 40, 1800, 1801]))
             line = log_line(rng.choice(fragments), at.strftime("%d/%b/%Y:%H:%M:%S +0800"), visitor)
             rows.append((rng.choice("fg"), len(rows), line))
-    made = write_table(spark, rows + rows[:20], SCHEMA, scratch, "weblog")
+    # Lines that come twice, one without text and one without a time.
+    rows += [*rows[:20], ("f", len(rows), None), ("g", len(rows), "GET /action?;act=cart;erUid=a;")]
+    made = write_table(spark, rows, SCHEMA, scratch, "weblog")
     for folder in (made, str(data_root / "sf0.001"), str(data_root / "sf0.01")):
         got = paths.visit_paths(spark, folder).collect()
         expected = counted(folder)
@@ -59,3 +61,18 @@ def test_paths_equal_counting_all(spark, data_root, scratch):
 def test_no_visits_give_no_paths(spark, scratch):
     folder = write_table(spark, [("f", 0, "")], SCHEMA, scratch, "weblog")
     assert paths.visit_paths(spark, folder).collect() == []
+
+
+def test_steps_number_visits_with_one_shuffle_of_the_lines(spark):
+    # Made-up lines: 59 seconds apart, so that equal steps go on from one minute to the next.
+    steps = ["cart", "cart", None, "cart", "order", "order", None, "search"]
+    start = datetime(2031, 3, 3)
+    lines = [("f", i, "a", start + timedelta(seconds=59 * i), step) for i, step in enumerate(steps)]
+    lines.append(("f", 99, "a", start + timedelta(days=1), "search"))
+    events = spark.createDataFrame(lines, "log_file string, byte_offset bigint, visitor string, at timestamp, step string")
+    found = paths.visit_steps(events, 1800)
+    got = sorted((r.visit.session_start.day, r.position, r.before, r.step) for r in found.collect())
+    assert got == [(3, 1, None, "cart"), (3, 2, "cart", "order"), (3, 3, "order", "search"), (4, 1, None, "search")]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # One of the lines and one of the minutes' summaries, which are few enough here to be joined by broadcast.
+    assert plan.count("+- Exchange hashpartitioning") == 2
