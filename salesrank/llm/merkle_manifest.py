@@ -6,11 +6,15 @@ one digest is left: the source's. The sources' digests are joined in the same wa
 root. A document is proved by the siblings on its way to the root: with them, anyone who
 knows the root can tell whether a document has changed, without the other documents.
 
-The proofs are found by pointer jumping. Each node starts with the siblings of its own
-run and a pointer to its parent. Joining the nodes to themselves doubles the distance of
-all pointers and puts the segments of siblings together, so a tree of ``h`` levels takes
-about ``log2(h)`` joins. After each join only levels at multiples of the new distance are
-still pointed at; the others are left out.
+Three levels are built at a time: a row holds a block of up to 27 neighbouring nodes, from
+which the digests above them follow without moving any data.
+
+The proofs are found by pointer jumping. Each node starts with the siblings on its way out
+of its block and a pointer to the node above. Joining the nodes to themselves doubles the
+distance of all pointers and puts the segments of siblings together, so a tree of ``h``
+blocks' height takes about ``log2(h)`` joins. After each join only levels at multiples of
+the new distance are still pointed at; the others are left out. Leaves outnumber all other
+nodes, so they don't jump: their blocks are joined once, to the finished paths above them.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from salesrank.operators.ranking import number_in_order
 from salesrank.session import fresh_dir
 from salesrank.sinks.files import materialize
 
-FAN = 3
+FAN, TIERS = 3, 3
+BLOCK = FAN**TIERS
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _PATH = "array<struct<before: binary, after: binary>>"
 
@@ -49,35 +54,59 @@ def folded(leaf: Column, path: Column) -> Column:
     return F.aggregate(path, leaf, lambda below, step: F.sha2(F.concat(_hex(step.before), below, _hex(step.after)), 256))
 
 
+def _runs_digests(digests: Column) -> Column:
+    """The digests of neighbouring digests in runs of three."""
+    starts = F.sequence(F.lit(1), F.size(digests), F.lit(FAN))
+    return F.transform(starts, lambda start: F.unhex(F.sha2(_joined(F.slice(digests, start, F.lit(FAN))), 256)))
+
+
+def _siblings(digests: Column) -> Column:
+    """For each digest, the others of its run: those before and those after it."""
+    side = lambda start, length: F.unhex(_joined(F.slice(digests, start, length)))
+    return F.transform(digests, lambda _, i: F.struct(
+        side(i - i % FAN + 1, i % FAN).alias("before"), side(i + 2, FAN - 1 - i % FAN).alias("after")
+    ))
+
+
 def _levels(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The runs of each level, from the leaves up, and the top digest of each tree."""
+    """The blocks of each height, from the leaves up, and the top digest of each tree.
+
+    A block has the digests of its members as ``tier0`` and what is passed on as ``about``.
+    Each further tier has the digests of the runs below; above the top of the tree it is null.
+    """
     spark = leaves.sparkSession
     nothing = F.lit(None).cast(leaves.schema["about"].dataType)
-    level, runs = leaves, []
+    level, blocks = leaves, []
     tops = [leaves.where("size = 1").select("tree", "digest")]
     largest = leaves.agg(F.max("size")).first()[0] or 0
     while largest > 1:
-        run = F.sort_array(F.collect_list(F.struct("place", "digest", "about")))
-        up = [F.floor(F.col("place") / FAN).alias("up"), F.ceil(F.col("size") / FAN).alias("up_size")]
-        joined = level.where("size > 1").groupBy("tree", *up).agg(run.alias("run"))
-        runs.append(materialize(joined, fresh_dir(spark, "digest-runs")))
-        digest = F.unhex(F.sha2(_joined(F.col("run.digest")), 256)).alias("digest")
-        level = runs[-1].select("tree", F.col("up").alias("place"), F.col("up_size").alias("size"), digest, nothing.alias("about"))
+        members = F.sort_array(F.collect_list(F.struct("place", "digest", "about"))).alias("_members")
+        joined = level.where("size > 1").groupBy("tree", "size", F.floor(F.col("place") / BLOCK).alias("up")).agg(members)
+        joined = joined.select(
+            "tree", "size", "up", F.ceil(F.col("size") / BLOCK).alias("up_size"), "_members.about", F.col("_members.digest").alias("tier0")
+        )
+        for tier in range(TIERS):
+            joined = joined.withColumn(f"tier{tier + 1}", F.when(F.col("size") > FAN**tier, _runs_digests(F.col(f"tier{tier}"))))
+        blocks.append(materialize(joined, fresh_dir(spark, "digest-blocks")))
+        digest = F.coalesce(*[F.col(f"tier{tier}")[0] for tier in range(TIERS, 0, -1)]).alias("digest")
+        level = blocks[-1].select("tree", F.col("up").alias("place"), F.col("up_size").alias("size"), digest, nothing.alias("about"))
         tops.append(level.where("size = 1").select("tree", "digest"))
-        largest = -(-largest // FAN)
-    return runs, materialize(reduce(DataFrame.union, tops), fresh_dir(spark, "tree-tops"))
+        largest = -(-largest // BLOCK)
+    return blocks, materialize(reduce(DataFrame.union, tops), fresh_dir(spark, "tree-tops"))
 
 
-def _nodes(runs: DataFrame, level: int) -> DataFrame:
-    """Every member of the runs with a pointer to its parent and its siblings as a path."""
-    side = lambda start, length: F.unhex(_joined(F.slice("run.digest", start, length)))
-    siblings = F.struct(
-        side(F.lit(1), F.col("nth")).alias("before"), side(F.col("nth") + 2, F.size("run")).alias("after")
-    )
-    members = runs.select("tree", "up", "up_size", "run", F.posexplode("run").alias("nth", "node"))
+def _nodes(blocks: DataFrame, level: int, *above: Column) -> DataFrame:
+    """Every member of the blocks with a pointer to the node above its block and its path there.
+
+    ``above`` is the path from that node on, where the blocks have it.
+    """
+    steps = {f"steps{tier}": F.when(F.col("size") > FAN**tier, _siblings(F.col(f"tier{tier}"))) for tier in range(TIERS)}
+    members = blocks.withColumns(steps).select("*", F.posexplode("tier0").alias("nth", "digest"))
+    path = F.array(*[F.col(f"steps{tier}")[F.floor(F.col("nth") / FAN**tier).cast("int")] for tier in range(TIERS)])
     return members.select(
-        "tree", F.lit(level).alias("level"), "node.place", "node.digest", "node.about", "up", "up_size",
-        F.array(siblings).alias("path"),
+        "tree", F.lit(level).alias("level"), (F.col("up") * BLOCK + F.col("nth")).alias("place"), "digest",
+        F.col("about")[F.col("nth")].alias("about"), "up", "up_size",
+        F.concat(F.filter(path, F.isnotnull), *above).alias("path"),
     )
 
 
@@ -99,6 +128,20 @@ def _jump(nodes: DataFrame, targets: DataFrame, distance: int) -> DataFrame:
     )
 
 
+def _paths_up(blocks: list[DataFrame]) -> DataFrame:
+    """``tree, place, path``: the members of the first blocks with their paths to the top."""
+    found = _nodes(blocks[0], 0).drop("about", "digest")
+    inner = [_nodes(b, level).drop("about", "digest") for level, b in enumerate(blocks) if level]
+    distance = 1
+    while distance < len(blocks):
+        nodes = materialize(reduce(DataFrame.union, inner), fresh_dir(found.sparkSession, "digest-paths"))
+        found = _jump(found, nodes.where(F.col("level") == distance), distance)
+        on_the_way = F.col("level") % (2 * distance) == distance
+        inner = [_jump(nodes.where(~on_the_way), nodes.where(on_the_way), distance)]
+        distance *= 2
+    return found.select("tree", "place", "path")
+
+
 def tree_paths(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Paths from all leaves of many trees to their tops.
 
@@ -106,19 +149,16 @@ def tree_paths(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     tree; ``digest``; ``about``, which is passed on. Returns ``(tree, digest, about, path)``
     per leaf and ``(tree, digest)`` per tree.
     """
-    runs, tops = _levels(leaves)
+    blocks, tops = _levels(leaves)
     lone = leaves.where("size = 1").select("tree", "digest", "about", F.array().cast(_PATH).alias("path"))
-    if not runs:
+    if not blocks:
         return lone, tops
-    found = _nodes(runs[0], 0)
-    inner = [_nodes(r, level).drop("about", "digest") for level, r in enumerate(runs) if level]
-    distance = 1
-    while distance < len(runs):
-        nodes = materialize(reduce(DataFrame.union, inner), fresh_dir(leaves.sparkSession, "digest-paths"))
-        found = _jump(found, nodes.where(F.col("level") == distance), distance)
-        on_the_way = F.col("level") % (2 * distance) == distance
-        inner = [_jump(nodes.where(~on_the_way), nodes.where(on_the_way), distance)]
-        distance *= 2
+    if len(blocks) == 1:
+        found = _nodes(blocks[0], 0)
+    else:
+        above = _paths_up(blocks[1:]).select(F.col("tree").alias("of"), F.col("place").alias("at"), F.col("path").alias("rest"))
+        placed = blocks[0].join(above, (F.col("tree") == F.col("of")) & (F.col("up") == F.col("at")), "left")
+        found = _nodes(placed, 0, F.coalesce("rest", F.array().cast(_PATH)))
     return found.select(*lone.columns).union(lone), tops
 
 
@@ -139,6 +179,8 @@ def manifest(docs: DataFrame, received: str = "text") -> DataFrame:
     spark = docs.sparkSession
     arrived = leaf_digest() if received == "text" else leaf_digest(received)
     leaves = docs.select("doc_id", "source", F.unhex(leaf_digest()).alias("digest"), F.unhex(arrived).alias("arrived"))
+    # Sorting reads its input twice, first for a sample: that would read and digest all texts again.
+    leaves = materialize(leaves, fresh_dir(spark, "document-digests"))
     order = [F.col(c).asc_nulls_first() for c in ("source", "doc_id", "digest", "arrived")]
     numbered = materialize(number_in_order(leaves, order, "nth"), fresh_dir(spark, "leaves"))
     sources = numbered.groupBy("source").agg(F.min("nth").alias("first"), F.count(F.lit(1)).alias("size"))

@@ -4,6 +4,7 @@ import pytest
 from llm.corpora import SCHEMA
 from pyspark.sql import functions as F
 
+from salesrank.llm import merkle_manifest
 from salesrank.llm.merkle_manifest import manifest
 
 
@@ -60,9 +61,27 @@ def test_trees_of_many_heights(spark, count):
     assert {r["doc_id"]: r["proof_sha256"] for r in got} == {e[0]: e[4] for e in expected}
 
 
+def test_paths_through_many_blocks(spark, monkeypatch):
+    # Blocks of a single run, so that a few leaves make a high tree.
+    monkeypatch.setattr(merkle_manifest, "TIERS", 1)
+    monkeypatch.setattr(merkle_manifest, "BLOCK", merkle_manifest.FAN)
+    test_trees_of_many_heights(spark, 250)
+
+
 def test_changed_texts_are_found(spark):
     # Made-up deliveries: some texts arrive changed, null or not at all.
     rows = [(i, None if i == 7 else f"text {i}\n", "xx", "ab"[i % 2], 7) for i in range(40)]
     arrived = F.when(F.col("doc_id") % 5 == 0, F.lit("other")).when(F.col("doc_id") != 11, F.col("text"))
     got = manifest(spark.createDataFrame(rows, SCHEMA).withColumn("arrived", arrived), "arrived").collect()
     assert {r["doc_id"] for r in got if not r["verified"]} == {*range(0, 40, 5), 11}
+
+
+def test_writes_as_often_for_high_trees_as_for_low_ones(spark, monkeypatch):
+    written = []
+    write = merkle_manifest.materialize
+    monkeypatch.setattr(merkle_manifest, "materialize", lambda df, path: written.append(path) or write(df, path))
+    for count in (28, 720):
+        manifest(spark.createDataFrame([(i, f"text {i}", "xx", "all", i) for i in range(count)], SCHEMA)).count()
+        written.append(None)
+    low = written.index(None)
+    assert len(written) == 2 * (low + 1)
