@@ -2,7 +2,8 @@
 
 1. All words are counted; those that occur often enough are the vocabulary.
 2. The vocabulary is written into Bloom filters, one for each word length. They are
-   blocked: a word sets a few bits of a single 64-bit block. Together they take up to
+   blocked: a word sets a few bits of a single 64-bit block, one of ``PATTERNS`` choices of
+   bits. Together they take up to
    ``MOST_BLOCKS`` blocks, however large the vocabulary is, and are broadcast.
 3. Each task generates the words one edit away from its own and asks the filters. An
    insertion is a deletion seen from the longer word, and a replacement is tried towards
@@ -38,6 +39,7 @@ FORM_RATIO = 2
 
 MOST_BLOCKS = 1 << 21
 BITS_A_WORD, BITS_SET = 16, 5
+PATTERNS = 1 << 14
 PROBE_WORDS = 256
 
 
@@ -45,17 +47,24 @@ def word_counts(docs: DataFrame, column: str = "text") -> DataFrame:
     """The vocabulary of texts: ``word, n``, lower-cased from A to Z only."""
     capitals = "".join(map(chr, range(65, 91)))
     words = F.regexp_extract_all(column, F.lit(f"([{LETTERS}]{{{LEAST_LENGTH},}})"))
-    lowered = F.translate("word", capitals, capitals.lower())
+    # lower() is much faster than translate(), but would change the letters from À on too.
+    ascii_only = F.octet_length("word") == F.length("word")
+    lowered = F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", capitals, capitals.lower()))
     counts = docs.select(F.explode(words).alias("word")).groupBy(lowered.alias("word")).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= LEAST_COUNT)
 
 
 class Hasher:
-    """Hashes of words of one length and of all their edits, from sums over their letters."""
+    """Hashes of words of one length and of all their edits, from sums over their letters.
+
+    Their bits in a filter are looked up in a table, as edits outnumber words by far.
+    """
 
     def __init__(self, most: int):
         self.codes = numbers(41, 256)
         self.powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(most, numbers(42, 1)[0] | np.uint64(1))])
+        places = numbers(43, PATTERNS)[:, None] >> np.arange(0, 6 * BITS_SET, 6, dtype=np.uint64) & np.uint64(63)
+        self.patterns = np.bitwise_or.reduce(np.uint64(1) << places, axis=1)
 
     def terms(self, letters: np.ndarray) -> np.ndarray:
         return self.codes[letters] * self.powers[: letters.shape[1]]
@@ -68,13 +77,10 @@ class Hasher:
         after[:, :-1] = np.cumsum(later[:, ::-1], axis=1)[:, ::-1]
         return before + after
 
-
-def _block_and_bits(sums: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    mixed = scramble(sums)
-    bits = np.zeros_like(mixed)
-    for i in range(BITS_SET):
-        bits |= np.uint64(1) << (mixed >> np.uint64(6 * i) & np.uint64(63))
-    return ((mixed >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64), bits
+    def block_and_bits(self, sums: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+        mixed = scramble(sums)
+        bits = self.patterns[(mixed & np.uint64(PATTERNS - 1)).astype(np.int64)]
+        return ((mixed >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64), bits
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,7 +101,7 @@ def _mark(blocks: dict[int, int]):
         hasher = Hasher(max(blocks, default=0))
         for batch in batches:
             for length, _, letters in _by_length(batch.column("word").to_pylist()):
-                block, bits = _block_and_bits(hasher.terms(letters).sum(axis=1), blocks[length])
+                block, bits = hasher.block_and_bits(hasher.terms(letters).sum(axis=1), blocks[length])
                 lengths = np.full(len(block), length)
                 yield pa.record_batch([lengths, block, bits.view(np.int64)], names=["length", "block", "bits"])
 
@@ -121,10 +127,10 @@ def bloom_filters(words: DataFrame) -> dict[int, np.ndarray]:
 def _probe(sent):
     """Edits of words that the filters know: ``word, n, edit``."""
 
-    def known(bloom: np.ndarray | None, sums: np.ndarray) -> np.ndarray:
+    def known(hasher: Hasher, bloom: np.ndarray | None, sums: np.ndarray) -> np.ndarray:
         if bloom is None:
             return np.zeros(sums.shape, dtype=bool)
-        block, bits = _block_and_bits(sums, len(bloom))
+        block, bits = hasher.block_and_bits(sums, len(bloom))
         return bloom[block] & bits == bits
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,7 @@ def _probe(sent):
                 # Deleting any letter of a run of equal ones gives the same word.
                 new = np.ones(letters.shape, dtype=bool)
                 new[:, 1:] = letters[:, 1:] != letters[:, :-1]
-                for row, at in np.argwhere(known(filters.get(length - 1), hasher.deletions(letters)) & new).tolist():
+                for row, at in np.argwhere(known(hasher, filters.get(length - 1), hasher.deletions(letters)) & new).tolist():
                     word = words[own[row]]
                     places.append(own[row])
                     edits.append(word[:at] + word[at + 1 :])
@@ -145,7 +151,7 @@ def _probe(sent):
                 others = terms.sum(axis=1)[:, None] - terms
                 for letter in alphabet:
                     sums = others + hasher.codes[letter] * hasher.powers[:length]
-                    for row, at in np.argwhere(known(filters[length], sums) & (letters < letter)).tolist():
+                    for row, at in np.argwhere(known(hasher, filters[length], sums) & (letters < letter)).tolist():
                         word = words[own[row]]
                         places.append(own[row])
                         edits.append(word[:at] + chr(letter) + word[at + 1 :])
@@ -175,13 +181,15 @@ def near_words(words: DataFrame) -> DataFrame:
 def _roots(forms: DataFrame) -> DataFrame:
     """Follow ``word -> form`` to the last form: ``word, root``."""
     spark = forms.sparkSession
+    forms = materialize(forms, fresh_dir(spark, "spelling-forms"))
     while True:
-        forms = materialize(forms, fresh_dir(spark, "spelling-forms"))
         further = forms.select(F.col("word").alias("via"), F.col("form").alias("next"))
-        found = forms.join(further, F.col("form") == F.col("via"), "left")
-        if found.where(F.col("next").isNotNull()).isEmpty():
-            return forms.withColumnRenamed("form", "root")
-        forms = found.select("word", F.coalesce("next", "form").alias("form"))
+        found = forms.select("word", "form").join(further, F.col("form") == F.col("via"), "left").select(
+            "word", F.coalesce("next", "form").alias("form"), F.col("next").isNotNull().alias("moved")
+        )
+        forms = materialize(found, fresh_dir(spark, "spelling-forms"))
+        if forms.where("moved").isEmpty():
+            return forms.select("word", F.col("form").alias("root"))
 
 
 def spelling_variants(docs: DataFrame, column: str = "text") -> DataFrame:

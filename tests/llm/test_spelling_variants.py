@@ -35,14 +35,15 @@ def grouped(spark, texts) -> list[tuple]:
     return sorted(map(tuple, spelling.spelling_variants(table).collect()), key=lambda r: r[0])
 
 
-# A single block makes every filter answer yes: the result must stay exact.
-@pytest.mark.parametrize("blocks", [spelling.MOST_BLOCKS, 1])
-def test_equals_looking_up_every_edit(spark, monkeypatch, blocks):
+# A single block or pattern of bits makes filters answer yes to far more: the result must stay exact.
+@pytest.mark.parametrize("blocks, patterns", [(spelling.MOST_BLOCKS, spelling.PATTERNS), (1, spelling.PATTERNS), (spelling.MOST_BLOCKS, 1)])
+def test_equals_looking_up_every_edit(spark, monkeypatch, blocks, patterns):
     monkeypatch.setattr(spelling, "MOST_BLOCKS", blocks)
+    monkeypatch.setattr(spelling, "PATTERNS", patterns)
     # Made-up words with chains of misspellings, equal letters in a row and equal counts.
     chain = {"colouring": 40, "colourin": 18, "colouri": 8, "colour": 3, "coloring": 40, "Coloring": 5, "COLORNG": 3}
     others = {"aaaaa": 7, "aaaaaa": 3, "aaaab": 3, "abaaa": 14, "größe": 9, "grösse": 4, "grÖße": 3, "ÿÀéîz": 3, "ÿÀéîzz": 6, "four": 50, "rareword": 2}
-    texts = [" ".join([w] * n) for w, n in (chain | others).items()] + [None, "", " \n", "1234567", "word5five" * 3, "colouring," * 5]
+    texts = [" ".join([w] * n) for w, n in (chain | others).items()] + [None, "", " \n", "1234567", "word5five" * 3, "ÉCOLE Île-DE-FRANCE École " * 3, "colouring," * 5]
     texts += [invented(9, 4000, "abc"), invented(9, 4000, "abc")]
     assert grouped(spark, texts) == brute_variants(texts)
 
